@@ -146,12 +146,15 @@ lm AS (
 )
 """
 
-FACT_SQL = r"""
+ENRICHED_INVESTORS_SQL = r"""
 einv AS (
   SELECT i.investor_id, i.user_id, i.email, i.full_name, i.country, i.created_at, i.relationship_manager_id,
          e.entity_id, e.entity_name, e.entity_type, e.kyc_status, e.partner_id, p.partner_name, p.partner_type
   FROM inv i LEFT JOIN ent e ON e.entity_id = i.entity_id LEFT JOIN prt p ON p.partner_id = e.partner_id
-),
+)
+"""
+
+FACT_SQL = r"""
 fact AS (
   SELECT r.ticket_id, CAST(r.created_at AS DATE) AS created_date_key, r.resolved_investor_id AS investor_id,
          ei.entity_id,
@@ -255,5 +258,5 @@ FACT_COLUMNS_SQL = """ticket_id, created_date_key, investor_id, entity_id, partn
   entity_name, entity_type, kyc_status, partner_name, partner_type, subject, status, priority, created_at,
   resolved_at, tags, primary_topic, topic_category, partner_label, resolution_hours"""
 
-PIPELINE_SQL = (CLEAN_TABLES_SQL, REQUESTERS_SQL, LABELS_SQL, FACT_SQL)
+PIPELINE_SQL = (CLEAN_TABLES_SQL, REQUESTERS_SQL, LABELS_SQL, ENRICHED_INVESTORS_SQL, FACT_SQL)
 ANALYSIS_PIPELINE_SQL = PIPELINE_SQL + (COUNTRIES_SQL, ANALYSIS_SQL)

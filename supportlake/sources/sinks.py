@@ -45,28 +45,48 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET_COLUMN)
 
 
-def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str,
-           width: int = DEFAULT_BUCKET_WIDTH) -> None:
+def _key_list(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str],
+           width: int = DEFAULT_BUCKET_WIDTH, bucket: Column | None = None) -> None:
     """Delete-and-insert ``batch`` into the keyed table at ``path`` by ``key``.
 
-    Repeated keys within the batch are copies and count once. A missing table
-    is created from the batch.
+    ``key`` is one integer column (bucketed by ``width``) or several columns
+    with an explicit ``bucket`` expression that never changes for a key.
+    Key columns may hold NULL, which matches NULL. Repeated keys within the
+    batch count once. A missing table is created from the batch.
     """
-    batch = batch.dropDuplicates([key]).withColumn(BUCKET_COLUMN, key_bucket(key, width))
+    keys = _key_list(key)
+    bucket_expr = bucket if bucket is not None else key_bucket(keys[0], width)
+    batch = batch.dropDuplicates(keys).withColumn(BUCKET_COLUMN, bucket_expr.cast("long"))
     if not path_exists(spark, path):
-        write_table(batch.drop(BUCKET_COLUMN), path, key, width)
+        out = batch.repartition(BUCKET_COLUMN).sortWithinPartitions(*keys)
+        out.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
         return
+    # The batch is computed once and staged, then read for both the bucket list and the merge.
+    incoming_dir = run_dir(spark, "upsert-batch")
+    batch.write.mode("overwrite").parquet(incoming_dir)
+    batch = spark.read.parquet(incoming_dir)
     # The touched buckets are a short list of partition values, used for static pruning.
     buckets = [r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect()]
     if not buckets:
+        remove_own_dir(spark, incoming_dir)
         return
     stored = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(buckets))
-    kept = stored.join(batch.select(key), key, "left_anti")
+    incoming = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        term = stored[k].eqNullSafe(incoming[f"_k_{k}"])
+        cond = term if cond is None else cond & term
+    kept = stored.join(incoming, cond, "left_anti")
     merged = kept.unionByName(batch.select(*stored.columns))
     stage = run_dir(spark, "upsert-stage")
-    (merged.repartition(BUCKET_COLUMN).sortWithinPartitions(key)
+    (merged.repartition(BUCKET_COLUMN).sortWithinPartitions(*keys)
      .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(stage))
     (spark.read.parquet(stage).repartition(BUCKET_COLUMN)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COLUMN).parquet(path))
     remove_own_dir(spark, stage)
+    remove_own_dir(spark, incoming_dir)

@@ -33,7 +33,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return int(v) if v.is_integer() and abs(v) < 2**53 else round(v, 6)
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
+        return float(f"{v:.10g}")
     if isinstance(v, (dt.date, pd.Timestamp)):
         return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
     return v
