@@ -126,19 +126,23 @@ def match_labels(labels: DataFrame, label_col: str, names: DataFrame, name_col:
                    .select("_label", _lead_gram(F.col("_w"), q).alias("_key")))
     # An empty first word (label starting with a space) is a prefix of every
     # name, and an empty name is contained in every label: such labels match
-    # everything, so only the single best name overall (or best empty name)
-    # can win for them. Both are one-row tables joined on a constant.
+    # everything, so only the single best name overall (or the best empty
+    # name) can win for them. They meet through two reserved keys, (0, '')
+    # and (-1, ''), in the same equi-join as the grams.
     one = F.lit(1).alias("_c")
     name_order = [F.length("_name"), F.col("_nid")]
-    best_any = best_per_group(nam.select(one, "*"), ["_c"], name_order, ["_nid"])
-    best_blank = best_per_group(nam.where(F.length("_n") == 0).select(one, "*"), ["_c"], name_order, ["_nid"])
-    lab_empty = lab.where((F.length("_l") >= min_prefix_label) & (F.length("_w") == 0)).select("_label", one)
-
-    pairs = (lab_all.join(nam_lead, "_key").select("_label", "_nid")
+    reserved = {k: F.struct(F.lit(k).alias("k"), F.lit("").alias("g")).alias("_key") for k in (0, -1)}
+    best_any = best_per_group(nam.select(one, "*"), ["_c"], name_order, ["_nid"]).select("_nid", reserved[0])
+    best_blank = (best_per_group(nam.where(F.length("_n") == 0).select(one, "*"), ["_c"], name_order, ["_nid"])
+                  .select("_nid", reserved[-1]))
+    lab_empty = lab.where((F.length("_l") >= min_prefix_label) & (F.length("_w") == 0)).select("_label", reserved[0])
+    lab_any = lab.select("_label", reserved[-1])
+
+    label_keys = lab_all.unionByName(lab_empty).unionByName(lab_any)
+    name_keys = nam_lead.unionByName(best_any).unionByName(best_blank)
+    pairs = (label_keys.join(name_keys, "_key").select("_label", "_nid")
              .unionByName(lab_lead.join(nam_all, "_key").select("_label", "_nid"))
              .unionByName(lab_word.join(nam_pre, "_key").select("_label", "_nid"))
-             .unionByName(lab_empty.join(best_any, "_c").select("_label", "_nid"))
-             .unionByName(lab.select("_label", one).join(best_blank, "_c").select("_label", "_nid"))
              .distinct())
     checked = (pairs.join(lab, "_label").join(nam, "_nid")
                     .where((F.col("_l") == F.col("_n"))

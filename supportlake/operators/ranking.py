@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 
 from ..config import shared_dir
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _LOCAL_BITS = 33
 
 
 def latest_first(ts: str | Column) -> list[Column]:
     """Ascending sort keys that put NULL first, then the latest timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return [c.isNotNull(), F.timestamp_diff("MICROSECOND", c, EPOCH_NTZ)]
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return [c.isNotNull(), F.timestamp_diff("MICROSECOND", c, epoch)]
 
 
 def best_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column],

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from .ranking import best_per_group
 
-EPOCH_DATE = F.lit("1970-01-01").cast("date")
 
 
 def _bucket(day: Column, width: int) -> Column:
-    return F.floor(F.datediff(day, EPOCH_DATE) / F.lit(width)).cast("long")
+    return F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / F.lit(width)).cast("long")
 
 
 def _spread(events: DataFrame, day_col: str, width: int) -> DataFrame:
