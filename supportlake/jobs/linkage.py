@@ -41,7 +41,7 @@ def match_partner_labels(spark: SparkSession, root: str) -> DataFrame:
 def nearest_fund_close(spark: SparkSession, root: str) -> DataFrame:
     """Each resolved ticket with a partner, joined to the partner's nearest close within 30 days."""
     w = Warehouse(spark, root)
-    rows = w.fact.where(F.col("investor_id").isNotNull() & F.col("partner_id").isNotNull())
+    rows = w.fact_table.where(F.col("investor_id").isNotNull() & F.col("partner_id").isNotNull())
     near = nearest_closes(rows, w.closes)
     return near.select("ticket_id", "close_id", "fund_name", "scheduled_close_date", "days_to_close",
                        *[c for c in CLOSE_PAYLOAD if c != "fund_name"])

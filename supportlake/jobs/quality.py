@@ -9,6 +9,7 @@ from ..config import run_dir, write_text
 from ..plans import checks
 from ..plans.checks import Models
 from ..plans.incremental import MartPaths, build_analysis, build_fact
+from ..plans import marts
 from ..plans.warehouse import Warehouse
 from ..sources.schemas import LENGTH_CHECKED_TABLES, SCHEMAS, max_length
 from .shared_sql import (
@@ -18,8 +19,8 @@ from .shared_sql import (
 
 def lazy_models(w: Warehouse) -> Models:
     """The six checked models as lazy DataFrames over the raw sources."""
-    return Models(w.resolved_countries, w.enriched_investors, w.enriched_closes, w.requesters, w.fact,
-                  w.analysis_from(w.fact))
+    return Models(w.resolved_countries, w.enriched_investors, w.enriched_closes, w.requesters, w.fact_table,
+                  w.analysis_table)
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -61,13 +62,13 @@ def check_identity_coverage(spark: SparkSession, root: str) -> DataFrame:
 def check_fact_grain(spark: SparkSession, root: str) -> DataFrame:
     """One row when the fact's row count differs from the distinct source tickets."""
     w = Warehouse(spark, root)
-    return checks.fact_grain(w.sources.tickets, w.fact)
+    return checks.fact_grain(w.sources.tickets, w.fact_table)
 
 
 def check_analysis_grain(spark: SparkSession, root: str) -> DataFrame:
     """One row when the analysis table's row count differs from the resolved fact rows."""
     w = Warehouse(spark, root)
-    return checks.analysis_grain(w.fact, w.analysis_from(w.fact))
+    return checks.analysis_grain(w.fact_table, w.analysis_table)
 
 
 def check_resolution_order(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +142,8 @@ def identity_resolution_summary(spark: SparkSession, root: str) -> DataFrame:
 def partner_attribution_summary(spark: SparkSession, root: str) -> DataFrame:
     """Tickets per partner source (foreign_key, label, none), resolved tickets and share."""
     w = Warehouse(spark, root)
-    fact = w.fact_from(w.tickets, with_source=True)
+    fact = marts.ticket_fact(w.tickets, w.investors, w.entities, w.partners, w.managers, with_source=True,
+                             labels=w.label_matches)
     per = fact.groupBy(F.col("partner_source").alias("source")).agg(
         F.count(F.lit(1)).alias("tickets"), F.count("investor_id").alias("resolved_tickets"))
     return per.withColumn("share", F.col("tickets") / F.sum("tickets").over(Window.partitionBy()))

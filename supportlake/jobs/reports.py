@@ -11,7 +11,7 @@ from .shared_sql import ANALYSIS_PIPELINE_SQL, CLEAN_TABLES_SQL, COUNTRIES_SQL,
 
 def _analysis(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
     w = Warehouse(spark, root)
-    return w, w.analysis_from(w.fact)
+    return w, w.analysis_table
 
 
 def top_repeat_requesters(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -103,12 +103,12 @@ def regional_sla_breach_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_by_partner_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.topic_by_partner_matrix(Warehouse(spark, root).fact)
+    return reports.topic_by_partner_matrix(Warehouse(spark, root).fact_table)
 
 
 def rm_workload_balance(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return reports.rm_workload_balance(w.managers, w.investors, w.fact)
+    return reports.rm_workload_balance(w.managers, w.investors, w.fact_table)
 
 
 def tag_dimension(spark: SparkSession, root: str) -> DataFrame:

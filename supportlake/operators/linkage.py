@@ -70,33 +70,23 @@ def resolve_identity(records: DataFrame, record_id: str, candidates: DataFrame,
     return records.join(winner, record_id, "left")
 
 
-def _grams(s: Column, k: int) -> Column:
-    """Distinct substrings of length ``k`` of ``s`` (empty when ``s`` is shorter)."""
-    n = F.length(s)
-    seq = F.when(n >= k, F.sequence(F.lit(1), n - k + 1)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(seq, lambda i: F.substring(s, i, k)))
+def _all_grams(col: str, q: int) -> str:
+    """SQL: (length, gram) structs for every distinct substring of ``col`` of length 1..q."""
+    parts = [f"transform(array_distinct(transform(sequence(1, greatest(length({col}) - {k} + 1, 1)), "
+             f"i -> substring({col}, i, {k}))), g -> named_struct('k', {k}, 'g', g))" for k in range(1, q + 1)]
+    # Strings shorter than k yield one short piece; the filter drops it.
+    return f"filter(flatten(array({', '.join(parts)})), x -> length(x.g) = x.k)"
 
 
-def _all_grams(s: Column, q: int) -> Column:
-    """(length, gram) keys for every substring of ``s`` of length 1..q."""
-    def keyed(k: int):
-        return lambda g: F.struct(F.lit(k).alias("k"), g.alias("g"))
+def _lead_gram(col: str, q: int) -> str:
+    """SQL: (length, gram) struct of the first min(len, q) characters of ``col``."""
+    return f"named_struct('k', least(length({col}), {q}), 'g', substring({col}, 1, least(length({col}), {q})))"
 
-    parts = [F.transform(_grams(s, k), keyed(k)) for k in range(1, q + 1)]
-    return F.flatten(F.array(*parts))
 
-
-def _lead_gram(s: Column, q: int) -> Column:
-    """(length, gram) key of the first min(len, q) characters of ``s``."""
-    k = F.least(F.length(s), F.lit(q))
-    return F.struct(k.alias("k"), F.substring(s, 1, k).alias("g"))
-
-
-def _prefix_grams(s: Column, q: int) -> Column:
-    """(length, gram) keys for the prefixes of ``s`` of length 1..q."""
-    return F.filter(
-        F.array(*[F.struct(F.lit(k).alias("k"), F.substring(s, 1, k).alias("g")) for k in range(1, q + 1)]),
-        lambda x: F.length(x["g"]) == x["k"])
+def _prefix_grams(col: str, q: int) -> str:
+    """SQL: (length, gram) structs for the prefixes of ``col`` of length 1..q."""
+    items = ", ".join(f"named_struct('k', {k}, 'g', substring({col}, 1, {k}))" for k in range(1, q + 1))
+    return f"filter(array({items}), x -> length(x.g) = x.k)"
 
 
 def match_labels(labels: DataFrame, label_col: str, names: DataFrame, name_col: str, name_id: str,
@@ -109,21 +99,21 @@ def match_labels(labels: DataFrame, label_col: str, names: DataFrame, name_col:
     word. Matching is literal. The shortest matching name wins, then the
     lowest ``name_id``. Returns (label, name_id, name) for labels with a match.
     """
-    lab = labels.select(F.col(label_col).alias("_label")).where(F.col("_label").isNotNull()).distinct()
-    lab = lab.withColumn("_l", F.lower("_label")).withColumn("_w", F.split_part(F.col("_l"), F.lit(" "), F.lit(1)))
-    nam = names.select(F.col(name_id).alias("_nid"), F.col(name_col).alias("_name")).where(F.col("_name").isNotNull())
-    nam = nam.withColumn("_n", F.lower("_name"))
+    lab = (labels.select(F.col(label_col).alias("_label")).where("_label IS NOT NULL").distinct()
+                 .selectExpr("_label", "lower(_label) AS _l", "split_part(lower(_label), ' ', 1) AS _w"))
+    nam = (names.select(F.col(name_id).alias("_nid"), F.col(name_col).alias("_name")).where("_name IS NOT NULL")
+                .selectExpr("_nid", "_name", "lower(_name) AS _n"))
 
     # "L contains N": grams of L against N's leading gram.
-    lab_all = lab.select("_label", F.explode(_all_grams(F.col("_l"), q)).alias("_key"))
-    nam_lead = nam.where(F.length("_n") > 0).select("_nid", _lead_gram(F.col("_n"), q).alias("_key"))
+    lab_all = lab.selectExpr("_label", f"explode({_all_grams('_l', q)}) AS _key")
+    nam_lead = nam.where("length(_n) > 0").selectExpr("_nid", f"{_lead_gram('_n', q)} AS _key")
     # "N contains L": grams of N against L's leading gram.
-    nam_all = nam.select("_nid", F.explode(_all_grams(F.col("_n"), q)).alias("_key"))
-    lab_lead = lab.where(F.length("_l") > 0).select("_label", _lead_gram(F.col("_l"), q).alias("_key"))
+    nam_all = nam.selectExpr("_nid", f"explode({_all_grams('_n', q)}) AS _key")
+    lab_lead = lab.where("length(_l) > 0").selectExpr("_label", f"{_lead_gram('_l', q)} AS _key")
     # "N starts with L's first word": prefixes of N against the word's leading gram.
-    nam_pre = nam.select("_nid", F.explode(_prefix_grams(F.col("_n"), q)).alias("_key"))
-    lab_word = (lab.where((F.length("_l") >= min_prefix_label) & (F.length("_w") > 0))
-                   .select("_label", _lead_gram(F.col("_w"), q).alias("_key")))
+    nam_pre = nam.selectExpr("_nid", f"explode({_prefix_grams('_n', q)}) AS _key")
+    lab_word = (lab.where(f"length(_l) >= {min_prefix_label} AND length(_w) > 0")
+                   .selectExpr("_label", f"{_lead_gram('_w', q)} AS _key"))
     # An empty first word (label starting with a space) is a prefix of every
     # name, and an empty name is contained in every label: such labels match
     # everything, so only the single best name overall (or the best empty

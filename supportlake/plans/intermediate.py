@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.countries import alias_code
-from ..functions.text import match_key, name_key
+from ..functions.text import blank_to_null, match_key, name_key
 from ..operators.linkage import IdentityRule, lookup_first, match_labels, resolve_identity
 from ..operators.ranking import latest_first
 from . import staging
@@ -98,5 +98,10 @@ def resolve_requesters(tickets: DataFrame, investors: DataFrame, managers: DataF
 
 
 def partner_label_matches(tickets: DataFrame, partners: DataFrame) -> DataFrame:
-    """(partner_label, partner_id, partner_name) for each distinct clean label with a match."""
-    return match_labels(tickets, "partner_label", partners, "partner_name", "partner_id")
+    """(partner_label, partner_id, partner_name) for each distinct clean label with a match.
+
+    ``tickets`` may be raw or clean: only the distinct cleaned labels are used,
+    and copies of a ticket carry the same label, so no dedupe is needed.
+    """
+    labels = tickets.select(blank_to_null("partner_label").alias("partner_label"))
+    return match_labels(labels, "partner_label", partners, "partner_name", "partner_id")

@@ -36,13 +36,14 @@ CLOSE_PAYLOAD = ("fund_name", "total_committed_aum", "close_status", "close_numb
 
 
 def ticket_fact(tickets: DataFrame, investors: DataFrame, entities: DataFrame, partners: DataFrame,
-                managers: DataFrame, with_source: bool = False) -> DataFrame:
+                managers: DataFrame, with_source: bool = False, labels: DataFrame | None = None) -> DataFrame:
     """Every clean ticket with its investor, entity and partner attribution.
 
     The partner comes from the investor's entity chain when that gives a
     partner_id (even a dangling one); otherwise from the ticket's typed label.
     partner_type only ever comes from the chain. With ``with_source``, adds
-    ``partner_source``: foreign_key, label or none.
+    ``partner_source``: foreign_key, label or none. ``labels`` may pass
+    precomputed label matches (any superset of the tickets' labels).
     """
     resolved = resolve_requesters(tickets, investors, managers)
     inv = enrich_investors(investors, entities, partners).select(
@@ -51,7 +52,7 @@ def ticket_fact(tickets: DataFrame, investors: DataFrame, entities: DataFrame, p
         F.col("entity_id").alias("_entity_id"), "entity_name", "entity_type", "kyc_status",
         F.col("partner_id").alias("_chain_pid"), F.col("partner_name").alias("_chain_pname"),
         "partner_type")
-    labels = partner_label_matches(tickets, partners).select(
+    labels = (labels if labels is not None else partner_label_matches(tickets, partners)).select(
         "partner_label", F.col("partner_id").alias("_label_pid"), F.col("partner_name").alias("_label_pname"))
     j = resolved.join(inv, "resolved_investor_id", "left").join(labels, "partner_label", "left")
     chain = F.col("_chain_pid").isNotNull()

@@ -1,7 +1,10 @@
 """Binds the raw sources of one folder to the cleaned and derived tables.
 
-All properties are lazy DataFrames: nothing runs until an action. Building
-the same property twice returns the same DataFrame object.
+Properties are lazy DataFrames: nothing runs until an action, and building a
+property twice returns the same object. ``fact_table`` and
+``analysis_table`` are the exception: they are checkpointed into the shared
+folder when first used, because most jobs read them from several branches
+and would otherwise recompute the whole pipeline once per branch.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import shared_dir
 from ..sources.raw import Sources
 from . import intermediate, marts, staging
 
@@ -69,7 +73,7 @@ class Warehouse:
 
     @cached_property
     def label_matches(self) -> DataFrame:
-        return intermediate.partner_label_matches(self.tickets, self.partners)
+        return intermediate.partner_label_matches(self.sources.tickets, self.partners)
 
     def fact_from(self, tickets: DataFrame, with_source: bool = False) -> DataFrame:
         """The fact rows of some clean tickets."""
@@ -78,7 +82,19 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self.fact_from(self.tickets)
+        return marts.ticket_fact(self.tickets, self.investors, self.entities, self.partners, self.managers,
+                                 labels=self.label_matches)
+
+    @cached_property
+    def fact_table(self) -> DataFrame:
+        """The fact table, computed once and checkpointed."""
+        shared_dir(self.spark)
+        return self.fact.checkpoint()
+
+    @cached_property
+    def analysis_table(self) -> DataFrame:
+        """The analysis table over ``fact_table``, computed once and checkpointed."""
+        return self.analysis_from(self.fact_table).checkpoint()
 
     def analysis_from(self, fact: DataFrame, only: DataFrame | None = None,
                       cumulative_by_day: bool = False) -> DataFrame:
