@@ -228,10 +228,12 @@ def rm_workload_balance(managers: DataFrame, investors: DataFrame, fact: DataFra
     tickets_n = F.coalesce("_tix", F.lit(0)).cast("long")
     out = out.select("rm_id", "rm_name", investors_n.alias("investors"), tickets_n.alias("tickets"),
                      F.coalesce("_rm", F.lit(0)).cast("long").alias("rm_raised_tickets"))
-    everyone = Window.partitionBy()
-    overall = _ratio(F.sum("tickets").over(everyone), F.sum("investors").over(everyone))
+    # The overall rate is one aggregate row joined back, not a window over every manager.
+    overall = out.agg(_ratio(F.sum("tickets"), F.sum("investors")).alias("_overall"), F.lit(1).alias("_c"))
     tpi = _ratio(F.col("tickets"), F.col("investors"))
-    return out.select("*", tpi.alias("tickets_per_investor"), _ratio(tpi, overall).alias("load_ratio"))
+    return (out.withColumn("_c", F.lit(1)).join(overall, "_c")
+               .select("rm_id", "rm_name", "investors", "tickets", "rm_raised_tickets", tpi.alias("tickets_per_investor"),
+                       _ratio(tpi, F.col("_overall")).alias("load_ratio")))
 
 
 def tag_dimension(tickets: DataFrame) -> DataFrame:

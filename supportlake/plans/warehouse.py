@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import shared_dir
-from ..sources.raw import Sources
+from ..sources.raw import Sources, register_views
 from . import intermediate, marts, staging
 
 
@@ -100,3 +100,14 @@ class Warehouse:
                       cumulative_by_day: bool = False) -> DataFrame:
         return marts.ticket_analysis(fact, self.resolved_countries, self.countries, self.closes,
                                      only=only, cumulative_by_day=cumulative_by_day)
+
+    def register_views(self) -> None:
+        """Register the cleaned and derived tables as temporary views named after them."""
+        register_views({
+            "clean_tickets": self.tickets, "clean_investors": self.investors, "clean_entities": self.entities,
+            "clean_partners": self.partners, "clean_relationship_managers": self.managers,
+            "clean_fund_closes": self.closes, "clean_countries": self.countries,
+            "enrich_investors": self.enriched_investors, "enrich_fund_closes": self.enriched_closes,
+            "resolve_countries": self.resolved_countries, "resolve_ticket_requesters": self.requesters,
+            "match_partner_labels": self.label_matches, "ticket_fact": self.fact,
+        })

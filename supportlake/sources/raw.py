@@ -102,6 +102,12 @@ class Sources:
         return self.raw("country_market_sizes")
 
 
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose DataFrames as session temporary views, so analysts can query them with SQL."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
 def row_count_table(spark: SparkSession, counts: dict[str, DataFrame]) -> DataFrame:
     """One row per named table with its row count, computed by Spark."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
