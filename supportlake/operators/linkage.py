@@ -47,16 +47,16 @@ def resolve_identity(records: DataFrame, record_id: str, candidates: DataFrame,
     the smallest ``prefer`` key (which must end in a unique column). Records
     without a match keep NULL ``payload`` and ``rule_col``.
     """
-    best_parts = []
-    for i, rule in enumerate(rules):
-        keyed = candidates.select(F.lit(i).alias("_rule"), rule.candidate_key.alias("_key"),
-                                  *[p.alias(f"_o{j}") for j, p in enumerate(prefer)],
-                                  *[F.col(c) for c in payload]).where(F.col("_key").isNotNull())
-        best_parts.append(best_per_group(keyed, ["_rule", "_key"],
-                                         [F.col(f"_o{j}") for j in range(len(prefer))], payload))
-    best = best_parts[0]
-    for part in best_parts[1:]:
-        best = best.unionByName(part)
+    # One (rule, key) row per candidate and rule, reduced to the best candidate
+    # per (rule, key) in a single aggregate: one shuffle for all rules.
+    cand_keys = F.array(*[F.struct(F.lit(i).alias("_rule"), r.candidate_key.alias("_key"))
+                          for i, r in enumerate(rules)])
+    keyed = (candidates.select(F.explode(cand_keys).alias("_ck"),
+                               *[p.alias(f"_o{j}") for j, p in enumerate(prefer)],
+                               *[F.col(c) for c in payload])
+                       .select("_ck._rule", "_ck._key", "*").drop("_ck")
+                       .where(F.col("_key").isNotNull()))
+    best = best_per_group(keyed, ["_rule", "_key"], [F.col(f"_o{j}") for j in range(len(prefer))], payload)
 
     keys = F.array(*[F.struct(F.lit(i).alias("_rule"), r.record_key.alias("_key")) for i, r in enumerate(rules)])
     probes = (records.select(F.col(record_id), F.explode(keys).alias("_p"))
