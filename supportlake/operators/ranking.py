@@ -62,14 +62,6 @@ def best_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     return best.select(*by, *[F.col(f"{name}.{p}").alias(p) for p in payload])
 
 
-def _null_safe_join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def _tag_sorted(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
     sorted_rows = df.repartitionByRange(*[F.col(b) for b in by], *order).sortWithinPartitions(

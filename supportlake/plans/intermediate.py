@@ -9,7 +9,6 @@ from ..functions.countries import alias_code
 from ..functions.text import blank_to_null, match_key, name_key
 from ..operators.linkage import IdentityRule, lookup_first, match_labels, resolve_identity
 from ..operators.ranking import latest_first
-from . import staging
 
 REQUESTER_TICKET_COLUMNS = (
     "ticket_id", "requester_email", "requester_name", "subject", "status", "priority", "created_at",

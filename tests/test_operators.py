@@ -19,13 +19,14 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_rank_within_groups_matches_row_number_with_hot_group(spark):
+@pytest.mark.parametrize("max_group_rows", [0, 10**9], ids=["range-partitioned", "window"])
+def test_rank_within_groups_matches_row_number_with_hot_group(spark, max_group_rows):
     rng = random.Random(7)
     rows = [("hot" if i % 3 == 0 else (None if i % 17 == 0 else f"g{i % 11}"), rng.randint(0, 50), i)
             for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, t int, id int").repartition(16)
     got = {r["id"]: (r["rank"], r["size"]) for r in
-           rank_within_groups(df, ["g"], [F.col("t"), F.col("id")], "rank", "size").collect()}
+           rank_within_groups(df, ["g"], [F.col("t"), F.col("id")], "rank", "size", max_group_rows).collect()}
     want = {}
     groups = {}
     for g, t, i in rows:
@@ -36,13 +37,14 @@ def test_rank_within_groups_matches_row_number_with_hot_group(spark):
     assert got == want
 
 
-def test_exact_percentiles_match_numpy(spark):
+@pytest.mark.parametrize("max_group_rows", [0, 10**9], ids=["range-partitioned", "aggregate"])
+def test_exact_percentiles_match_numpy(spark, max_group_rows):
     rng = random.Random(3)
     rows = [(None if i % 13 == 0 else f"p{i % 4}", None if i % 29 == 0 else rng.uniform(-5, 100)) for i in range(2000)]
     rows += [("single", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: (r["n"], r["p50"], r["p90"]) for r in
-           exact_percentiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"]).collect()}
+           exact_percentiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"], max_group_rows).collect()}
     for g in {r[0] for r in rows}:
         vals = np.array([v for k, v in rows if k == g and v is not None])
         n, p50, p90 = got[g]
