@@ -46,6 +46,11 @@ def snapshot_status_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return status.snapshot_mismatches(w.tickets, status.current_state(w.status_events))
 
 
+def open_ticket_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets waiting (open or pending) at the end of each day of the status feed."""
+    return status.open_backlog_by_day(Warehouse(spark, root).status_events)
+
+
 EVENTS_SQL = """
 ev AS (
   SELECT change_id, ticket_id, lower(trim(status, ' ')) AS status, changed_at, changed_by, received_at
@@ -109,3 +114,26 @@ SELECT t.ticket_id, t.status AS snapshot_status, s.status AS feed_status, s.chan
 FROM tix t JOIN (SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY changed_at DESC, change_id DESC) AS rn
                  FROM ev) s ON s.ticket_id = t.ticket_id AND s.rn = 1
 WHERE t.status IS DISTINCT FROM s.status""")
+
+WAITING_PERIODS_SQL = """
+waiting AS (
+  SELECT * FROM (
+    SELECT ticket_id, status, changed_at AS valid_from,
+           lead(changed_at) OVER (PARTITION BY ticket_id ORDER BY changed_at, change_id) AS valid_to
+    FROM (SELECT *, lag(status) OVER (PARTITION BY ticket_id ORDER BY changed_at, change_id) AS prev FROM ev)
+    WHERE prev IS NULL OR prev IS DISTINCT FROM status)
+  WHERE status IN ('open', 'pending')
+)
+"""
+
+OPEN_TICKET_BACKLOG_BY_DAY_SQL = statement(EVENTS_SQL, WAITING_PERIODS_SQL, """
+SELECT d.day, coalesce(p.entered, 0) AS entered, coalesce(p.exited, 0) AS exited,
+       sum(coalesce(p.entered, 0) - coalesce(p.exited, 0)) OVER (ORDER BY d.day) AS backlog
+FROM (SELECT CAST(unnest(generate_series(CAST(min(changed_at) AS DATE), CAST(max(changed_at) AS DATE),
+                                          INTERVAL 1 DAY)) AS DATE) AS day FROM ev) d
+LEFT JOIN (
+  SELECT day, sum(i) AS entered, sum(o) AS exited FROM (
+    SELECT CAST(valid_from AS DATE) AS day, 1 AS i, 0 AS o FROM waiting
+    UNION ALL
+    SELECT CAST(valid_to AS DATE), 0, 1 FROM waiting WHERE valid_to IS NOT NULL)
+  GROUP BY day) p ON p.day = d.day""")
