@@ -55,8 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: name a folder that every executor can reach"
         )
+    # Later calls find this folder through getCheckpointDir.
     own = tempfile.mkdtemp(prefix="supportlake-")
-    spark.conf.set(CHECKPOINT_CONF, own)
     sc.setCheckpointDir(own)
     return own
 
