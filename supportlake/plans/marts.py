@@ -124,7 +124,9 @@ def ticket_analysis(fact: DataFrame, resolved_countries: DataFrame, countries: D
 
     ``fact`` is the whole stored fact table: history features always look at
     every stored row of an investor. ``only`` (ticket_ids) limits the rows
-    returned; their investors' full histories are still used.
+    returned; their investors' full histories are still used. The fact is
+    read by several branches, so pass a stored or checkpointed table rather
+    than a lazy pipeline, which Spark would recompute once per branch.
     """
     resolved = fact.where(F.col("investor_id").isNotNull())
     rows = resolved if only is None else resolved.join(only.select("ticket_id"), "ticket_id", "left_semi")
