@@ -64,3 +64,44 @@ def test_checks_fail_on_planted_rows(spark):
     assert bad == {("c2", "zzz"), ("c4", "")}
     long = q.overlong_values([("t", child, {"pid": 2})]).collect()
     assert [(r["row_key"], r["length"]) for r in long] == [("c2", 3)]
+
+
+def _arrive(df, path):
+    df.toPandas().to_parquet(path, index=False, coerce_timestamps="us")
+
+
+def test_current_state_and_hourly_counts_survive_restarts(spark, tiny):
+    from supportlake.plans import status
+    from supportlake.streaming.ingest import count_hourly_tickets, maintain_current_state
+
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    events = spark.read.parquet(f"{tiny}/ticket_status_changes.parquet")
+    tickets = spark.read.parquet(f"{tiny}/freshdesk_tickets.parquet")
+    out = tempfile.mkdtemp(prefix="stateful-")
+
+    _arrive(events.where(F.col("change_id") % 2 == 0), f"{folder}/ticket_status_changes-1.parquet")
+    _arrive(tickets.where(F.col("ticket_id") % 2 == 0), f"{folder}/freshdesk_tickets-1.parquet")
+    maintain_current_state(spark, folder, f"{out}/state", f"{out}/c1")
+    count_hourly_tickets(spark, folder, f"{out}/counts", f"{out}/c2")
+    # Second arrivals repeat some earlier rows, as a redelivering feed would.
+    _arrive(events.where(F.col("change_id") % 2 == 1).unionByName(events.limit(30)),
+            f"{folder}/ticket_status_changes-2.parquet")
+    _arrive(tickets.where(F.col("ticket_id") % 2 == 1).unionByName(tickets.limit(30)),
+            f"{folder}/freshdesk_tickets-2.parquet")
+    for _ in range(2):
+        maintain_current_state(spark, folder, f"{out}/state", f"{out}/c1")
+        count_hourly_tickets(spark, folder, f"{out}/counts", f"{out}/c2")
+
+    clean = Warehouse(spark, tiny).status_events
+    want_state = status.current_state(clean).select("ticket_id", "current_status", "status_changed_at",
+                                                    "event_count", "last_received_at")
+    got_state = read_table(spark, f"{out}/state").select(*want_state.columns)
+    assert sorted(map(tuple, got_state.collect())) == sorted(map(tuple, want_state.collect()))
+
+    want_counts = (tickets.dropDuplicates(["ticket_id"])
+                   .groupBy(F.date_trunc("hour", "created_at").alias("window_start"),
+                            F.lower(F.trim("priority")).alias("priority"))
+                   .agg(F.count(F.lit(1)).alias("ticket_count")))
+    got_counts = read_table(spark, f"{out}/counts").select("window_start", "priority", "ticket_count")
+    key = lambda r: (r[0], r[1] is None, r[1] or "")
+    assert sorted(map(tuple, got_counts.collect()), key=key) == sorted(map(tuple, want_counts.collect()), key=key)
