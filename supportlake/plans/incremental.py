@@ -72,20 +72,32 @@ def build_analysis(w: Warehouse, paths: MartPaths) -> DataFrame:
     return read_table(w.spark, paths.analysis)
 
 
-def _load(w: Warehouse, paths: MartPaths, raw_tickets: DataFrame, cumulative_by_day: bool) -> None:
+def _load(w: Warehouse, paths: MartPaths, raw_tickets: DataFrame, cumulative_by_day: bool,
+          refresh_history: bool = False) -> None:
     batch_ids = raw_tickets.select("ticket_id").distinct()
     upsert(w.spark, w.fact_from(clean_tickets(raw_tickets)), paths.fact, "ticket_id")
     fact = read_table(w.spark, paths.fact)
+    if refresh_history:
+        # Every stored row of the batch's investors gets fresh history features.
+        investors = fact.join(batch_ids, "ticket_id", "left_semi").select("investor_id").distinct()
+        batch_ids = batch_ids.unionByName(fact.join(investors, "investor_id", "left_semi").select("ticket_id"))
     rows = w.analysis_from(fact, only=batch_ids, cumulative_by_day=cumulative_by_day)
     upsert(w.spark, rows, paths.analysis, "ticket_id")
 
 
-def load_day(w: Warehouse, paths: MartPaths, run_date: dt.date | None = None) -> None:
-    """Delete-and-insert one creation date into both marts; without a date, every ticket."""
+def load_day(w: Warehouse, paths: MartPaths, run_date: dt.date | None = None,
+             refresh_history: bool = False) -> None:
+    """Delete-and-insert one creation date into both marts; without a date, every ticket.
+
+    By default older analysis rows keep the history features they were
+    loaded with. ``refresh_history`` also rewrites every stored analysis row
+    of the investors in the day's tickets, so their counts and ranks match a
+    full rebuild of the stored fact table.
+    """
     raw = w.sources.tickets
     if run_date is not None:
         raw = raw.where(_created_between(run_date, run_date))
-    _load(w, paths, raw, cumulative_by_day=False)
+    _load(w, paths, raw, cumulative_by_day=False, refresh_history=refresh_history)
 
 
 def load_range(w: Warehouse, paths: MartPaths, start: dt.date, end: dt.date) -> None:

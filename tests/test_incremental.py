@@ -66,3 +66,18 @@ def test_backfill_resumes_after_a_stop(spark, tiny, busy_days):
     backfill(w, stopped, start, end, chunk_days=2)
     assert _rows(spark, stopped.fact, FACT_COLS) == _rows(spark, whole.fact, FACT_COLS)
     assert _rows(spark, stopped.analysis, ANA_COLS) == _rows(spark, whole.analysis, ANA_COLS)
+
+
+def test_refresh_history_rewrites_older_rows_of_the_same_investors(spark, tiny, busy_days):
+    w = Warehouse(spark, tiny)
+    stale, fresh = (MartPaths(tempfile.mkdtemp(prefix=p)) for p in ("marts-e-", "marts-f-"))
+    for d in busy_days:
+        load_day(w, stale, d)
+        load_day(w, fresh, d, refresh_history=True)
+    cols = ["ticket_id", "investor_lifetime_ticket_count", "ticket_rank_for_investor"]
+    got = {r[0]: (r[1], r[2]) for r in read_table(spark, fresh.analysis).select(*cols).collect()}
+    # A full rebuild over the same stored fact gives the counts every row should now carry.
+    rebuilt = {r[0]: (r[1], r[2]) for r in w.analysis_from(read_table(spark, fresh.fact)).select(*cols).collect()}
+    assert got == rebuilt
+    old = {r[0]: (r[1], r[2]) for r in read_table(spark, stale.analysis).select(*cols).collect()}
+    assert set(old) == set(got)
