@@ -15,7 +15,11 @@ MICROS_PER_HOUR = 3_600_000_000.0
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Fractional hours from ``start`` to ``end``; negative when ``end`` is earlier, NULL if either is NULL."""
+    """Fractional hours from ``start`` to ``end``; negative when ``end`` is earlier, NULL if either is NULL.
+
+    Spark differences zone-less timestamps through the session time zone, so
+    the session should run in a zone without daylight saving (UTC).
+    """
     micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
     return micros.cast("double") / F.lit(MICROS_PER_HOUR)
 
