@@ -3,7 +3,7 @@
 The join is exact. All shingles stand in one global order, rare ones first, and
 a document is indexed by the start of its ordered set only:
 
-1. A table of counters gives each shingle a frequency class. It has a fixed
+1. A table of counters tells how frequent each shingle is. It has a fixed
    size, so it can be sent to every task; where two shingles share a counter,
    the join does more work but finds the same pairs.
 2. Of a document with n shingles, at most m = n - ceil(0.8 n) can be missing in
@@ -16,9 +16,10 @@ a document is indexed by the start of its ordered set only:
    link only documents that consist of little else.
 3. Documents with equal sets are one node. Nodes that share a signature are
    candidates, and the texts of candidates are compared in full. First each
-   node meets the one that it shares most signatures with; after that, only
-   nodes that are still in different components, so that a group of n near
-   copies costs about n comparisons.
+   node meets one centre of its signatures, the likely original; then other
+   centres; and last all candidates that are still in different components and
+   not ruled out by a bitmap of their shingles. A group of n near copies thus
+   costs about n comparisons, not n * n.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import run_dir
@@ -37,7 +38,10 @@ from .arrays import mix, pieces, shingle_sets
 
 PERCENT = 80
 COUNTERS = 1 << 20
+#: The level from which shingles are frequent.
+FREQUENT = 6
 _CHUNK = 1 << 16
+_BITS = [f"bits{i}" for i in range(8)]
 _PROFILE = ["doc_id", "text_hash", "n_shingles", "node"]
 #: Documents with fewer shingles are indexed by single shingles only.
 _SINGLES_BELOW = 50
@@ -85,8 +89,8 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _chunks(sums, [])
 
 
-def frequency_classes(profiles: DataFrame) -> np.ndarray:
-    """A class for each counter: 0 for rare shingles, then rising with the count."""
+def frequency_levels(profiles: DataFrame) -> np.ndarray:
+    """For each counter, how far it exceeds the usual count, in standard deviations of it."""
     chunks = profiles.where("chunk is not null").select("chunk", "counts")
     for salts in (16, 1):  # so that no task adds up what all tasks have counted
         chunks = chunks.withColumn("salt", F.spark_partition_id() % salts).repartition("chunk", "salt").select(
@@ -95,19 +99,18 @@ def frequency_classes(profiles: DataFrame) -> np.ndarray:
     for row in chunks.collect():  # COUNTERS numbers, whatever the input
         total[row.chunk * _CHUNK:(row.chunk + 1) * _CHUNK] += np.frombuffer(row.counts, np.int64)
     usual = total.mean()
-    above = total - usual
-    return np.where(above > max(16, 6 * usual ** 0.5), np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
+    return np.clip((total - usual) / max(usual ** 0.5, 2.5), 0, 255).astype(np.uint8)
 
 
-def signatures(own: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The signatures of a sorted shingle set, as the module describes."""
+def signatures(own: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int]:
+    """(signatures of a shingle set, as the module describes; how many of its shingles are rare)."""
     n = len(own)
     spare = n - (PERCENT * n + 99) // 100
-    kind = classes[own & np.uint64(len(classes) - 1)]
-    rare = int((kind == 0).sum())
+    level = levels[own & np.uint64(len(levels) - 1)]
+    rare = int((level < FREQUENT).sum())
+    own = own[np.argsort(level, kind="stable")]
     if rare > spare:
-        return own[kind == 0][:spare + 1]
-    own = own[np.argsort(kind, kind="stable")]
+        return own[:spare + 1], rare
     frequent, found = own[rare:], [own[:rare]]
     step = bisect.bisect_right(_SIZE_STEPS, n) - 1
     for at in (step, step + 1):
@@ -124,26 +127,35 @@ def signatures(own: np.ndarray, classes: np.ndarray) -> np.ndarray:
         while (same := group[apart:] == group[:-apart]).any():
             found.append(mix(tokens[:-apart][same] * np.uint64(0x9FB21C651E98DF25) + tokens[apart:][same] + np.uint64(at)))
             apart += 1
-    return np.unique(np.concatenate(found))
+    return np.unique(np.concatenate(found)), rare
 
 
-def _signed(classes):
+def _signed(levels):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = classes.value
         for batch in batches:
-            for first, offsets, data in pieces(batch.column(1)):
-                found, nodes, sizes = [], [], []
+            for _, offsets, data in pieces(batch.column(1)):
+                found, nodes, sizes, shares = [], [], [], []
                 for own in shingle_sets(offsets, data):
-                    found.append(signatures(own, table).view(np.int64) if len(own) else np.zeros(0, np.int64))
+                    signed, rare = signatures(own, levels.value) if len(own) else (own, 0)
+                    found.append(signed.view(np.int64))
+                    shares.append(1000 * rare // max(len(own), 1))
                     nodes.append(int(mix(own ^ np.uint64(len(own))).sum(dtype=np.uint64)))
                     sizes.append(len(own))
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], ["node", "n", "signatures"])
+                    [pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(sizes, pa.int32()), pa.array(shares, pa.int32()),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], ["node", "n", "rare", "signatures"])
     return run
 
 
+def _parity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """512 bits for each set, each telling whether an odd number of its shingles falls there."""
+    for batch in batches:
+        for first, offsets, data in pieces(batch.column(1)):
+            bits = np.array([np.packbits(np.bincount((own >> np.uint64(8) & np.uint64(511)).astype(np.int64), minlength=512) & 1) for own in shingle_sets(offsets, data)])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(bits)), *map(pa.array, np.ascontiguousarray(bits).view(np.int64).T)], ["node", *_BITS])
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -175,39 +187,53 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         return spark.read.parquet(f"{out}/{name}")
 
     profiles = stored(docs.mapInArrow(_profiles, "doc_id long, text_hash long, n_shingles long, node long, chunk int, counts binary"), "profiles")
-    classes = spark.sparkContext.broadcast(frequency_classes(profiles))
+    levels = spark.sparkContext.broadcast(frequency_levels(profiles))
     members = profiles.where("chunk is null").select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
     first = members.where("node is not null and doc_id is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("first")).select("node", F.col("first.doc_id").alias("first_id"), "first.text_hash")
 
-    signed = (docs.mapInArrow(_signed(classes), "node long, n long, signatures array<long>").where("n > 0")
-                  .groupBy("node").agg(F.first("n").cast("int").alias("n"), F.first("signatures").alias("signatures")))
+    signed = (docs.select("doc_id", "text").mapInArrow(_signed(levels), "node long, n int, rare int, signatures array<long>").where("n > 0")
+                  .groupBy("node").agg(*[F.first(c).alias(c) for c in ("n", "rare", "signatures")]))
     by_signature = Window.partitionBy("signature")
-    shared = stored(signed.select("node", "n", F.explode("signatures").alias("signature"))
-                    .withColumn("least", F.min("node").over(by_signature)).withColumn("most", F.max("node").over(by_signature))
-                    .where("least < most").drop("most"), "shared")
+
+    def among(rows: DataFrame, root: str) -> DataFrame:
+        """Rows of signatures whose nodes are not all of one component."""
+        return (rows.withColumn("low", F.min(root).over(by_signature)).withColumn("high", F.max(root).over(by_signature))
+                    .where("low < high").drop("low", "high"))
+
+    shared = stored(among(signed.select("node", "n", "rare", F.explode("signatures").alias("signature")), "node"), "shared")
     wanted = shared.select("node").distinct().join(first, "node")
     texts = stored(docs.join(wanted.withColumnRenamed("first_id", "doc_id"), ["doc_id", "text_hash"]).groupBy("node").agg(F.min("text").alias("text")), "texts")
+    parity = stored(texts.mapInArrow(_parity, ", ".join(f"{c} long" for c in ["node", *_BITS])), "parity")
+    links = None
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
+    def link(pairs: DataFrame, name: str) -> DataFrame:
+        """All links so far, with those of the pairs (a, b) whose texts are similar; returns ``shared`` with current components."""
+        nonlocal links
         left, right = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         full = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-        return stored(full.mapInArrow(_similar, "a long, b long"), name)
-
-    alike = F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * PERCENT
-    sizes = shared.select(F.col("node").alias("least"), F.col("n").alias("n_b")).distinct()
-    closest = (shared.where("node != least").groupBy("node", "n", "least").count().join(sizes, "least").where(alike)
-                     .groupBy("node").agg(F.max_by("least", F.struct("count", "least")).alias("b")).withColumnRenamed("node", "a"))
-    links = verified(closest, "closest")
-    roots = component_roots(links, "a", "b")
-    labelled = (shared.drop("least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-                      .withColumn("low", F.min("root").over(by_signature)).withColumn("high", F.max("root").over(by_signature))
-                      .where("low < high").select("signature", "node", "n", "root"))
-    open_ends = stored(labelled, "open")
-    other = open_ends.select("signature", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    apart = (open_ends.join(other, "signature").where(alike & (F.col("root") < F.col("root_b")))
-                      .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-    links = links.unionByName(verified(apart, "apart"))
+        new = stored(full.mapInArrow(_similar, "a long, b long"), name)
+        links = new if links is None else links.unionByName(new)
+        rows = shared.join(component_roots(links, "a", "b"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        return stored(among(rows, "root"), f"{name}-open")
+
+    def centred(rows: DataFrame, order: list[str | Column]) -> DataFrame:
+        """Each node of another component with the first node of its signature, by ``order``."""
+        centre = F.min(F.struct(*order, "node", "n", "root")).over(by_signature)
+        return rows.withColumn("c", centre).where("root != c.root and least(n, c.n) * 100 >= greatest(n, c.n) * " + str(PERCENT))
+
+    # The original of many copies has fewer rare shingles than copies with edits.
+    closest = (centred(shared.withColumn("root", F.col("node")), ["rare"]).groupBy("node", "c.node").count().toDF("a", "b", "n")
+                   .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
+    left = link(closest, "closest")
+    left = link(centred(left, [F.xxhash64("signature", "node")]).select(F.col("node").alias("a"), F.col("c.node").alias("b")).distinct(), "others")
+    left = left.select("signature", "node", "n", "root").join(parity, "node")
+    right = left.select("signature", *[F.col(c).alias(f"{c}_b") for c in ["node", "n", "root", *_BITS]])
+    # Bits that differ are shingles that only one of the sets has; similar sets have at most a ninth of n + n_b of those.
+    apart = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in _BITS), F.lit(0))
+    close = (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * PERCENT) & (apart * (100 + PERCENT) <= (F.col("n") + F.col("n_b")) * (100 - PERCENT))
+    link(left.join(right, "signature").where((F.col("root") < F.col("root_b")) & close)
+             .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct(), "rest")
 
     first = first.drop("text_hash")
     linked = links.join(first.toDF("a", "id_a"), "a").join(first.toDF("b", "id_b"), "b")

@@ -7,7 +7,8 @@ mostly share an anchor and travel together as one *block*, about 1.4 times as
 long as a window. Only blocks whose anchor occurs more than once matter, and
 blocks with the same content enter the array once, with their number of copies.
 Each shard is sorted by induction, and a window is a repeat where its common
-prefix with a neighbour reaches 200 bytes or its block has copies.
+prefix with a neighbour reaches 200 bytes or its block has copies. Blocks that
+only have copies, and no other block with their anchor, need no sorting.
 """
 
 from __future__ import annotations
@@ -164,12 +165,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocks = docs.select("text_hash", "text").mapInArrow(_blocks, "text_hash long, anchor long, content long, begin long, windows int, times long")
     repeated = blocks.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
     repeated = stored(blocks.join(repeated, "anchor").groupBy("text_hash", "anchor", "content", "begin", "windows").agg(F.count("*").alias("copies")), "blocks")
-    listed = (repeated.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), F.min(F.struct("text_hash", "begin", "windows")).alias("at"))
-                      .groupBy("at.text_hash").agg(F.collect_list(F.struct("anchor", "content", "copies", "at.begin", "at.windows")).alias("blocks")))
+    contents = repeated.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), F.min(F.struct("text_hash", "begin", "windows")).alias("at"))
+    contents = contents.join(contents.groupBy("anchor").agg(F.count("*").alias("kinds")), "anchor")
+    copied = (F.col("kinds") == 1) & (F.col("copies") > 1)  # nothing to compare: every window is a repeat
+    listed = contents.where(~copied).groupBy("at.text_hash").agg(
+        F.collect_list(F.struct("anchor", "content", "copies", "at.begin", "at.windows")).alias("blocks"))
     texts = docs.groupBy("text_hash").agg(F.first("text").alias("text"))
-    contents = texts.join(listed, "text_hash").select("text", "blocks").mapInArrow(_cut, "anchor long, content long, copies long, bytes binary")
-    shards = contents.repartition("anchor").sortWithinPartitions("anchor")
-    found = stored(shards.mapInArrow(_searched, "anchor long, content long, first int, end int"), "found")
+    cut = texts.join(listed, "text_hash").select("text", "blocks").mapInArrow(_cut, "anchor long, content long, copies long, bytes binary")
+    shards = cut.repartition("anchor").sortWithinPartitions("anchor")
+    whole = contents.where(copied).select("anchor", "content", F.lit(0).alias("first"), F.col("at.windows").alias("end"))
+    found = stored(shards.mapInArrow(_searched, "anchor long, content long, first int, end int").unionByName(whole), "found")
     begin = F.col("begin")
     runs = (repeated.join(found, ["anchor", "content"]).groupBy("text_hash")
                     .agg(F.collect_list(F.struct((begin + F.col("first")).alias("first"), (begin + F.col("end") + WINDOW - 1).alias("end"))).alias("runs")))
