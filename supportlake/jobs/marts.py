@@ -7,12 +7,13 @@ Each job writes into a fresh folder below the shared folder
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import remove_own_dir, run_dir
+from ..config import read_text, remove_own_dir, run_dir, write_text
 from ..plans.incremental import (
-    MartPaths, backfill, build_analysis, build_fact, creation_date_bounds, rows_per_date,
+    MartPaths, backfill, build_analysis, build_fact, creation_date_bounds, load_day, rows_per_date,
 )
 from ..plans.warehouse import Warehouse
 from ..sources.raw import read_source, row_count_table
@@ -24,18 +25,27 @@ from .shared_sql import ANALYSIS_PIPELINE_SQL, FACT_COLUMNS_SQL, PIPELINE_SQL, s
 def load_raw_sources(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Read every raw source with its declared schema and store it unchanged.
 
-    A source whose file does not carry the declared columns and types fails
-    the run, and nothing of the run is kept. Returns rows read per table.
+    A source with a file that does not carry the declared columns and types fails
+    the run, and nothing of the run is kept. Each run has a new folder, and a note in
+    ``target`` names the last complete one (see ``stored_raw_sources``), so a failed
+    run leaves earlier loads as they were. Returns rows read per table.
     """
-    out = target or run_dir(spark, "raw")
+    base = target or run_dir(spark, "raw")
+    out = f"{base}/load-{uuid.uuid4().hex[:12]}"
     try:
         frames = {name: read_source(spark, root, name, validate=True) for name in RAW_TABLES}
         for name, df in frames.items():
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
+            df.write.parquet(f"{out}/{name}.parquet")
     except Exception:
         remove_own_dir(spark, out)
         raise
-    return row_count_table(spark, {name: spark.read.parquet(f"{out}/{name}") for name in RAW_TABLES})
+    write_text(spark, f"{base}/_current", out)
+    return row_count_table(spark, {name: spark.read.parquet(f"{out}/{name}.parquet") for name in RAW_TABLES})
+
+
+def stored_raw_sources(spark: SparkSession, target: str) -> str | None:
+    """The folder of the last complete load into ``target``; it can serve as the root of any job."""
+    return read_text(spark, f"{target}/_current")
 
 
 def build_ticket_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -52,9 +62,9 @@ def build_ticket_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _backfilled(spark: SparkSession, root: str, start: dt.date | None, end: dt.date | None,
-                chunk_days: int) -> tuple[Warehouse, MartPaths, dt.date, dt.date]:
+                chunk_days: int, target: str | None) -> tuple[Warehouse, MartPaths, dt.date, dt.date]:
     w = Warehouse(spark, root)
-    paths = MartPaths(run_dir(spark, "marts"))
+    paths = MartPaths(target or run_dir(spark, "marts"))
     if start is None or end is None:
         bounds = creation_date_bounds(w)
         if bounds is None:
@@ -64,18 +74,31 @@ def _backfilled(spark: SparkSession, root: str, start: dt.date | None, end: dt.d
     return w, paths, start, end
 
 
-def daily_ticket_load(spark: SparkSession, root: str, chunk_days: int = 366) -> DataFrame:
-    """Every creation date loaded once, ascending, from empty marts; the analysis table after it."""
-    w, paths, _, _ = _backfilled(spark, root, None, None, chunk_days)
+def daily_ticket_load(spark: SparkSession, root: str, run_date: dt.date | None = None,
+                      target: str | None = None) -> DataFrame:
+    """Load the tickets created on ``run_date`` into the marts below ``target``; the analysis table after it.
+
+    Rows of other dates stay, and a repeated run changes nothing. Without a date,
+    every creation date is loaded once, in ascending order. Without a target, the
+    marts are new and empty.
+    """
+    if run_date is None:
+        _, paths, _, _ = _backfilled(spark, root, None, None, 366, target)
+    else:
+        paths = MartPaths(target or run_dir(spark, "marts"))
+        load_day(Warehouse(spark, root), paths, run_date)
     return read_table(spark, paths.analysis).select(
         "ticket_id", "investor_id", "created_at", "partner_id", "place_id", "days_to_close",
         "investor_lifetime_ticket_count", "is_repeat_investor", "ticket_rank_for_investor")
 
 
 def backfill_ticket_dates(spark: SparkSession, root: str, start_date: dt.date | None = None,
-                          end_date: dt.date | None = None, chunk_days: int = 366) -> DataFrame:
-    """Backfill a range of creation dates (default: all of them); rows stored per date."""
-    w, paths, start, end = _backfilled(spark, root, start_date, end_date, chunk_days)
+                          end_date: dt.date | None = None, chunk_days: int = 366, target: str | None = None) -> DataFrame:
+    """Backfill a range of creation dates (default: all of them) into the marts below ``target``; rows stored per date.
+
+    A stopped run with a target resumes at the first date that it has not completed.
+    """
+    w, paths, start, end = _backfilled(spark, root, start_date, end_date, chunk_days, target)
     return rows_per_date(w, paths, start, end)
 
 

@@ -1,4 +1,9 @@
-"""Analyst report jobs over the analysis table, the fact table and master data."""
+"""Analyst report jobs over the analysis table, the fact table and master data.
+
+``marts`` names the folder of stored marts, as loaded by ``daily_ticket_load`` or
+``backfill_ticket_dates``; reports then read only the columns they need from it.
+Without it they build the marts from the raw sources first.
+"""
 
 from __future__ import annotations
 
@@ -9,73 +14,73 @@ from ..plans.warehouse import Warehouse
 from .shared_sql import ANALYSIS_PIPELINE_SQL, CLEAN_TABLES_SQL, COUNTRIES_SQL, PIPELINE_SQL, statement
 
 
-def _analysis(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
-    w = Warehouse(spark, root)
+def _analysis(spark: SparkSession, root: str, marts: str | None) -> tuple[Warehouse, DataFrame]:
+    w = Warehouse(spark, root, marts=marts)
     return w, w.analysis_table
 
 
-def top_repeat_requesters(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def top_repeat_requesters(spark: SparkSession, root: str, k: int = 20, marts: str | None = None) -> DataFrame:
     """The k investors with the most tickets (more than one), with first and last ticket times."""
-    return reports.top_repeat_requesters(_analysis(spark, root)[1], k)
+    return reports.top_repeat_requesters(_analysis(spark, root, marts)[1], k)
 
 
-def ticket_trajectory_by_rank(spark: SparkSession, root: str) -> DataFrame:
+def ticket_trajectory_by_rank(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Tickets per investor ticket number and topic category, with the share within each number."""
-    return reports.ticket_trajectory_by_rank(_analysis(spark, root)[1])
+    return reports.ticket_trajectory_by_rank(_analysis(spark, root, marts)[1])
 
 
-def tickets_by_region(spark: SparkSession, root: str) -> DataFrame:
-    return reports.tickets_by_region(_analysis(spark, root)[1])
+def tickets_by_region(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    return reports.tickets_by_region(_analysis(spark, root, marts)[1])
 
 
-def partner_demand_per_investor(spark: SparkSession, root: str) -> DataFrame:
+def partner_demand_per_investor(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Tickets per partner over all of its investors, partners without tickets included."""
-    w, a = _analysis(spark, root)
+    w, a = _analysis(spark, root, marts)
     return reports.partner_demand_per_investor(w.partners, w.enriched_investors, a)
 
 
-def resolution_time_by_partner(spark: SparkSession, root: str) -> DataFrame:
+def resolution_time_by_partner(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Resolved tickets, mean, median and 90th percentile resolution hours per partner."""
-    w, a = _analysis(spark, root)
+    w, a = _analysis(spark, root, marts)
     return reports.resolution_time_by_partner(a, w.partners)
 
 
-def partner_type_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return reports.partner_type_comparison(_analysis(spark, root)[1])
+def partner_type_comparison(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    return reports.partner_type_comparison(_analysis(spark, root, marts)[1])
 
 
-def resolution_time_by_local_hour(spark: SparkSession, root: str) -> DataFrame:
-    return reports.resolution_time_by_local_hour(_analysis(spark, root)[1])
+def resolution_time_by_local_hour(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    return reports.resolution_time_by_local_hour(_analysis(spark, root, marts)[1])
 
 
-def contact_share_by_local_hour(spark: SparkSession, root: str) -> DataFrame:
-    return reports.contact_share_by_local_hour(_analysis(spark, root)[1])
+def contact_share_by_local_hour(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    return reports.contact_share_by_local_hour(_analysis(spark, root, marts)[1])
 
 
-def staffing_load_by_region_hour(spark: SparkSession, root: str) -> DataFrame:
-    return reports.staffing_load_by_region_hour(_analysis(spark, root)[1])
+def staffing_load_by_region_hour(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    return reports.staffing_load_by_region_hour(_analysis(spark, root, marts)[1])
 
 
-def volume_by_days_to_close(spark: SparkSession, root: str) -> DataFrame:
-    return reports.volume_by_days_to_close(_analysis(spark, root)[1])
+def volume_by_days_to_close(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    return reports.volume_by_days_to_close(_analysis(spark, root, marts)[1])
 
 
-def priority_vs_close_size(spark: SparkSession, root: str) -> DataFrame:
-    return reports.priority_vs_close_size(_analysis(spark, root)[1])
+def priority_vs_close_size(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    return reports.priority_vs_close_size(_analysis(spark, root, marts)[1])
 
 
-def tickets_per_close_window(spark: SparkSession, root: str) -> DataFrame:
+def tickets_per_close_window(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Every close with its partner's analysis tickets created within 30 days, before, on and after."""
-    w, a = _analysis(spark, root)
+    w, a = _analysis(spark, root, marts)
     return reports.tickets_per_close_window(w.closes, a)
 
 
-def close_adjacent_activity_by_partner(spark: SparkSession, root: str) -> DataFrame:
-    return reports.close_adjacent_activity_by_partner(_analysis(spark, root)[1])
+def close_adjacent_activity_by_partner(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    return reports.close_adjacent_activity_by_partner(_analysis(spark, root, marts)[1])
 
 
-def compliance_friction_by_partner(spark: SparkSession, root: str) -> DataFrame:
-    return reports.compliance_friction_by_partner(_analysis(spark, root)[1])
+def compliance_friction_by_partner(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    return reports.compliance_friction_by_partner(_analysis(spark, root, marts)[1])
 
 
 def capital_share_by_region(spark: SparkSession, root: str) -> DataFrame:
@@ -92,13 +97,13 @@ def market_penetration_by_country(spark: SparkSession, root: str) -> DataFrame:
     return reports.market_penetration_by_country(w.countries, regions, w.sources.market_sizes)
 
 
-def kyc_share_by_jurisdiction(spark: SparkSession, root: str) -> DataFrame:
-    return reports.kyc_share_by_jurisdiction(_analysis(spark, root)[1])
+def kyc_share_by_jurisdiction(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    return reports.kyc_share_by_jurisdiction(_analysis(spark, root, marts)[1])
 
 
-def regional_sla_breach_rates(spark: SparkSession, root: str) -> DataFrame:
+def regional_sla_breach_rates(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Resolution-target breach rates per service-target row (region, priority)."""
-    w, a = _analysis(spark, root)
+    w, a = _analysis(spark, root, marts)
     return reports.regional_sla_breach_rates(w.sources.sla_targets, a)
 
 

@@ -1,35 +1,18 @@
-"""Size-checked broadcast joins.
-
-A side is broadcast only after counting that it holds at most ``max_rows``
-rows (the count stops at the limit). Larger sides keep an ordinary shuffle
-join, where AQE may still broadcast or split skewed partitions at run time.
-Use it for reference-sized tables (countries, targets, per-partner figures)
-joined to large ones, so that the large side is never shuffled onto a
-handful of hot keys.
-"""
+"""Left joins on keys that are often NULL."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
-def left_join_skipping_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left.join(right, key, "left")``, with rows whose key is NULL kept out of the shuffle.
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")`` for a text key, with NULL keys spread over all partitions.
 
-    NULL keys never match, but a shuffle join would still send every such row
-    to one partition (unresolved tickets, tickets without a typed label).
-    Those rows bypass the join and get NULL right-hand columns instead.
+    NULL matches nothing, yet a shuffle join would send all rows with a NULL key
+    to one partition (unresolved tickets, tickets without a label). They get
+    different keys instead, which no text begins with, so they match nothing either.
     """
-    extra = [f for f in right.schema.fields if f.name != key]
-    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unmatched = left.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-    return matched.unionByName(unmatched)
+    spread = F.concat(F.lit("\0"), F.monotonically_increasing_id().cast("string"))
+    keyed = left.withColumn("_spread", F.coalesce(F.col(key), spread))
+    return keyed.join(right.withColumnRenamed(key, "_spread"), "_spread", "left").drop("_spread")

@@ -5,22 +5,18 @@ whose leading fields are the sort key. That is an ordinary aggregate, so Spark
 combines map-side before the shuffle and a group holding a third of all rows
 costs no more than any other.
 
-``rank_within_groups`` and ``exact_percentiles`` need positions inside a
-group. A window partitioned by the group would put a hot group into a single
-task, so both range-partition on (group, order) instead: the range
-partitioner splits a hot group over many tasks. After a sort within each
+``rank_within_groups`` is a window per group, for groups such as one investor's
+tickets.
+
+``exact_percentiles`` needs positions in groups of any size, so it
+range-partitions on (group, value) and some random bits: the range partitioner
+splits a hot group, and even a hot value, over many tasks. After a sort within each
 partition, ``monotonically_increasing_id`` numbers rows consecutively within a
 partition (partition index in the upper 31 bits), a small per-(partition,
 group) table gives each partition's offset within its group, and the position
 of a row is its offset plus its distance from the first row of its partition.
 The tagged rows are checkpointed so that the ids stay fixed while they are
 read twice.
-
-That path costs a sampling job, a range shuffle and a checkpoint, and only
-pays off when a group is too large for one task. Both operators therefore
-first measure the largest group (one aggregate, combined map-side); when it
-holds at most ``max_group_rows`` rows, a plain window or ``percentile``
-aggregate partitioned by the group is used instead.
 """
 
 from __future__ import annotations
@@ -33,14 +29,6 @@ from pyspark.sql import functions as F
 from ..config import shared_dir
 
 _LOCAL_BITS = 33
-# Largest group that a single task may sort in memory.
-MAX_GROUP_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Row count of the largest ``by`` group (0 for an empty frame)."""
-    row = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
 
 
 def latest_first(ts: str | Column) -> list[Column]:
@@ -64,7 +52,7 @@ def best_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column],
 
 def _tag_sorted(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
-    sorted_rows = df.repartitionByRange(*[F.col(b) for b in by], *order).sortWithinPartitions(
+    sorted_rows = df.repartitionByRange(*[F.col(b) for b in by], *order, F.rand(11)).sortWithinPartitions(
         *[F.col(b) for b in by], *order)
     tagged = sorted_rows.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
@@ -81,32 +69,19 @@ def _segments(tagged: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def rank_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[Column],
-                       name: str = "rank", size_name: str | None = None,
-                       max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                       name: str = "rank", size_name: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based row number within each ``by`` group by ``order``.
 
     ``order`` must end in a unique column. NULL group values form groups of
     their own. With ``size_name``, also add the group's row count.
     """
-    if largest_group(df, by) <= max_group_rows:
-        w = Window.partitionBy(*by)
-        extra = [F.count(F.lit(1)).over(w).cast("long").alias(size_name)] if size_name else []
-        return df.select(*df.columns, F.row_number().over(w.orderBy(*order)).cast("long").alias(name), *extra)
-    tagged = _tag_sorted(df, by, order)
-    seg = _segments(tagged, by).select(F.col("_pid").alias("_spid"), *[F.col(b).alias(f"_g_{b}") for b in by],
-                                       "_first", "_offset", "_total")
-    cond = tagged["_pid"] == seg["_spid"]
-    for b in by:
-        cond = cond & tagged[b].eqNullSafe(seg[f"_g_{b}"])
-    joined = tagged.join(seg, cond, "inner")
-    ranked = joined.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long"))
-    extra = [F.col("_total").cast("long").alias(size_name)] if size_name else []
-    return ranked.select(*df.columns, name, *extra)
+    w = Window.partitionBy(*by)
+    extra = [F.count(F.lit(1)).over(w).cast("long").alias(size_name)] if size_name else []
+    return df.select(*df.columns, F.row_number().over(w.orderBy(*order)).cast("long").alias(name), *extra)
 
 
 def exact_percentiles(df: DataFrame, by: Sequence[str], value: str,
-                      quantiles: Sequence[float], names: Sequence[str],
-                      max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                      quantiles: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Exact percentiles of ``value`` per ``by`` group, interpolating linearly.
 
     Percentile q is the value at position q x (n - 1) of the sorted non-NULL
@@ -114,10 +89,6 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value: str,
     Returns ``by``, ``n`` and one column per name; groups with no value have no row.
     """
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    if largest_group(vals, by) <= max_group_rows:
-        per = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                                    F.percentile("_v", [float(q) for q in quantiles]).alias("_p"))
-        return per.select(*by, "n", *[F.col("_p")[i].alias(nm) for i, nm in enumerate(names)])
     tagged = _tag_sorted(vals, by, [F.col("_v")])
     seg = _segments(tagged, by)
     qs = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(quantiles)])

@@ -1,66 +1,23 @@
-"""Mergeable frequency summaries.
-
-``heavy_hitters`` finds the values holding at least a given share of the
-rows in one pass, with Misra-Gries summaries (Misra and Gries 1982; merged as
-in Agarwal et al., "Mergeable Summaries", 2012). Each partition keeps at most
-``k`` counters in a pandas task (``mapInPandas``); the partition summaries are
-merged by an ordinary grouped sum, and the merged counters are cut back to
-``k`` by subtracting the (k+1)-th largest count. Every estimate undercounts
-its true count by at most n / (k + 1), and never overcounts, so with
-k = ceil(2 / error) - 1 every estimate lies within error / 2 x n below the
-true count. Reporting estimates of at least ``min_share - error / 2`` then
-keeps every value with a true share of ``min_share`` or more and drops every
-value whose true share is below ``min_share - error``. No value's rows are
-ever gathered in one place: only counters move, at most k per partition.
-"""
+"""Values that hold at least a given share of the rows, from Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: dict, k: int) -> dict:
-    """Cut a counter map to at most k entries by subtracting the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {v: c - cut for v, c in counts.items() if c > cut}
-
-
-def _partition_summary(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for batch in batches:
-            for value, c in batch["value"].value_counts().items():
-                counts[value] = counts.get(value, 0) + int(c)
-            if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        counts = _reduce(counts, k)
-        yield pd.DataFrame({"value": list(counts.keys()), "counter": list(counts.values())})
-    return run
-
-
 def heavy_hitters(values: DataFrame, column: str, min_share: float, error: float) -> DataFrame:
     """(value, est_count, est_share, n) for values whose estimated share is at least ``min_share - error / 2``.
 
-    NULL values are ignored. Estimates undercount by at most ``error`` x n.
+    NULL values are ignored. The sketch tracks enough items to err by less than
+    half of ``error`` times n.
     """
-    k = max(1, math.ceil(2.0 / error) - 1)
-    vals = values.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    n = vals.agg(F.count(F.lit(1)).alias("n"))
-    local = vals.mapInPandas(_partition_summary(k), "value string, counter long")
-    merged = local.groupBy("value").agg(F.sum("counter").alias("counter"))
-    # Cut the merged summary back to k counters: subtract the (k+1)-th largest count.
-    top = merged.orderBy(F.desc("counter"), F.asc("value")).limit(k + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) == k + 1, F.min("counter")).otherwise(F.lit(0)).alias("_cut"),
-                  F.lit(1).alias("_c"))
-    est = (merged.withColumn("_c", F.lit(1)).join(cut, "_c").join(n.withColumn("_c", F.lit(1)), "_c")
-                 .withColumn("est_count", F.col("counter") - F.col("_cut"))
-                 .withColumn("est_share", F.col("est_count") / F.col("n")))
-    return est.where(F.col("est_share") >= F.lit(min_share - error / 2)).select(
-        "value", F.col("est_count").cast("double").alias("est_count"), "est_share", "n")
+    tracked = 1 << math.ceil(math.log2(8 / error))
+    found = values.where(F.col(column).isNotNull()).agg(
+        F.count("*").alias("n"), F.expr(f"approx_top_k(`{column}`, {math.ceil(1 / (min_share - error))}, {tracked})").alias("top"))
+    out = found.select("n", F.explode("top").alias("top")).select(
+        F.col("top.item").alias("value"), F.col("top.count").cast("double").alias("est_count"), "n")
+    return out.withColumn("est_share", F.col("est_count") / F.col("n")).where(
+        F.col("est_share") >= min_share - error / 2).select("value", "est_count", "est_share", "n")

@@ -14,9 +14,10 @@ count covers the investor's rows created on or before that date. That equals
 loading the dates one by one in ascending order into tables that hold no
 later rows, which is what a backfill does, at a fraction of the cost.
 
-``backfill`` walks a date range in chunks through ``load_range`` and records
-the last completed date after both marts hold a chunk, so a stopped backfill
-resumes at the first date not done and ends with the same tables.
+``backfill`` walks a date range in chunks through ``load_range`` and records the
+dates of a chunk once both marts hold it, so a stopped backfill resumes at the
+first date not done and ends with the same tables. Each range has a record of
+its own, and a range that was finished is loaded anew when it is asked for again.
 """
 
 from __future__ import annotations
@@ -47,9 +48,8 @@ class MartPaths:
     def analysis(self) -> str:
         return f"{self.root}/ticket_analysis"
 
-    @property
-    def progress(self) -> str:
-        return f"{self.root}/_backfill_done_through"
+    def progress(self, start: dt.date, end: dt.date) -> str:
+        return f"{self.root}/_backfill-{start.isoformat()}-{end.isoformat()}"
 
 
 def _created_between(start: dt.date, end: dt.date) -> Column:
@@ -112,23 +112,27 @@ def creation_date_bounds(w: Warehouse) -> tuple[dt.date, dt.date] | None:
     return None if row is None or row["lo"] is None else (row["lo"], row["hi"])
 
 
-def done_through(w: Warehouse, paths: MartPaths) -> dt.date | None:
-    text = read_text(w.spark, paths.progress)
-    return dt.date.fromisoformat(text.strip()) if text else None
+def completed_dates(w: Warehouse, paths: MartPaths, start: dt.date, end: dt.date) -> list[dt.date]:
+    """The dates that the last backfill of this range has completed, in ascending order."""
+    text = read_text(w.spark, paths.progress(start, end)) or ""
+    return [dt.date.fromisoformat(line) for line in text.split()]
 
 
 def backfill(w: Warehouse, paths: MartPaths, start: dt.date, end: dt.date, chunk_days: int = 366,
              after_chunk: Callable[[dt.date], None] | None = None) -> None:
-    """Load ``start``..``end`` in ascending chunks, resuming after the last recorded date.
+    """Load ``start``..``end`` in ascending chunks, resuming after the dates completed before a stop.
 
     ``after_chunk`` is called with the last date of each completed chunk.
     """
-    done = done_through(w, paths)
-    day = start if done is None or done < start else done + dt.timedelta(days=1)
+    done = completed_dates(w, paths, start, end)
+    if done and done[-1] >= end:
+        done = []
+    day = done[-1] + dt.timedelta(days=1) if done else start
     while day <= end:
         last = min(end, day + dt.timedelta(days=chunk_days - 1))
         load_range(w, paths, day, last)
-        write_text(w.spark, paths.progress, last.isoformat())
+        done += [day + dt.timedelta(days=k) for k in range((last - day).days + 1)]
+        write_text(w.spark, paths.progress(start, end), "\n".join(d.isoformat() for d in done))
         if after_chunk is not None:
             after_chunk(last)
         day = last + dt.timedelta(days=1)

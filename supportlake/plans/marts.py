@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import day_name, is_weekend, local_hour, month_name
-from ..operators.joins import broadcast_if_small, left_join_skipping_nulls
+from ..operators.joins import left_join_spreading_nulls
 from ..operators.ranking import best_per_group, rank_within_groups
 from ..operators.temporal import nearest_event
 from .intermediate import enrich_investors, partner_label_matches, resolve_requesters
@@ -55,7 +55,7 @@ def ticket_fact(tickets: DataFrame, investors: DataFrame, entities: DataFrame, p
         "partner_type")
     labels = (labels if labels is not None else partner_label_matches(tickets, partners)).select(
         "partner_label", F.col("partner_id").alias("_label_pid"), F.col("partner_name").alias("_label_pname"))
-    j = left_join_skipping_nulls(left_join_skipping_nulls(resolved, inv, "resolved_investor_id"),
+    j = left_join_spreading_nulls(left_join_spreading_nulls(resolved, inv, "resolved_investor_id"),
                                  labels, "partner_label")
     chain = F.col("_chain_pid").isNotNull()
     cols = {
@@ -134,11 +134,9 @@ def ticket_analysis(fact: DataFrame, resolved_countries: DataFrame, countries: D
         rows.select("investor_id").distinct(), "investor_id", "left_semi")
     hist = history_features(history_base, cumulative_by_day)
 
-    # Country texts and codes are reference-sized: broadcast them after a size check
-    # so that investors' common countries never become hot shuffle keys.
     place = resolved_countries.select(F.col("source_country_name").alias("country"), "place_id")
-    a = (rows.join(broadcast_if_small(place), "country", "left")
-             .join(broadcast_if_small(_geography(countries)), "place_id", "left"))
+    a = (rows.join(place, "country", "left")
+             .join(_geography(countries), "place_id", "left"))
     a = a.join(nearest_closes(rows, closes, tolerance_days).drop("partner_id", "close_id"), "ticket_id", "left")
     a = a.join(hist, "ticket_id", "left")
     ts = F.col("created_at")

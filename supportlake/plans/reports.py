@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.topics import TOPICS
 from ..operators.ranking import best_per_group, exact_percentiles
-from ..operators.joins import broadcast_if_small
 from ..operators.temporal import counts_near_events
 
 
@@ -158,8 +157,8 @@ def investor_regions(investors: DataFrame, resolved_countries: DataFrame, countr
     regions = best_per_group(countries, ["cca3"], [F.col("common_name"), F.col("region")], ["region"])
     place = resolved_countries.select(F.col("source_country_name").alias("_text"), "place_id")
     inv = investors.select("investor_id", F.trim("country").alias("_text"))
-    return (inv.join(broadcast_if_small(place), "_text", "left")
-               .join(broadcast_if_small(regions.withColumnRenamed("cca3", "place_id")), "place_id", "left")
+    return (inv.join(place, "_text", "left")
+               .join(regions.withColumnRenamed("cca3", "place_id"), "place_id", "left")
                .select("investor_id", "place_id", "region"))
 
 
@@ -172,7 +171,7 @@ def capital_share_by_region(closes: DataFrame, enriched_investors: DataFrame, re
     sizes = members.groupBy("partner_id").agg(F.count(F.lit(1)).alias("_members"))
     share = capital.join(sizes, "partner_id").select(
         "partner_id", (F.col("_capital").cast("double") / F.col("_members")).alias("_each"))
-    alloc = members.join(broadcast_if_small(share), "partner_id").join(regions.select("investor_id", "region"), "investor_id", "left")
+    alloc = members.join(share, "partner_id").join(regions.select("investor_id", "region"), "investor_id", "left")
     per = alloc.groupBy(F.col("region").alias("investor_region")).agg(
         F.count(F.lit(1)).alias("investors"), F.sum("_each").alias("allocated_aum"))
     return per.withColumn("aum_share", _share("allocated_aum", Window.partitionBy()))
@@ -204,7 +203,7 @@ def regional_sla_breach_rates(sla: DataFrame, a: DataFrame) -> DataFrame:
     # Targets are few: broadcast them to the tickets and aggregate map-side,
     # instead of shuffling every ticket onto a (region, priority) key.
     rows = a.select(F.col("investor_region").alias("region"), "priority", "resolution_hours")
-    per = (rows.join(broadcast_if_small(targets), ["region", "priority"])
+    per = (rows.join(targets, ["region", "priority"])
                .groupBy("region", "priority").agg(
                    F.count("resolution_hours").alias("resolved_tickets"),
                    F.count_if(F.col("resolution_hours") > F.col("_target")).alias("breaches")))

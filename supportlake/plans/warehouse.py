@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import shared_dir
 from ..sources.raw import Sources, register_views
+from ..sources.sinks import read_table
 from . import intermediate, marts, staging
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    """Tables of one data set. ``marts`` names a folder of stored marts, which are then read instead of built."""
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", marts: str | None = None):
         self.spark = spark
+        self.stored = marts
         self.sources = Sources(spark, root, fmt)
 
     @cached_property
@@ -87,13 +91,17 @@ class Warehouse:
 
     @cached_property
     def fact_table(self) -> DataFrame:
-        """The fact table, computed once and checkpointed."""
+        """The stored fact table, or else a new one, computed once and checkpointed."""
+        if self.stored:
+            return read_table(self.spark, f"{self.stored}/ticket_fact")
         shared_dir(self.spark)
         return self.fact.checkpoint()
 
     @cached_property
     def analysis_table(self) -> DataFrame:
-        """The analysis table over ``fact_table``, computed once and checkpointed."""
+        """The stored analysis table, or else a new one over ``fact_table``, computed once and checkpointed."""
+        if self.stored:
+            return read_table(self.spark, f"{self.stored}/ticket_analysis")
         return self.analysis_from(self.fact_table).checkpoint()
 
     def analysis_from(self, fact: DataFrame, only: DataFrame | None = None,

@@ -8,6 +8,7 @@ malformed record stops the job instead of turning into NULLs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,12 @@ def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                 .option("escape", '"').option("enforceSchema", False)
                 .csv(path))
     if validate:
-        found = spark.read.format(fmt).load(path).schema
-        if _shape(found) != _shape(schema):
-            raise SchemaMismatch(f"{name}: expected {_shape(schema)}, found {_shape(found)}")
+        # The schema of a folder is that of one of its files, so each part is looked at.
+        parts = spark.read.format(fmt).load(path).inputFiles()
+        with ThreadPoolExecutor(16) as pool:
+            for part, found in zip(parts, pool.map(lambda p: _shape(spark.read.format(fmt).load(p).schema), parts)):
+                if found != _shape(schema):
+                    raise SchemaMismatch(f"{part}: expected {_shape(schema)}, found {found}")
     return spark.read.schema(schema).format(fmt).load(path)
 
 

@@ -70,6 +70,11 @@ SCHEMAS: dict[str, StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Read where it is needed, and not part of the raw load.
+SCHEMAS["platform_commitments"] = _schema(
+    ("commitment_id", L), ("investor_id", S), ("close_id", S), ("committed_at", TS), ("amount", L), ("status", S),
+)
+
 # Declared maximum text lengths of the source schema, in characters.
 ID_MAX_LENGTH = 36
 NAME_COLUMNS = (

@@ -12,9 +12,10 @@ An upsert therefore rewrites only the buckets that the batch touches:
 2. the staged buckets replace the stored ones with dynamic partition
    overwrite.
 
-A failure between buckets leaves some buckets merged and others not; running
-the same upsert again converges to the same table, because merging a batch
-into a bucket that already holds it changes nothing.
+An overwrite removes a stored bucket before the new one takes its place, so a
+stop at that moment would lose rows. Therefore a note beside the table names the
+staged folder while the buckets are replaced. Whoever reads or updates the table
+next finds the note and finishes the replacement first.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import path_exists, remove_own_dir, run_dir
+from ..config import path_exists, read_text, remove_own_dir, run_dir, write_text
 
 BUCKET_COLUMN = "key_bucket"
 DEFAULT_BUCKET_WIDTH = 1_000_000
@@ -35,16 +36,31 @@ def key_bucket(key: str, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
 def write_table(df: DataFrame, path: str, key: str, width: int = DEFAULT_BUCKET_WIDTH,
                 sort_by: list[str] | None = None) -> None:
     """Write ``df`` as a keyed table in full, replacing whatever ``path`` held."""
-    out = df.withColumn(BUCKET_COLUMN, key_bucket(key, width)).repartition(BUCKET_COLUMN)
+    out = df.withColumn(BUCKET_COLUMN, key_bucket(key, width)).hint("rebalance", BUCKET_COLUMN)
     out = out.sortWithinPartitions(*(sort_by or [key]))
     out.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a keyed table without its bucket column."""
+    finish_upsert(spark, path)
     return spark.read.parquet(path).drop(BUCKET_COLUMN)
 
 
+def _replace_buckets(spark: SparkSession, stage: str, path: str) -> None:
+    (spark.read.parquet(stage).hint("rebalance", BUCKET_COLUMN)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COLUMN).parquet(path))
+    write_text(spark, f"{path.rstrip('/')}.pending", "")
+
+
+def finish_upsert(spark: SparkSession, path: str) -> None:
+    """Put staged buckets in place if an earlier upsert was stopped while it did so."""
+    stage = read_text(spark, f"{path.rstrip('/')}.pending")
+    if stage:
+        _replace_buckets(spark, stage, path)
+
+
 def _key_list(key: str | list[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
@@ -61,8 +77,9 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str
     keys = _key_list(key)
     bucket_expr = bucket if bucket is not None else key_bucket(keys[0], width)
     batch = batch.dropDuplicates(keys).withColumn(BUCKET_COLUMN, bucket_expr.cast("long"))
+    finish_upsert(spark, path)
     if not path_exists(spark, path):
-        out = batch.repartition(BUCKET_COLUMN).sortWithinPartitions(*keys)
+        out = batch.hint("rebalance", BUCKET_COLUMN).sortWithinPartitions(*keys)
         out.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
         return
     # The batch is computed once and staged, then read for both the bucket list and the merge.
@@ -83,10 +100,9 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str
     kept = stored.join(incoming, cond, "left_anti")
     merged = kept.unionByName(batch.select(*stored.columns))
     stage = run_dir(spark, "upsert-stage")
-    (merged.repartition(BUCKET_COLUMN).sortWithinPartitions(*keys)
+    (merged.hint("rebalance", BUCKET_COLUMN).sortWithinPartitions(*keys)
      .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(stage))
-    (spark.read.parquet(stage).repartition(BUCKET_COLUMN)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COLUMN).parquet(path))
+    write_text(spark, f"{path.rstrip('/')}.pending", stage)
+    _replace_buckets(spark, stage, path)
     remove_own_dir(spark, stage)
     remove_own_dir(spark, incoming_dir)

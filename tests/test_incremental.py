@@ -1,13 +1,16 @@
 """Daily loads are idempotent, batched ranges equal day-by-day loads, and backfills resume."""
 
 import datetime as dt
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from supportlake.plans.incremental import MartPaths, backfill, load_day, load_range
+from supportlake.jobs import marts, reports
+from supportlake.plans.incremental import MartPaths, backfill, completed_dates, load_day, load_range
 from supportlake.plans.warehouse import Warehouse
+from supportlake.sources import sinks
 from supportlake.sources.sinks import read_table
 
 
@@ -81,3 +84,32 @@ def test_refresh_history_rewrites_older_rows_of_the_same_investors(spark, tiny,
     assert got == rebuilt
     old = {r[0]: (r[1], r[2]) for r in read_table(spark, stale.analysis).select(*cols).collect()}
     assert set(old) == set(got)
+
+
+def test_an_earlier_range_is_loaded_after_a_later_one(spark, tiny, busy_days):
+    target = tempfile.mkdtemp(prefix="marts-g-")
+    for day in (busy_days[2], busy_days[1]):
+        rows = marts.backfill_ticket_dates(spark, tiny, day, day, target=target).collect()
+        assert rows[0]["fact_rows"] > 0
+    w, paths = Warehouse(spark, tiny), MartPaths(target)
+    assert completed_dates(w, paths, busy_days[1], busy_days[1]) == [busy_days[1]]
+    before = _rows(spark, paths.fact, FACT_COLS)
+    marts.daily_ticket_load(spark, tiny, busy_days[1], target)
+    assert _rows(spark, paths.fact, FACT_COLS) == before
+    assert reports.tickets_by_region(spark, tiny, marts=target).count() > 0
+
+
+def test_a_stop_while_buckets_are_replaced_loses_no_row(spark, monkeypatch):
+    path = f"{tempfile.mkdtemp(prefix='keyed-')}/t"
+    rows = lambda ids, v: spark.createDataFrame([(i, v) for i in ids], "id long, v string")
+    sinks.upsert(spark, rows(range(10), "old"), path, "id")
+
+    def stop(spark, stage, path):
+        shutil.rmtree(f"{path}/key_bucket=0")  # removed, and not yet replaced
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "_replace_buckets", stop)
+        with pytest.raises(RuntimeError):
+            sinks.upsert(spark, rows([3], "new"), path, "id")
+    assert {r["id"]: r["v"] for r in read_table(spark, path).collect()} == {i: "new" if i == 3 else "old" for i in range(10)}

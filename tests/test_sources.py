@@ -6,8 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from supportlake.config import path_exists
-from supportlake.jobs.marts import load_raw_sources
+from supportlake.jobs.marts import load_raw_sources, stored_raw_sources
 from supportlake.sources.raw import SchemaMismatch, read_source
 from supportlake.sources.schemas import RAW_TABLES
 
@@ -46,4 +45,20 @@ def test_raw_load_rejects_a_mistyped_source_and_keeps_nothing(spark, tiny):
     target = os.path.join(tempfile.mkdtemp(prefix="raw-out-"), "run")
     with pytest.raises(SchemaMismatch):
         load_raw_sources(spark, root, target)
-    assert not path_exists(spark, target)
+    assert stored_raw_sources(spark, target) is None
+
+
+def test_a_failed_raw_load_leaves_the_earlier_one_alone(spark, tiny):
+    target = tempfile.mkdtemp(prefix="raw-twice-")
+    load_raw_sources(spark, tiny, target)
+    kept = stored_raw_sources(spark, target)
+    root = tempfile.mkdtemp(prefix="raw-part-")
+    for name in RAW_TABLES:
+        df = spark.read.parquet(f"{tiny}/{name}.parquet")
+        df.write.parquet(f"{root}/{name}.parquet")
+        if name == "sla_targets":  # a second part without one of the columns
+            df.drop("resolution_hours").write.mode("append").parquet(f"{root}/{name}.parquet")
+    with pytest.raises(SchemaMismatch):
+        load_raw_sources(spark, root, target)
+    assert stored_raw_sources(spark, target) == kept
+    assert read_source(spark, kept, "sla_targets").count() == read_source(spark, tiny, "sla_targets").count()

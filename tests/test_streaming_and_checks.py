@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from supportlake.jobs import streams
 from supportlake.operators import quality as q
 from supportlake.plans.warehouse import Warehouse
 from supportlake.sources.sinks import read_table
@@ -105,3 +106,20 @@ def test_current_state_and_hourly_counts_survive_restarts(spark, tiny):
     got_counts = read_table(spark, f"{out}/counts").select("window_start", "priority", "ticket_count")
     key = lambda r: (r[0], r[1] is None, r[1] or "")
     assert sorted(map(tuple, got_counts.collect()), key=key) == sorted(map(tuple, want_counts.collect()), key=key)
+
+
+def test_streams_read_folders_of_part_files_and_resume(spark, tiny):
+    root, out = tempfile.mkdtemp(prefix="parts-"), tempfile.mkdtemp(prefix="parts-out-")
+    for name in ("freshdesk_tickets", "ticket_status_changes"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    for job in (streams.status_history_ingest, streams.status_feed_current_state, streams.streaming_hourly_ticket_counts):
+        want = sorted(job(spark, tiny).collect(), key=str)
+        assert want == sorted(job(spark, root, f"{out}/{job.__name__}").collect(), key=str)
+        assert want == sorted(job(spark, root, f"{out}/{job.__name__}").collect(), key=str)
+    assert dict(job(spark, tiny).dtypes)["window_start"] == "timestamp_ntz"
+
+
+def test_views_answer_sql(spark, tiny):
+    w = Warehouse(spark, tiny)
+    w.register_views()
+    assert spark.sql("SELECT count(*) FROM clean_tickets").first()[0] == w.tickets.count()
