@@ -130,7 +130,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, allowed: Column, label: str
     sample = labelled_texts(docs, labels, label, allowed, rows)
     got = sample.select("label", "text").mapInArrow(_statistics, "label int, row array<double>").toPandas()
     got = got.iloc[sorted(range(len(got)), key=lambda i: (list(got["row"].iloc[i]), got["label"].iloc[i]))]  # whatever the order of tasks
-    return fit_trees(np.array(got["row"].tolist(), float).reshape(len(got), -1), got["label"].to_numpy(float))
+    return fit_trees(np.array(got["row"].tolist(), float).reshape(len(got), -1 if len(got) else 0), got["label"].to_numpy(float))
 
 
 def score_quality(docs: DataFrame, model: Trees) -> DataFrame:
