@@ -6,56 +6,85 @@ field. Within a leaf, the line found most often is the template's example;
 lines that agree with it in most tokens belong to the template, and the other
 tokens are its variable fields. Lines that differ more stand for themselves.
 
-A template is boilerplate if it turns up in several *surroundings*, told apart
-by the line before (or after, for a first line). Copies of one document repeat
-their lines in equal surroundings, so a document is not emptied because it has
-copies: its lines go only if they are about as often found elsewhere.
+A template is boilerplate if it turns up in several different documents. Equal
+texts count once. A text made up almost wholly of recurring lines is taken for
+a near copy, and near copies of each other count once too, so a document is not
+emptied because it has copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..config import run_dir
+
 LEADING = 3
+#: Share of a text in recurring lines from which it counts as a near copy.
+COPIED = 0.8
+#: Lines of a leaf that are compared with each other at first; their templates are then compared across the leaf.
+_TOGETHER = 1_000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(key, line, leaf, around) for each line that has a token."""
-    parts = F.split("text", "\n")
-    around = F.transform(F.col("parts"), lambda line, i: F.struct(
-        line.alias("line"), F.xxhash64(F.coalesce(F.get("parts", i - 1), F.get("parts", i + 1))).alias("around")))
-    rows = docs.select("key", parts.alias("parts")).select("key", F.explode(around).alias("at")).select("key", "at.line", "at.around")
+    """(key, at, share, line, leaf) for each line that has a token: its number and its share of the text's length."""
+    rows = docs.select("key", F.length("text").alias("size"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     leading = F.regexp_replace(F.substring_index("line", " ", LEADING), "[0-9]+", "0")
-    return rows.where(F.trim("line") != "").withColumn("leaf", F.xxhash64(spaces, leading))
+    share = (F.length("line") + 1) / (F.col("size") + 1)
+    return rows.where(F.trim("line") != "").select("key", "at", share.alias("share"), "line", F.xxhash64(spaces, leading).alias("leaf"))
+
+
+def _with_example(lines: DataFrame, agreement: float) -> DataFrame:
+    """(leaf, n, tokens, example) for each of (leaf, part, n, tokens): the most frequent line in its part of the leaf if it agrees with that, or else itself."""
+    def agree(a: Column, b: Column) -> Column:
+        return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= F.size(b) * agreement
+
+    own = lines.groupBy("leaf", "part").agg(F.sort_array(F.collect_list(F.struct("n", "tokens")), asc=False).alias("own"))
+    examples = F.slice("own.tokens", 1, 1)
+    listed = own.withColumn("examples", examples).select("leaf", "examples", F.explode("own").alias("line"))
+    return listed.select("leaf", "line.*", F.coalesce(F.get(F.filter("examples", lambda example: agree(example, F.col("line.tokens"))), F.lit(0)), "line.tokens").alias("example"))
+
+
+def _templates(lines: DataFrame, agreement: float) -> DataFrame:
+    """(leaf, shape, template) for each different line of (leaf, n_leaf, shape)."""
+    part = F.pmod(F.xxhash64("shape"), F.ceil(F.col("n_leaf") / _TOGETHER))
+    lines = lines.groupBy("leaf", "n_leaf", "shape").agg(F.count("*").alias("n")).select("leaf", part.alias("part"), "n", F.split("shape", " ").alias("tokens"))
+    near = _with_example(lines, agreement)
+    across = near.groupBy("leaf", "example").agg(F.sum("n").alias("n")).select("leaf", F.lit(0).alias("part"), "n", F.col("example").alias("tokens"))
+    across = _with_example(across, agreement).select("leaf", F.col("tokens").alias("example"), F.xxhash64("leaf", "example").alias("template"))
+    return near.join(across, ["leaf", "example"]).select("leaf", F.array_join("tokens", " ").alias("shape"), "template")
 
 
 def drop_template_lines(docs: DataFrame, text_column: str = "text", min_places: int = 5, agreement: float = 0.7) -> DataFrame:
     """``docs`` with the recurring lines of ``text_column`` taken out; rows and other columns stay.
 
-    A template recurs if it has ``min_places`` different surroundings or more,
-    and at least half as many as lines. A line belongs to its leaf's template if
-    the share ``agreement`` of its tokens equals the example's. Null and empty
-    texts stay as they are; a text that consists of such lines becomes empty.
+    A template recurs if it is in ``min_places`` different documents or more, and
+    these are at least half of the different texts that have it, near copies
+    included. A line belongs to a template if the share ``agreement`` of its
+    tokens equals the example's. Null and empty texts stay as they are; a text
+    that consists of such lines becomes empty.
     """
+    spark, out = docs.sparkSession, run_dir(docs.sparkSession, "template-lines")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
     keyed = docs.withColumn("__key", F.xxhash64(text_column))
-    texts = keyed.select(F.col("__key").alias("key"), F.col(text_column).alias("text"))
-    lines = _lines(texts)
-    busy = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_places).select("leaf")
-    found = (lines.join(busy, "leaf").groupBy("leaf", "line", "around").agg(F.count("*").alias("n"))
-                  .groupBy("leaf", "line").agg(F.count("*").alias("places"), F.sum("n").alias("n")))
-    example = found.groupBy("leaf").agg(F.max(F.struct("places", "line")).alias("top")).select("leaf", F.col("top.line").alias("example"))
-    fields = lambda c: F.split(F.regexp_replace(c, "[0-9]+", "0"), " ")
-    agrees = F.aggregate(F.zip_with(fields("line"), fields("example"), lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + F.coalesce(x, F.lit(0)))
-    member = agrees >= F.size(fields("line")) * agreement
-    parsed = found.join(example, "leaf").select("leaf", F.xxhash64("line").alias("line"), "places", "n",
-                                                F.when(member, F.lit(0)).otherwise(F.xxhash64("line")).alias("template"))
-    recurring = (parsed.groupBy("leaf", "template").agg(F.sum("places").alias("places"), F.sum("n").alias("n"))
-                       .where((F.col("places") >= min_places) & (F.col("places") * 2 >= F.col("n"))).select("leaf", "template"))
-    dropped = parsed.join(recurring, ["leaf", "template"]).select("line").distinct()
-    hits = (lines.select("key", F.xxhash64("line").alias("line")).distinct().join(dropped, "line")
-                 .groupBy("key").agg(F.collect_set("line").alias("__drop")).withColumnRenamed("key", "__key"))
-    kept = F.array_join(F.filter(F.split(text_column, "\n"), lambda line: ~F.array_contains("__drop", F.xxhash64(line))), "\n")
+    lines = _lines(keyed.select(F.col("__key").alias("key"), F.col(text_column).alias("text")))
+    busy = lines.groupBy("leaf").agg(F.count("*").alias("n_leaf")).where(F.col("n_leaf") >= min_places)
+    lines = stored(lines.join(busy, "leaf").select("key", "at", "share", "leaf", "n_leaf", F.regexp_replace("line", "[0-9]+", "0").alias("shape")), "lines")
+    parsed = stored(lines.join(_templates(lines, agreement), ["leaf", "shape"]).select("key", "at", "share", "template"), "parsed")
+    several = parsed.groupBy("template", "key").agg(F.lit(1)).groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_places)
+    texts = (parsed.join(several.select("template"), "template").groupBy("key")
+                   .agg(F.collect_set(F.struct("template", "at", "share")).alias("lines")))
+    copied = F.aggregate("lines", F.lit(0.0), lambda total, line: total + line["share"]) >= COPIED
+    document = F.when(copied, F.array_min("lines.template")).otherwise(F.col("key"))
+    recurring = (texts.select(document.alias("document"), F.explode(F.array_distinct("lines.template")).alias("template"))
+                      .groupBy("template", "document").agg(F.count("*").alias("n")).groupBy("template").agg(F.count("*").alias("places"), F.sum("n").alias("n"))
+                      .where((F.col("places") >= min_places) & (F.col("places") * 2 >= F.col("n"))).select("template"))
+    hits = parsed.join(recurring, "template").groupBy(F.col("key").alias("__key")).agg(F.collect_set("at").alias("__drop"))
+    kept = F.array_join(F.filter(F.split(text_column, "\n"), lambda line, at: ~F.array_contains("__drop", at)), "\n")
     return (keyed.join(hits, "__key", "left").withColumn(text_column, F.when(F.col("__drop").isNull(), F.col(text_column)).otherwise(kept))
                  .select(*docs.columns))

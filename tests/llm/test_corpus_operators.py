@@ -153,6 +153,19 @@ def test_template_lines_go_and_copies_stay(spark, none):
     assert template_lines.drop_template_lines(none).columns == none.columns
 
 
+def test_shared_passages_of_several_lines_go_and_near_copies_stay(spark):
+    rng = random.Random(13)
+    first, second, third = (prose(rng, 10) for _ in range(3))
+    own = [(prose(rng, 14), prose(rng, 15)) for _ in range(12)]
+    texts = [f"{a}\n{first}\n{second}\n\n{third}\n{b}" for a, b in own]
+    page = [prose(rng, 10 + i) for i in range(12)]
+    near = ["\n".join(f"edit{k} {line}" if i == k % 12 else line for i, line in enumerate(page)) for k in range(24)]
+    log = "\n".join(f"Worker {i} has finished its task" for i in range(40))
+    got = dict(template_lines.drop_template_lines(spark.createDataFrame(list(enumerate([*texts, *near, log])), "doc_id long, text string")).collect())
+    assert [got[i] for i in range(12)] == [f"{a}\n\n{b}" for a, b in own]
+    assert [got[i] for i in range(12, 37)] == [*near, log]
+
+
 def test_secrets_must_prove_their_structure():
     # All values are made up for the test.
     number = lambda n: b"\x02" + bytes([n]) + bytes(range(1, n + 1))
