@@ -2,9 +2,10 @@
 
 Lines are parsed as log lines are: a tree of fixed depth splits them by their
 number of tokens and then by their leading tokens, digits being one variable
-field. Within a leaf, the line found most often is the template's example;
-lines that agree with it in most tokens belong to the template, and the other
-tokens are its variable fields. Lines that differ more stand for themselves.
+field. Each leaf holds a list of templates. The line found most often is the
+first template's example; lines that agree with it in most tokens belong to the
+template, and the other tokens are its variable fields. The most frequent line
+that is left gives the next template, until every line has one.
 
 A template is boilerplate if it turns up in several different documents. Equal
 texts count once. A text made up almost wholly of recurring lines is taken for
@@ -36,18 +37,19 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _with_example(lines: DataFrame, agreement: float) -> DataFrame:
-    """(leaf, n, tokens, example) for each of (leaf, part, n, tokens): the most frequent line in its part of the leaf if it agrees with that, or else itself."""
+    """(leaf, n, tokens, example) for each of (leaf, part, n, tokens): the first template in its part of the leaf that it agrees with."""
     def agree(a: Column, b: Column) -> Column:
         return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= F.size(b) * agreement
 
     own = lines.groupBy("leaf", "part").agg(F.sort_array(F.collect_list(F.struct("n", "tokens")), asc=False).alias("own"))
-    examples = F.slice("own.tokens", 1, 1)
+    examples = F.aggregate("own", F.array().cast("array<array<string>>"), lambda found, line: F.when(
+        F.exists(found, lambda example: agree(example, line["tokens"])), found).otherwise(F.concat(found, F.array(line["tokens"]))))
     listed = own.withColumn("examples", examples).select("leaf", "examples", F.explode("own").alias("line"))
-    return listed.select("leaf", "line.*", F.coalesce(F.get(F.filter("examples", lambda example: agree(example, F.col("line.tokens"))), F.lit(0)), "line.tokens").alias("example"))
+    return listed.select("leaf", "line.*", F.filter("examples", lambda example: agree(example, F.col("line.tokens")))[0].alias("example"))
 
 
 def _templates(lines: DataFrame, agreement: float) -> DataFrame:
-    """(leaf, shape, template) for each different line of (leaf, n_leaf, shape)."""
+    """(leaf, shape, template) for each different line of (leaf, n_leaf, shape), however many templates a leaf has."""
     part = F.pmod(F.xxhash64("shape"), F.ceil(F.col("n_leaf") / _TOGETHER))
     lines = lines.groupBy("leaf", "n_leaf", "shape").agg(F.count("*").alias("n")).select("leaf", part.alias("part"), "n", F.split("shape", " ").alias("tokens"))
     near = _with_example(lines, agreement)

@@ -166,6 +166,16 @@ def test_shared_passages_of_several_lines_go_and_near_copies_stay(spark):
     assert [got[i] for i in range(12, 37)] == [*near, log]
 
 
+def test_a_leaf_has_several_templates(spark):
+    rng = random.Random(14)
+    names = [a + b for a in WORDS[:12] for b in WORDS[12:24]]
+    kinds = ("The user account {} was locked after many failed attempts", "The user account {} gets its monthly invoice by mail", "The user account {} now belongs to another team entirely")
+    own = [(prose(rng, 14), prose(rng, 15)) for _ in range(36)]
+    texts = [f"{a}\n{kinds[i % 3].format(names[i])}\n{b}" for i, (a, b) in enumerate(own)]
+    got = dict(template_lines.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert [got[i] for i in range(36)] == [f"{a}\n{b}" for a, b in own]
+
+
 def test_secrets_must_prove_their_structure():
     # All values are made up for the test.
     number = lambda n: b"\x02" + bytes([n]) + bytes(range(1, n + 1))
