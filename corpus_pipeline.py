@@ -10,6 +10,7 @@ the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supportlake.config import run_dir
 from supportlake.llm import decontaminate, mixing, ngram_join, template_lines, toxicity
@@ -28,10 +29,18 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; documents without words all stay."""
-    groups = ngram_join.near_duplicate_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, that with the smallest id; documents without words all stay.
+
+    Rows are told apart by a number of their own, since ids may be null or repeated.
+    """
+    out = run_dir(spark, "numbered-documents")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(out)
+    numbered = spark.read.parquet(out)
+    groups = ngram_join.near_duplicate_groups(numbered.select(F.col("__row").alias("doc_id"), "text"))
+    rows = numbered.select("__row", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "__row").alias("order"))
+    kept = (groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows, "__row")
+                  .groupBy("component_id").agg(F.min("order").alias("first")).select("first.__row"))
+    return numbered.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

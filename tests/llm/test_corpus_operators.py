@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from supportlake.llm import decontaminate, labelled, licenses, mixing, ngram_join, quality, secrets, spots, suffix_dedup, template_lines, toxicity
 from supportlake.llm.arrays import joined, shingle_sets
 from supportlake.llm.suffix_array import common_prefixes, suffix_array
@@ -208,6 +209,15 @@ def test_licences_are_recognised_in_other_spellings(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rng = random.Random(16)
+    a, b, c, d = (prose(rng, 50) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, c), (4, c), (4, d), (5, ""), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (None, b), (3, c), (4, d), (5, ""), (5, "")], key=str)
+
+
 def test_models_learn_from_labels_and_score_every_row(spark, docs, none):
     rng = random.Random(6)
     rows = []
