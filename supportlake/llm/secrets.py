@@ -4,9 +4,11 @@ Three kinds are found by form alone: values assigned to names such as password
 or token (``assign``), access key ids (``access``) and long hexadecimal runs
 (``hex``). Others must prove their structure first. Runs of base64 or
 hexadecimal characters are decoded and reported if the bytes are a key in DER
-encoding, whose nested lengths must fill each other exactly (``key``), or if
-they are a token of three dotted parts whose first part is a JSON header that
-names its algorithm (``signed``). A key block in PEM armour is decoded whole.
+or OpenSSH encoding, whose nested lengths must fill each other exactly
+(``key``), or if they are a token of three dotted parts whose first part is a JSON header that
+names its algorithm (``signed``). A key block in PEM armour is decoded whole; if
+its header lines say that it is encrypted, it must name its cipher and consist of
+whole cipher blocks.
 """
 
 from __future__ import annotations
@@ -30,9 +32,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMED = ("passw", "secret", "token", "api")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
-#: Encoded keys are SEQUENCEs, so base64 begins with M and hexadecimal digits with 30.
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/])M[A-Za-z0-9+/]{39,}={0,2}|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{60,}")
+_ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*KEY)-----((?:\s?\n[A-Za-z][A-Za-z0-9-]*:[^\n]*(?:\n[ \t][^\n]*)*)*)([A-Za-z0-9+/=\s]+)-----END \1-----")
+_ENCRYPTED = re.compile(r"(?s)Proc-Type:\s*4,\s*ENCRYPTED.*DEK-Info:\s*[A-Z0-9-]+,\s*[0-9A-Fa-f]{16,}")
+_OPENSSH = b"openssh-key-v1\0"
+#: DER keys are SEQUENCEs, so base64 begins with M and hexadecimal digits with 30; OpenSSH keys begin with their name.
+_ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:M|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{39,}={0,2}|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{60,}")
 
 
 def is_nested(data: bytes, depth: int = 0) -> bool:
@@ -63,6 +67,34 @@ def is_key(data: bytes) -> bool:
     return inner[:1] in (b"\x02", b"\x30")
 
 
+def _fields(data: bytes) -> list[bytes] | None:
+    """The fields that the data consists of, each after its length in four bytes; None if the lengths do not add up."""
+    out, at = [], 0
+    while at < len(data):
+        size = int.from_bytes(data[at:at + 4], "big")
+        if at + 4 + size > len(data):
+            return None
+        out.append(data[at + 4:at + 4 + size])
+        at += 4 + size
+    return out
+
+
+def is_openssh_key(data: bytes) -> bool:
+    """The name of the format, cipher, key derivation and its options, a number of public keys, these, and the private part."""
+    if not data.startswith(_OPENSSH):
+        return False
+    at = len(_OPENSSH)
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    keys, number = _fields(data[at + 4:]), int.from_bytes(data[at:at + 4], "big")
+    return bool(keys) and 0 < number == len(keys) - 1 and all(_fields(k) for k in keys[:-1]) and len(keys[-1]) >= 8
+
+
+def _is_armoured_key(headers: str, body: str) -> bool:
+    data = _decoded(re.sub(r"\s", "", body))
+    return is_key(data) or is_openssh_key(data) or bool(_ENCRYPTED.search(headers)) and len(data) >= 16 and len(data) % 8 == 0
+
+
 def _decoded(text: str) -> bytes:
     try:
         if re.fullmatch(r"30[0-9A-Fa-f]+", text):
@@ -91,9 +123,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     armoured = [m for m in _ARMOUR.finditer(text)] if "-----BEGIN " in text else []
-    found += [("key", *m.span()) for m in armoured if is_key(_decoded(re.sub(r"\s", "", m[2])))]
+    found += [("key", *m.span()) for m in armoured if _is_armoured_key(m[2], m[3])]
     found += [("key", *m.span()) for m in _ENCODED.finditer(text)
-              if not any(a.start() <= m.start() < a.end() for a in armoured) and is_key(_decoded(m[0]))]
+              if not any(a.start() <= m.start() < a.end() for a in armoured) and (is_key(data := _decoded(m[0])) or is_openssh_key(data))]
     if "eyJ" in text:
         found += [("signed", *m.span()) for m in _SIGNED.finditer(text) if _has_header(m[0])]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))

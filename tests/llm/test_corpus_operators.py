@@ -190,6 +190,18 @@ def test_secrets_must_prove_their_structure():
     assert secrets.find_secrets('password: "token" : abcdefg') == []  # the shorter value is found first, and is too short
 
 
+def test_openssh_and_encrypted_keys_are_found():
+    # All keys are made up for the test.
+    field = lambda x: len(x).to_bytes(4, "big") + x
+    public = field(b"ssh-ed25519") + field(bytes(range(32)))
+    key = b"openssh-key-v1\0" + field(b"none") + field(b"none") + field(b"") + b"\0\0\0\1" + field(public) + field(bytes(range(136)))
+    armour = lambda name, data, headers="": f"-----BEGIN {name} PRIVATE KEY-----\n{headers}{b64encode(data).decode()}\n-----END {name} PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n"
+    for text in (armour("OPENSSH", key), armour("RSA", bytes(range(64)), headers), b64encode(key).decode()):
+        assert secrets.find_secrets(f"key: {text} end") == [("key", 5, 5 + len(text))]
+    assert not secrets.find_secrets(armour("OPENSSH", key[:-1])) and not secrets.find_secrets(armour("RSA", bytes(range(64))))
+
+
 def test_fingerprints_follow_the_text(docs, rows, none):
     got = {r.doc_id: r.fingerprint for r in spots.fingerprint(docs).collect()}
     assert len({got[i] for i in range(60, 65)}) == 1 and got[93 + 5] == ""
