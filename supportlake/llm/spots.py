@@ -3,7 +3,9 @@
 Common words are the anchors. Each anchor, and the beginning of the text, starts
 a chain of the next content words, and the hash of anchor and chain is one
 signature. Navigation, markup and lists have few common words and so hardly
-count. A fingerprint is the sorted set of a text's signatures as hexadecimal
+count. Texts with hardly any common word, and long stretches without one, take
+further anchors from their own words: those with the smallest hash among a few
+neighbours, so that every word there is part of a signature. A fingerprint is the sorted set of a text's signatures as hexadecimal
 digits, eight for each. Sets are compared by their Jaccard similarity; sets whose
 sizes alone rule out the similarity asked for are in partitions that never meet.
 """
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .arrays import joined, mix, pieces, word_hashes
+from .arrays import _LOWER, Hashed, joined, mix, pieces, word_hashes, word_spans
 
 CHAIN = 3
 # Common words of English, German, French and Spanish.
@@ -26,19 +28,68 @@ ANCHORS = """a an and are as at be but by for from has have in is it not of on o
     au aux ce dans des du elle est et il la le les ne pas pour que qui sur un une
     al con de del el en es las lo los no para por se su un una y""".split()
 _ANCHOR_HASHES = np.unique(word_hashes(*joined(w.encode() + b" " for w in ANCHORS))[0])
+#: A text with fewer anchors than one in so many words, and a stretch of more words than this without any, has anchors of its own.
+_SPARSE, _STRETCH = 10, 20
+_IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+
+def _words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of each word without the punctuation around it, number of words before each text).
+
+    Words of punctuation only stay as they are. In scripts written without
+    spaces, such as Chinese, Japanese and Thai, each character is a word.
+    """
+    start, end, _ = word_spans(offsets, data)
+    lead, second, third = data, np.append(data[1:], 0)[:len(data)], np.append(data[2:], [0, 0])[:len(data)]
+    single = ((lead >= 0xE4) & (lead <= 0xE9) | (lead == 0xE3) & (second >= 0x81) | (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+              | (lead == 0xE1) & ((second >= 0x80) & (second <= 0x82) | (second == 0x9E) | (second == 0x9F))) & (third >= 0x80)
+    if single.any():
+        own = np.flatnonzero(single)
+        begin = np.unique(np.concatenate([start, own, own + 3]))
+        run = np.searchsorted(start, begin, "right") - 1
+        inside = begin < end[run]
+        begin, run = begin[inside], run[inside]
+        start, end = begin, np.minimum(end[run], np.append(begin[1:], len(data)))
+    mark = _IS_MARK[data]
+    for first, size in ((np.flatnonzero(lead == 0xC2), 2), (np.flatnonzero((lead == 0xE2) & (second == 0x80)), 3)):  # such as « and “
+        for j in range(size):
+            mark[np.minimum(first + j, len(data) - 1)] = True
+    at = np.arange(len(data))
+    following = np.minimum.accumulate(np.where(mark, len(data), at)[::-1])[::-1]
+    before = np.maximum.accumulate(np.where(mark, -1, at))
+    if len(start):
+        lettered = following[start] < end
+        start, end = np.where(lettered, following[start], start), np.where(lettered, before[end - 1] + 1, end)
+    return mix(Hashed(_LOWER[data]).between(start, end)), np.searchsorted(start, offsets)
+
+
+def _own_anchors(words: np.ndarray, bounds: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Words that serve as anchors where common words are missing: the smallest hash of each CHAIN + 1 words in a row."""
+    width = CHAIN + 1
+    if len(words) < width:
+        return np.zeros(0, int)
+    listed = np.flatnonzero(anchor)
+    cuts = np.unique(np.concatenate([bounds, listed, listed + 1]))
+    size = np.diff(cuts)
+    count = np.diff(bounds)
+    sparse = np.repeat(np.diff(np.searchsorted(listed, bounds)) * _SPARSE < count, count)
+    wanted = (np.repeat(size, size) > _STRETCH) | sparse
+    first = np.flatnonzero(wanted & (np.arange(len(words)) + width <= np.repeat(cuts[1:], size)))
+    return np.unique(first + words[first[:, None] + np.arange(width)].argmin(axis=1))
 
 
 def signature_sets(offsets: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
     """The sorted distinct 32-bit signatures of each text; none for a text without words."""
-    words, bounds = word_hashes(offsets, data)
+    words, bounds = _words(offsets, data)
     anchor = _ANCHOR_HASHES[np.minimum(np.searchsorted(_ANCHOR_HASHES, words), len(_ANCHOR_HASHES) - 1)] == words
     content = np.flatnonzero(~anchor)
     chained = np.append(words[content], np.zeros(CHAIN, np.uint64))
     text = np.append(np.searchsorted(bounds, content, "right"), np.full(CHAIN, -1))
+    anchor[_own_anchors(words, bounds, anchor)] = True
     at = np.unique(np.concatenate([np.flatnonzero(anchor), bounds[:-1][np.diff(bounds) > 0]]))
     own = np.searchsorted(bounds, at, "right")
     total = np.where(anchor[at], words[at], np.uint64(1))
-    after = np.searchsorted(content, at)
+    after = np.searchsorted(content, at + anchor[at])
     for j in range(CHAIN):
         total = mix(total) + np.where(text[after + j] == own, chained[after + j], np.uint64(0))
     signatures = (mix(total) >> np.uint64(32)).astype(">u4")

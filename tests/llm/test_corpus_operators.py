@@ -202,6 +202,20 @@ def test_openssh_and_encrypted_keys_are_found():
     assert not secrets.find_secrets(armour("OPENSSH", key[:-1])) and not secrets.find_secrets(armour("RSA", bytes(range(64))))
 
 
+def test_fingerprints_cover_texts_without_common_words():
+    rng = random.Random(15)
+    sets = lambda *texts: list(spots.signature_sets(*joined(t.encode() for t in texts)))
+    words = prose(rng, 60).split()
+    chinese = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(80))
+    for text, edits in ((words, [" ".join([*words[:i], "edit", *words[i + 1:]]) for i in range(60)]),
+                        (chinese, [chinese[:i] + "\u9f98" + chinese[i + 1:] for i in range(80)])):
+        own, *changed = sets(text if isinstance(text, str) else " ".join(text), *edits)
+        assert all(0.5 < spots.likeness(own, other) < 1 for other in changed)
+    plain, marked = sets("red boats of the old harbour sail", "red boats “of” (the) old harbour, sail.")
+    assert plain.tolist() == marked.tolist()
+    assert len({s.tobytes() for s in sets("*** ---", "+++ ---", "", "a")}) == 4
+
+
 def test_fingerprints_follow_the_text(docs, rows, none):
     got = {r.doc_id: r.fingerprint for r in spots.fingerprint(docs).collect()}
     assert len({got[i] for i in range(60, 65)}) == 1 and got[93 + 5] == ""
