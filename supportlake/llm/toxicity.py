@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from .arrays import _LOWER, Hashed, mix, pieces, word_spans
 from .labelled import labelled_texts
 
-#: Labelled documents that a model is fitted on at most, and words of each that training reads.
-TRAINING_ROWS, TRAINING_WORDS = 6_000, 2_000
+#: Labelled documents that a model is fitted on at most.
+TRAINING_ROWS = 12_000
+#: Scores are counted in so many equal bins to choose a threshold.
+_BINS = 1_000
 _BUCKETS, _SIZE, _FILTERS, _WIDTHS = 1 << 14, 12, 8, (1, 2, 3)
 _STARTS = (4, 6)
 _GAP = max(_WIDTHS) - 1
@@ -64,7 +66,7 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(best @ self.weights + self.base, -30, 30).astype(float)))
 
 
-def fit_network(texts: list[np.ndarray], label: np.ndarray, rounds: int = 6, rate: float = 0.05, batch: int = 64, seed: int = 5) -> Network:
+def fit_network(texts: list[np.ndarray], label: np.ndarray, rounds: int = 8, rate: float = 0.05, batch: int = 64, seed: int = 5) -> Network:
     """A network for a 0/1 label; ``texts`` are the buckets of their words. Adagrad on batches, both classes with equal weight."""
     rng = np.random.default_rng(seed)
     net = Network(rng.normal(0, 0.1, (_BUCKETS, _SIZE)).astype(np.float32),
@@ -120,13 +122,12 @@ def fit_network(texts: list[np.ndarray], label: np.ndarray, rounds: int = 6, rat
     return net
 
 
-def best_threshold(score: np.ndarray, label: np.ndarray) -> float:
-    """The threshold with the fewest errors; of equal ones, the nearest to 0.5."""
-    if not len(label) or label.min() == label.max():
+def best_threshold(toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The threshold with the fewest errors, by the number of texts in each bin of scores; of equal ones, the nearest to 0.5."""
+    if not toxic.sum() or not clean.sum():
         return 0.5
-    cuts = np.unique(np.concatenate([[0.5], (np.sort(score)[1:] + np.sort(score)[:-1]) / 2]))
-    toxic, clean = np.sort(score[label == 1]), np.sort(score[label == 0])
-    errors = np.searchsorted(toxic, cuts) + len(clean) - np.searchsorted(clean, cuts)
+    cuts = np.arange(_BINS + 1) / _BINS
+    errors = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(clean[::-1])[::-1], 0)
     return float(min(zip(errors, abs(cuts - 0.5), cuts))[2])
 
 
@@ -134,23 +135,30 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, offsets, data in pieces(batch.column(1)):
             buckets, bounds = word_buckets(offsets, data)
-            codes = [buckets[a:min(b, a + TRAINING_WORDS)].astype(np.int16).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+            codes = [buckets[a:b].astype(np.int16).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(codes)), pa.array(codes, pa.binary()), batch.column(2).slice(first, len(codes))],
-                                             ["label", "codes", "lang"])
+                                             ["label", "codes", "doc_id"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column, label: str = "toxic", rows: int = TRAINING_ROWS) -> Network:
-    """A network fitted on at most ``rows`` labelled documents whose doc_id meets ``allowed``; a fifth of them sets the thresholds."""
-    got = labelled_texts(docs, labels, label, allowed, rows).select("label", "text", "lang").mapInArrow(
-        _coded, "label int, codes binary, lang string").toPandas()
+    """A network fitted on at most ``rows`` labelled documents whose doc_id meets ``allowed``.
+
+    A fifth of the allowed documents is kept from training. These and all that
+    exceed ``rows`` set the thresholds.
+    """
+    taught = allowed & (F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(5)) != 4)
+    got = labelled_texts(docs, labels, label, taught, rows).select("label", "text", "doc_id").mapInArrow(
+        _coded, "label int, codes binary, doc_id long").toPandas()
     got = got.sort_values(["codes", "label"], ignore_index=True)  # whatever the order of tasks
-    texts = [np.frombuffer(c, np.int16).reshape(-1, 3).astype(np.int64) for c in got["codes"]]
-    truth, kept = got["label"].to_numpy(float), np.arange(len(got)) % 5 == 4
-    net = fit_network([t for t, k in zip(texts, kept) if not k], truth[~kept])
-    own = [t for t, k in zip(texts, kept) if k]
-    score = np.concatenate([np.zeros(0), *(net.score(t, np.array([0, len(t)])) for t in own)])
-    lang = got["lang"][kept].to_numpy(object)
-    net.thresholds = {x: best_threshold(score[lang == x], truth[kept][lang == x]) for x in set(lang) if isinstance(x, str)}
+    net = fit_network([np.frombuffer(c, np.int16).reshape(-1, 3) for c in got["codes"]], got["label"].to_numpy(float))
+    seen = docs.sparkSession.createDataFrame([(int(i),) for i in got["doc_id"].unique()], "doc_id long")
+    others = labelled_texts(docs, labels.join(F.broadcast(seen), "doc_id", "left_anti"), label, allowed, None)
+    counts = (with_toxicity(others.where("lang is not null"), net)
+              .groupBy("lang", "label", F.least(F.floor(F.col("score") * _BINS), F.lit(_BINS - 1)).alias("bin")).count().collect())
+    found = {lang: np.zeros((2, _BINS), int) for lang in {r["lang"] for r in counts}}
+    for lang, toxic, at, n in counts:
+        found[lang][int(toxic > 0), at] += n
+    net.thresholds = {lang: best_threshold(toxic, clean) for lang, (clean, toxic) in found.items()}
     return net
 
 

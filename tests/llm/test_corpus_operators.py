@@ -6,6 +6,7 @@ import re
 from base64 import b64encode, urlsafe_b64encode
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -260,3 +261,19 @@ def test_models_learn_from_labels_and_score_every_row(spark, docs, none):
         assert {0 <= r.score <= 1 for r in score(docs, model).collect()} == {True} and score(none, model).count() == 0
         constant = fit(none, own, F.lit(True))
         assert len({r.score for r in score(docs, constant).collect()}) == 1
+
+
+def test_toxicity_training_reads_whole_texts():
+    texts = [prose(random.Random(17), 3000) + " grumbor", "", "one two"]
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 0, 0]), pa.array(texts), pa.array([7, 8, 9])], ["label", "text", "doc_id"])
+    codes = [np.frombuffer(c, np.int16).reshape(-1, 3) for b in toxicity._coded(iter([batch])) for c in b.column(1).to_pylist()]
+    assert [len(c) for c in codes] == [3001, 0, 2]
+    assert codes[0][-1].tolist() == toxicity.word_buckets(*joined([b"grumbor"]))[0][0].tolist()
+
+
+def test_thresholds_have_the_fewest_errors():
+    rng = np.random.default_rng(18)
+    toxic, clean = rng.integers(300, 1000, 80), rng.integers(0, 500, 90)
+    cut = toxicity.best_threshold(np.bincount(toxic, minlength=1000), np.bincount(clean, minlength=1000)) * 1000
+    errors = lambda c: (toxic < c).sum() + (clean >= c).sum()
+    assert errors(round(cut)) == min(errors(c) for c in range(1001))
