@@ -9,6 +9,9 @@ License." stand on a line of their own.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ SPELLINGS = {
     "licence": "license", "sub license": "sublicense", "noninfringement": "non infringement", "copyright holder": "copyright owner",
     "merchantibility": "merchantability", "favour": "favor", "organisation": "organization", "v3": "version 3", "v2": "version 2",
     "https": "http", "per cent": "percent",
+    # BSD licences name their owner in these places.
+    r"neither the name of .{1,120}? nor the names of \w+ contributors": "neither the name of the owner nor the names of its contributors",
+    r"this software is provided by .{1,120}? as is and any express": "this software is provided by the owner as is and any express",
+    r"in no event shall .{1,120}? be liable for any direct": "in no event shall the owner be liable for any direct",
 }
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -25,6 +32,28 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+
+def _whole_texts() -> list[tuple[str, str]]:
+    """(licence, text) of the files in license_texts, in the forms in which they are usually copied.
+
+    Licences come with or without the appendix on how to apply them, and BSD
+    licences with or without a title, numbers and the reservation of rights.
+    """
+    out = []
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        text = path.read_text("utf-8")
+        forms = [text, re.sub(r"(?m)^.*\[yyyy\].*$", "", text)]
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms += [terms, terms + end] if end else []
+        if path.stem.startswith("BSD"):
+            forms += [re.sub(r"(?m)^All rights reserved\.$", "", f) for f in forms]
+            forms += [re.sub(r"(?m)^\s*\d\. ", "", f) for f in forms]
+            title = f"BSD {path.stem[4]}-Clause License\n"
+            forms += [title + f for f in forms] + [f'{title[:-1]} ("{name}")\n{f}' for name in ("Simplified BSD License", "New BSD License") for f in forms]
+        out += [(path.stem, form) for form in dict.fromkeys(forms)]
+    return out
+
+
 # (SPDX identifier, whole text of a licence or of its usual notice)
 KNOWN_LICENSES = [
     ("MIT", _MIT), ("MIT", "MIT License\n" + _MIT), ("MIT", "The MIT License (MIT)\n" + _MIT), ("ISC", _ISC), ("ISC", "ISC License\n" + _ISC),
@@ -36,6 +65,7 @@ KNOWN_LICENSES = [
     ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
+    *_whole_texts(),
 ]
 
 
@@ -55,7 +85,7 @@ def digest(text: Column) -> Column:
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """(doc_id, whole_license, licenses) for each row: the licence that the text as a whole is, and all that it or a line of it names.
 
-    ``known`` holds (license, text) and defaults to short licences and usual
+    ``known`` holds (license, text) and defaults to common licences and usual
     notices. Texts without a match have null and an empty array; so have null
     texts. If two known licences have one digest, the smaller name counts.
     """

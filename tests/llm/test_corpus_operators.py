@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from base64 import b64encode, urlsafe_b64encode
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -236,6 +237,17 @@ def test_licences_are_recognised_in_other_spellings(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_whole_licence_texts_are_recognised(spark):
+    files = sorted((Path(licenses.__file__).parent / "license_texts").glob("*.txt"))
+    texts = {f.stem: f.read_text("utf-8") for f in files}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    own = texts["BSD-3-Clause"].replace("the University", "Example Works").replace("THE REGENTS AND CONTRIBUTORS", "THE COPYRIGHT HOLDERS AND CONTRIBUTORS").replace("THE REGENTS OR", "THE COPYRIGHT HOLDER OR")
+    rows = [*texts.items(), ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2021, Example Works\n" + own.split("\n", 1)[1]),
+            ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Example Works"))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.whole_license for r in licenses.scan_licenses(docs).collect()} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     rng = random.Random(16)
     a, b, c, d = (prose(rng, 50) for _ in range(4))
