@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, licenses, mixing, ngram_join, quality, secrets, spots, suffix_dedup, template_lines, toxicity
+from . import byte_bpe, decontaminate, fill_in_middle, licenses, mixing, ngram_join, quality, secrets, spots, suffix_dedup, template_lines, toxicity
 from .arrays import joined
 from .labelled import fold
 
@@ -100,3 +101,17 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licence that each document is, and those that it or one of its lines names."""
     return licenses.scan_licenses(_table(spark, root, "documents"))
+
+
+def middle_filling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document cut for training to fill in its middle, and the text restored from that."""
+    cut = fill_in_middle.restore(fill_in_middle.transform(_table(spark, root, "documents")))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def byte_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's byte-level tokens and the bytes they decode to; ``tokenizers`` is the folder of the vocabulary."""
+    merges = byte_bpe.Merges.read(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    coded = byte_bpe.decode(byte_bpe.encode(_table(spark, root, "documents"), merges), merges)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
