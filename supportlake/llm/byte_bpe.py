@@ -10,6 +10,7 @@ The work of a merge depends on where it applies, not on the words' lengths.
 
 from __future__ import annotations
 
+import json
 from base64 import b64decode
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -41,29 +42,88 @@ class _Numbers(dict):
         return n
 
 
-class Merges:
-    """A vocabulary of byte strings, in which a token's id is also the rank of the merge that makes it."""
+class Vocabulary:
+    """Tokens as byte strings by id, and the pattern that cuts a text into words no token reaches beyond."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = WORDS):
-        self.ranks, self.pattern, self.base = ranks, pattern, max(ranks.values()) + 2
-        pairs = sorted((ranks[token[:i]] * self.base + ranks[token[i:]], rank) for token, rank in ranks.items()
-                       for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
-        self.pairs, self.merged = np.array(pairs or [(-1, -1)], np.int64).T.copy()
-        #: Tokens that can meet a neighbour with which a merge of a smaller rank than their own is due.
-        self.hasty = {int(t) for pair, rank in pairs for t in divmod(pair, self.base) if t > rank}
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
-        tokens = dict(sorted((rank, token) for token, rank in ranks.items()))
+    pattern = WORDS
+
+    def __init__(self, tokens: dict[int, bytes]):
+        tokens = dict(sorted(tokens.items()))
         self.sizes = np.zeros(max(tokens) + 1, np.int64)
         self.sizes[list(tokens)] = [len(t) for t in tokens.values()]
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(tokens.values()), np.uint8)
 
+    def replay(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, bounds): the tokens of all words, and how many of them lie before each word."""
+        raise NotImplementedError
+
+    def encode(self, texts: Iterable[str], exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, bounds): the tokens of all texts, and how many of them lie before each text.
+
+        If ``exact``, a text that its tokens don't spell byte for byte has none.
+        """
+        cut = regex.compile(self.pattern).findall
+        numbers = _Numbers()
+        found = [np.fromiter(map(numbers.__getitem__, cut(text)), np.int32) for text in texts]
+        words = [word.encode() for word in numbers]
+        ids, bounds = self.replay(words)
+        if exact:
+            data, sizes = self.decode(ids)
+            spelled, at = data.tobytes(), np.concatenate([[0], np.cumsum(sizes)])[bounds]
+            wrong = np.array([spelled[a:b] != word for word, a, b in zip(words, at.tolist(), at[1:].tolist())], bool)
+            if wrong.any():
+                found = [own[:0] if wrong[own].any() else own for own in found]
+        word = np.concatenate([np.zeros(0, np.int32), *found])
+        sizes = np.diff(bounds)[word]
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        return ids[ragged(bounds[word], sizes)], after[np.cumsum([0, *map(len, found)])]
+
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(bytes, size of each token)."""
+        sizes = self.sizes[ids]
+        return self.data[ragged(self.starts[ids], sizes)], sizes
+
+
+class Merges(Vocabulary):
+    """A vocabulary in which a token's id is also the rank of the merge that makes it.
+
+    Without a list of ``merges``, any two neighbours that spell a token merge,
+    and a word that is a token is taken as it is.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], merges: Iterable[tuple[bytes, bytes]] | None = None):
+        super().__init__({rank: token for token, rank in ranks.items()})
+        self.ranks, self.base = ranks if merges is None else {}, max(ranks.values()) + 2
+        if merges is None:
+            merges = ((token[:i], token[i:]) for token in ranks for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+        pairs = sorted((ranks[a] * self.base + ranks[b], ranks[a + b]) for a, b in merges)
+        self.pairs, self.merged = np.array(pairs or [(-1, -1)], np.int64).T.copy()
+        #: Tokens that can meet a neighbour with which a merge of a smaller rank than their own is due.
+        self.hasty = {int(t) for pair, rank in pairs for t in divmod(pair, self.base) if t > rank}
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+
     @classmethod
     def read(cls, path: str) -> Merges:
         """From a file with one token a line, in base64, and its rank."""
         with open(path, "rb") as lines:
             return cls({b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
+    @classmethod
+    def read_json(cls, path: str) -> Merges:
+        """From a file that lists tokens and merges in printable characters, one for each byte."""
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        plain = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]  # these stand for themselves
+        byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+        spell = lambda token: bytes(byte[c] for c in token)
+        ranks = {spell(token): i for token, i in model["vocab"].items() if all(c in byte for c in token)}
+        merges = [tuple(map(spell, pair if isinstance(pair, list) else pair.split(" "))) for pair in model["merges"]]
+        order = [ranks[a + b] for a, b in merges]
+        if order != sorted(order):
+            raise ValueError(f"the ids in {path} don't follow the order of its merges")
+        return cls(ranks, merges)
+
     def _merge(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The rank of the merge of each pair of neighbours, or -1."""
         pair = first * self.base + second
@@ -71,7 +131,6 @@ class Merges:
         return np.where(self.pairs[at] == pair, self.merged[at], -1)
 
     def replay(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, bounds): the tokens of all words, and how many of them lie before each word."""
         # A cell for each byte, with one more before each word and at the end, whose token merges with none.
         none = self.base - 1
         begin = np.cumsum([0, *(len(w) + 1 for w in words)])
@@ -132,22 +191,6 @@ class Merges:
         kept = np.flatnonzero(token >= 0)
         return token[kept].astype(np.int32), np.searchsorted(kept, begin)
 
-    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, bounds): the tokens of all texts, and how many of them lie before each text."""
-        cut = regex.compile(self.pattern).findall
-        numbers = _Numbers()
-        found = [np.fromiter(map(numbers.__getitem__, cut(text)), np.int32) for text in texts]
-        ids, bounds = self.replay([word.encode() for word in numbers])
-        word = np.concatenate([np.zeros(0, np.int32), *found])
-        sizes = np.diff(bounds)[word]
-        after = np.concatenate([[0], np.cumsum(sizes)])
-        return ids[ragged(bounds[word], sizes)], after[np.cumsum([0, *map(len, found)])]
-
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(bytes, size of each token)."""
-        sizes = self.sizes[ids]
-        return self.data[ragged(self.starts[ids], sizes)], sizes
-
 
 def encode(docs: DataFrame, merges: Merges) -> DataFrame:
     """(doc_id, ids) for each row; a null or empty text has no tokens. Other columns are left out."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, decontaminate, fill_in_middle, licenses, mixing, ngram_join, quality, secrets, spots, suffix_dedup, template_lines, toxicity
+from . import byte_bpe, decontaminate, fill_in_middle, licenses, mixing, ngram_join, quality, secrets, spots, suffix_dedup, template_lines, token_alignment, toxicity
 from .arrays import joined
 from .labelled import fold
 
@@ -115,3 +115,12 @@ def byte_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -
     coded = byte_bpe.decode(byte_bpe.encode(_table(spark, root, "documents"), merges), merges)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How each document's tokens of two vocabularies correspond; ``tokenizers`` is the folder of both vocabularies."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align_tokens(_table(spark, root, "documents"), byte_bpe.Merges.read_json(f"{folder}/byte_bpe_50k.json"),
+                                         token_alignment.Pieces(f"{folder}/piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))

@@ -2,12 +2,16 @@
 
 import os
 import random
+from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
+from tokenizers import Tokenizer
 
-from supportlake.llm import byte_bpe, fill_in_middle, queries
+from supportlake.llm import byte_bpe, fill_in_middle, perfect_hash, queries, token_alignment
 
 SCHEMA = "doc_id long, text string, ids string, form string, output string"
 # Invented texts: endings, numbers, white space, letters of several scripts, rows of one letter, and words of an alphabet with many merges.
@@ -105,3 +109,69 @@ def test_other_sentinels_and_shares():
         seen.add(kind)
         assert form.invert(kind, output) == text != output
     assert seen == {"psm", "spm"}
+
+
+def test_perfect_hashes_number_their_keys():
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 2, 63, 5000):
+        keys = np.unique(rng.integers(0, 1 << 60, n))
+        number = perfect_hash.PerfectHash(keys)
+        assert sorted(number(keys)) == list(range(len(keys)))
+        assert (number(keys + (1 << 61)) == -1).all()
+
+
+@pytest.fixture(scope="module")
+def alignments(texts):
+    """Each document's tokens and links, pair by pair, and the documents that link each pair."""
+    folder = os.environ["TOKENIZER_DIR"]
+    a = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    a.encode_special_tokens = True
+    letters = {c: b for b, c in _byte_letters().items()}
+    names = {i: bytes(letters[c] for c in token) for token, i in a.get_vocab(with_added_tokens=False).items() if all(c in letters for c in token)}
+    b = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    spell = lambda i: bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode()
+    found, documents = [], Counter()
+    for text in [*texts, texts[4], "no id"]:
+        links, groups = [], []
+        if text:
+            mine, other = ([(i, f(i)) for i in ids] for f, ids in ((names.get, a.encode(" " + text, add_special_tokens=False).ids), (spell, b.encode(text))))
+            if b"".join(t for _, t in mine) == b"".join(t for _, t in other) == (" " + text).encode():
+                ends = [np.cumsum([len(t) for _, t in own]).tolist() for own in (mine, other)]
+                start = i = j = 0
+                for end in sorted(set(ends[0]) | set(ends[1])):
+                    i, j = (next(k for k, e in enumerate(own) if e >= end) for own in ends)
+                    links.append((mine[i][0], other[j][0]))
+                for end in sorted(set(ends[0]) & set(ends[1])):
+                    groups.append("|".join(",".join(str(t[0]) for t, e in zip(own, at) if start < e <= end) for own, at in ((mine, ends[0]), (other, ends[1]))))
+                    start = end
+        documents.update(set(links))
+        found.append((sum(g.split("|")[0].count(",") + 1 for g in groups), sum(g.split("|")[1].count(",") + 1 for g in groups), links, groups))
+    most = Counter()
+    for (i, _), n in documents.items():
+        most[i] = max(most[i], n)
+    return [(x, y, len(groups), len(links), sum(documents[p] == most[p[0]] for p in links), sum(documents[p] for p in links), digest(";".join(groups)) if groups else "")
+            for x, y, links, groups in found]
+
+
+def _byte_letters():
+    """The printable letter that stands for each byte in byte-level vocabularies."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in plain)}
+
+
+def test_alignments_equal_those_found_pair_by_pair(spark, folder, texts, alignments):
+    got = queries.aligned_tokens(spark, folder).collect()
+    key = lambda row: (row[0] is None, row)
+    want = [(i, *x) for i, x in enumerate(alignments[:len(texts)])] + [(4, *alignments[-2]), (None, *alignments[-1])]
+    assert sorted(map(tuple, got), key=key) == sorted(want, key=key)
+    # The piece vocabulary writes a space as U+2581, so it can't spell that letter.
+    assert {r.doc_id for r in got if not r.n_links} == {i for i, t in enumerate(texts) if not t or "▁" in t}
+
+
+def test_small_blocks_of_pairs_give_the_same_counts(spark, folder):
+    own = os.environ["TOKENIZER_DIR"]
+    vocabularies = byte_bpe.Merges.read_json(f"{own}/byte_bpe_50k.json"), token_alignment.Pieces(f"{own}/piece_bpe_32k.model")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    rows = [sorted(map(str, token_alignment.align_tokens(docs, *vocabularies, size).collect())) for size in (700, 1 << 20)]
+    assert rows[0] == rows[1]
+    assert token_alignment.align_tokens(docs.limit(0), *vocabularies).count() == 0
