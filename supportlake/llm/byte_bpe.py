@@ -1,7 +1,8 @@
 """Byte-level BPE: texts to token ids and back, by replaying all merges over the distinct words of a stretch of the corpus.
 
 A text is cut into words, and no merge crosses a word's edge, so each distinct
-word is merged once, however often it occurs. The words lie side by side as a
+word is merged once, however often it occurs. Texts are first cut at their spaces,
+which costs no Python per word; only distinct pieces are looked at further. The words lie side by side as a
 linked list of tokens. An index tells for each merge at which positions a pair of
 neighbours is waiting for it; merges are applied in the order of their rank, each
 at all its positions, and only the pairs beside a merged one are looked at again.
@@ -10,11 +11,12 @@ The work of a merge depends on where it applies, not on the words' lengths.
 
 from __future__ import annotations
 
-import json
 from base64 import b64decode
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,9 @@ from pyspark.sql import functions as F
 
 #: How the vocabularies of this kind cut a text: endings, words, numbers and marks, each with the space before it, and white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words are numbered for so many rows at a time.
-ROWS = 4_000
+#: Distinct words are merged for so many rows at a time.
+ROWS = 2_500
+_BLANK = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
 
 
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -34,6 +37,40 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
+def gather(values: np.ndarray, bounds: np.ndarray, numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(values, bounds) of texts that are runs of numbered parts, from those of the parts."""
+    sizes = np.diff(bounds)[numbers]
+    return values[ragged(bounds[numbers], sizes)], np.concatenate([[0], np.cumsum(sizes)])[ends]
+
+
+class Pieces(NamedTuple):
+    """Texts as runs of distinct pieces, each from one space to the next."""
+
+    distinct: list[str]
+    numbers: np.ndarray  # the piece at each place of the joined texts
+    bounds: np.ndarray   # how many places lie before each text
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Pieces:
+        """A piece begins with a text and at each space that follows no other white space; a null text has none."""
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0]:at[-1]]
+        at = at - at[0]
+        begins = data == 32
+        begins[1:] &= ~_BLANK[data[:-1]]
+        # White space beyond ASCII ends in such bytes. Some other marks do too, and then just stay in one piece with what follows.
+        begins[2:] &= data[:-2] != 0xC2
+        begins[3:] &= ~(np.isin(data[:-3], (0xE1, 0xE2, 0xE3)) & np.isin(data[1:-2], (0x80, 0x81, 0x9A)))
+        begins[at[:-1][np.diff(at) > 0]] = True
+        starts = np.flatnonzero(begins)
+        ends = np.append(starts, len(data)).astype(np.int64)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        return cls(distinct.tolist(), pieces.indices.to_numpy(), np.searchsorted(starts, at))
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first asked for."""
 
@@ -43,42 +80,15 @@ class _Numbers(dict):
 
 
 class Vocabulary:
-    """Tokens as byte strings by id, and the pattern that cuts a text into words no token reaches beyond."""
-
-    pattern = WORDS
+    """Tokens as byte strings by id."""
 
     def __init__(self, tokens: dict[int, bytes]):
-        tokens = dict(sorted(tokens.items()))
+        self.tokens = tokens = dict(sorted(tokens.items()))
         self.sizes = np.zeros(max(tokens) + 1, np.int64)
         self.sizes[list(tokens)] = [len(t) for t in tokens.values()]
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(tokens.values()), np.uint8)
 
-    def replay(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, bounds): the tokens of all words, and how many of them lie before each word."""
-        raise NotImplementedError
-
-    def encode(self, texts: Iterable[str], exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, bounds): the tokens of all texts, and how many of them lie before each text.
-
-        If ``exact``, a text that its tokens don't spell byte for byte has none.
-        """
-        cut = regex.compile(self.pattern).findall
-        numbers = _Numbers()
-        found = [np.fromiter(map(numbers.__getitem__, cut(text)), np.int32) for text in texts]
-        words = [word.encode() for word in numbers]
-        ids, bounds = self.replay(words)
-        if exact:
-            data, sizes = self.decode(ids)
-            spelled, at = data.tobytes(), np.concatenate([[0], np.cumsum(sizes)])[bounds]
-            wrong = np.array([spelled[a:b] != word for word, a, b in zip(words, at.tolist(), at[1:].tolist())], bool)
-            if wrong.any():
-                found = [own[:0] if wrong[own].any() else own for own in found]
-        word = np.concatenate([np.zeros(0, np.int32), *found])
-        sizes = np.diff(bounds)[word]
-        after = np.concatenate([[0], np.cumsum(sizes)])
-        return ids[ragged(bounds[word], sizes)], after[np.cumsum([0, *map(len, found)])]
-
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(bytes, size of each token)."""
         sizes = self.sizes[ids]
@@ -88,16 +98,14 @@ class Vocabulary:
 class Merges(Vocabulary):
     """A vocabulary in which a token's id is also the rank of the merge that makes it.
 
-    Without a list of ``merges``, any two neighbours that spell a token merge,
-    and a word that is a token is taken as it is.
+    Any two neighbours that spell a token merge, and a word that is a token is taken as it is.
     """
 
-    def __init__(self, ranks: dict[bytes, int], merges: Iterable[tuple[bytes, bytes]] | None = None):
+    def __init__(self, ranks: dict[bytes, int]):
         super().__init__({rank: token for token, rank in ranks.items()})
-        self.ranks, self.base = ranks if merges is None else {}, max(ranks.values()) + 2
-        if merges is None:
-            merges = ((token[:i], token[i:]) for token in ranks for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
-        pairs = sorted((ranks[a] * self.base + ranks[b], ranks[a + b]) for a, b in merges)
+        self.ranks, self.base = ranks, max(ranks.values()) + 2
+        pairs = sorted((ranks[token[:i]] * self.base + ranks[token[i:]], rank) for token, rank in ranks.items()
+                       for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
         self.pairs, self.merged = np.array(pairs or [(-1, -1)], np.int64).T.copy()
         #: Tokens that can meet a neighbour with which a merge of a smaller rank than their own is due.
         self.hasty = {int(t) for pair, rank in pairs for t in divmod(pair, self.base) if t > rank}
@@ -109,20 +117,14 @@ class Merges(Vocabulary):
         with open(path, "rb") as lines:
             return cls({b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
-    @classmethod
-    def read_json(cls, path: str) -> Merges:
-        """From a file that lists tokens and merges in printable characters, one for each byte."""
-        with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
-        plain = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]  # these stand for themselves
-        byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-        spell = lambda token: bytes(byte[c] for c in token)
-        ranks = {spell(token): i for token, i in model["vocab"].items() if all(c in byte for c in token)}
-        merges = [tuple(map(spell, pair if isinstance(pair, list) else pair.split(" "))) for pair in model["merges"]]
-        order = [ranks[a + b] for a, b in merges]
-        if order != sorted(order):
-            raise ValueError(f"the ids in {path} don't follow the order of its merges")
-        return cls(ranks, merges)
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, bounds): the tokens of all texts, and how many of them lie before each text."""
+        cut = regex.compile(WORDS).findall
+        numbers = _Numbers()
+        found = [cut(text) for text in texts]
+        words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), np.int32)
+        ids, bounds = self.replay([word.encode() for word in numbers])
+        return gather(ids, bounds, words, np.cumsum([0, *map(len, found)]))
 
     def _merge(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The rank of the merge of each pair of neighbours, or -1."""
@@ -131,6 +133,7 @@ class Merges(Vocabulary):
         return np.where(self.pairs[at] == pair, self.merged[at], -1)
 
     def replay(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, bounds): the tokens of all words, and how many of them lie before each word."""
         # A cell for each byte, with one more before each word and at the end, whose token merges with none.
         none = self.base - 1
         begin = np.cumsum([0, *(len(w) + 1 for w in words)])
@@ -151,7 +154,7 @@ class Merges(Vocabulary):
 
         def wait(places: np.ndarray) -> None:
             places = places[merge[places] >= 0]
-            places = places[np.argsort(merge[places], kind="stable")]
+            places = places[np.argsort(merge[places])]
             ranks = merge[places]
             cuts = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1])[:len(ranks)])
             for rank, a, b in zip(ranks[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(places)]):
@@ -200,7 +203,8 @@ def encode(docs: DataFrame, merges: Merges) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), ROWS):
                 part = batch.slice(first, ROWS)
-                ids, bounds = sent.value.encode(text or "" for text in part.column(1).to_pylist())
+                pieces = Pieces.of(part.column(1))
+                ids, bounds = gather(*sent.value.encode(pieces.distinct), pieces.numbers, pieces.bounds)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id long, ids array<int>")

@@ -120,7 +120,7 @@ def byte_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -
 def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """How each document's tokens of two vocabularies correspond; ``tokenizers`` is the folder of both vocabularies."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    found = token_alignment.align_tokens(_table(spark, root, "documents"), byte_bpe.Merges.read_json(f"{folder}/byte_bpe_50k.json"),
-                                         token_alignment.Pieces(f"{folder}/piece_bpe_32k.model"))
+    found = token_alignment.align_tokens(_table(spark, root, "documents"), token_alignment.ByteVocabulary(f"{folder}/byte_bpe_50k.json"),
+                                         token_alignment.PieceVocabulary(f"{folder}/piece_bpe_32k.model"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))

@@ -170,7 +170,7 @@ def test_alignments_equal_those_found_pair_by_pair(spark, folder, texts, alignme
 
 def test_small_blocks_of_pairs_give_the_same_counts(spark, folder):
     own = os.environ["TOKENIZER_DIR"]
-    vocabularies = byte_bpe.Merges.read_json(f"{own}/byte_bpe_50k.json"), token_alignment.Pieces(f"{own}/piece_bpe_32k.model")
+    vocabularies = token_alignment.ByteVocabulary(f"{own}/byte_bpe_50k.json"), token_alignment.PieceVocabulary(f"{own}/piece_bpe_32k.model")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     rows = [sorted(map(str, token_alignment.align_tokens(docs, *vocabularies, size).collect())) for size in (700, 1 << 20)]
     assert rows[0] == rows[1]
