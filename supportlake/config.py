@@ -75,11 +75,6 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job created earlier in the same run."""
     fs, hpath = _fs_and_path(spark, path)
@@ -87,10 +82,16 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (overwriting), used to record job progress."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if there is no such folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Write a small file that records a job's progress; without ``replace``, fail if there is one."""
     fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, replace)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

@@ -47,6 +47,29 @@ def local_hour(ts: ColumnOrName, offset_hours: ColumnOrName) -> Column:
     return F.pmod(F.hour(_col(ts)) + shift, F.lit(24))
 
 
+def _micros(ts: ColumnOrName) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+
+
+def business_hours_between(start: ColumnOrName, end: ColumnOrName, offset_hours: ColumnOrName,
+                           opens: float = 9, closes: float = 18) -> Column:
+    """Hours from ``start`` to ``end`` that lie between ``opens`` and ``closes`` local time, on every day.
+
+    Local time is the stored time plus ``offset_hours``, fractions included.
+    0 when ``end`` is not later than ``start``; NULL if anything is NULL.
+    """
+    day, first, length = 24 * MICROS_PER_HOUR, opens * MICROS_PER_HOUR, (closes - opens) * MICROS_PER_HOUR
+
+    def open_before(ts: ColumnOrName) -> Column:
+        # Business time since a fixed day: that of all whole days, and what has passed of the last one.
+        local = _micros(ts) + F.round(_col(offset_hours) * MICROS_PER_HOUR)
+        whole = F.floor(local / day)
+        return whole * length + F.least(F.greatest(local - whole * day - first, F.lit(0.0)), F.lit(length))
+
+    waited = (open_before(end) - open_before(start)) / MICROS_PER_HOUR
+    return F.when(waited.isNotNull(), F.when(_col(end) > _col(start), waited).otherwise(0.0))
+
+
 def day_name(ts: ColumnOrName, width: int = 9) -> Column:
     """English day name, right-padded with spaces to ``width`` characters."""
     return F.rpad(F.date_format(_col(ts), "EEEE"), width, " ")

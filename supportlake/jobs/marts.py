@@ -12,8 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import read_text, remove_own_dir, run_dir, write_text
+from ..plans.activity import with_running_totals
 from ..plans.incremental import (
-    MartPaths, backfill, build_analysis, build_fact, creation_date_bounds, load_day, rows_per_date,
+    MartPaths, backfill, build_analysis, build_fact, creation_date_bounds, load_day, relink_late_tickets,
+    reload_changed_dates, rows_per_date,
 )
 from ..plans.warehouse import Warehouse
 from ..sources.raw import read_source, row_count_table
@@ -102,6 +104,33 @@ def backfill_ticket_dates(spark: SparkSession, root: str, start_date: dt.date |
     return rows_per_date(w, paths, start, end)
 
 
+def relink_late_profiles(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Link the tickets stored in ``target`` that came before their investor's profile existed.
+
+    One row for each such ticket, with the days from the ticket to the profile.
+    """
+    return relink_late_tickets(Warehouse(spark, root), MartPaths(target))
+
+
+def reload_changed_tickets(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Load the dates again whose tickets changed since the marts in ``target`` were loaded; one row per date."""
+    return reload_changed_dates(Warehouse(spark, root), MartPaths(target))
+
+
+def investor_daily_activity(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    """Tickets, topics and resolution hours per investor and day, with the investor's tickets so far.
+
+    ``marts`` names stored marts, whose loads keep the totals up to date; without
+    it, new ones are built.
+    """
+    paths = MartPaths(marts or run_dir(spark, "marts"))
+    if marts is None:
+        w = Warehouse(spark, root)
+        build_fact(w, paths)
+        build_analysis(w, paths)
+    return with_running_totals(read_table(spark, paths.activity))
+
+
 BUILD_TICKET_FACT_SQL = statement(*PIPELINE_SQL, f"SELECT {FACT_COLUMNS_SQL} FROM fact")
 
 BUILD_TICKET_ANALYSIS_SQL = statement(*ANALYSIS_PIPELINE_SQL, "SELECT * FROM obt")
@@ -121,5 +150,21 @@ SELECT d.load_date,
 FROM (SELECT CAST(unnest(generate_series(min(CAST(created_at AS DATE)), max(CAST(created_at AS DATE)),
                                           INTERVAL 1 DAY)) AS DATE) AS load_date FROM tix) d""")
 
+RELINK_LATE_PROFILES_SQL = statement(*PIPELINE_SQL, """
+SELECT r.ticket_id, r.resolved_investor_id AS investor_id, r.resolution_method,
+       CAST(CAST(w.inv_created AS DATE) - CAST(r.created_at AS DATE) AS INTEGER) AS days_late
+FROM req r JOIN won w ON w.ticket_id = r.ticket_id
+WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.ticket_id = r.ticket_id
+                  AND (p.inv_created IS NULL OR CAST(p.inv_created AS DATE) <= CAST(r.created_at AS DATE)))""")
+
+INVESTOR_DAILY_ACTIVITY_SQL = statement(*ANALYSIS_PIPELINE_SQL, """
+SELECT investor_id, activity_date, tickets, compliance_tickets, near_close_tickets, resolved_tickets, resolution_hours,
+       CAST(sum(tickets) OVER (PARTITION BY investor_id ORDER BY activity_date) AS BIGINT) AS tickets_to_date
+FROM (SELECT investor_id, CAST(created_at AS DATE) AS activity_date, count(*) AS tickets,
+             count(*) FILTER (WHERE topic_category = 'compliance') AS compliance_tickets,
+             count(days_to_close) AS near_close_tickets, count(resolution_hours) AS resolved_tickets,
+             coalesce(sum(resolution_hours), 0) AS resolution_hours
+      FROM obt GROUP BY 1, 2)""")
+
 LOAD_RAW_SOURCES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_TABLES)

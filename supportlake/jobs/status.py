@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import status
 from ..plans.warehouse import Warehouse
-from .shared_sql import CLEAN_TABLES_SQL, statement
+from .shared_sql import ANALYSIS_PIPELINE_SQL, CLEAN_TABLES_SQL, statement
 
 
 def status_dwell_times(spark: SparkSession, root: str) -> DataFrame:
@@ -26,6 +26,13 @@ def first_response_times(spark: SparkSession, root: str) -> DataFrame:
     return status.first_responses(w.status_events, w.tickets)
 
 
+def local_hours_first_response_sla(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    """First-response waits in the investor's own business hours, and whether they exceed the region's target."""
+    w = Warehouse(spark, root, marts=marts)
+    return status.local_first_response_sla(w.located_tickets, w.status_events,
+                                           status.first_responses(w.status_events, w.tickets), w.sources.sla_targets)
+
+
 def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     return status.transition_counts(Warehouse(spark, root).status_events)
 
@@ -91,6 +98,34 @@ FROM (SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY changed_at, c
       FROM ev WHERE changed_by IS NOT NULL AND changed_by <> 'automation') f
 JOIN tix t ON t.ticket_id = f.ticket_id WHERE f.rn = 1""")
 
+LOCAL_HOURS_FIRST_RESPONSE_SLA_SQL = statement(*ANALYSIS_PIPELINE_SQL, EVENTS_SQL, """
+answers AS (
+  SELECT ticket_id, arg_min(changed_at, (changed_at, change_id)) AS first_response_at
+  FROM ev WHERE changed_by IS NOT NULL AND changed_by <> 'automation' GROUP BY ticket_id
+),
+waits AS (
+  SELECT o.ticket_id, o.investor_region, o.priority, a.first_response_at, s.first_response_hours AS target_hours,
+         o.created_at + to_microseconds(CAST(round(o.investor_timezone_offset_hours * 3600000000) AS BIGINT)) AS opened,
+         a.first_response_at + to_microseconds(CAST(round(o.investor_timezone_offset_hours * 3600000000) AS BIGINT)) AS answered
+  FROM obt o LEFT JOIN answers a ON a.ticket_id = o.ticket_id
+       LEFT JOIN sla_targets s ON s.region = o.investor_region AND s.priority = o.priority
+  WHERE o.ticket_id IN (SELECT ticket_id FROM ev)
+),
+days AS (
+  SELECT ticket_id, unnest(generate_series(date_trunc('day', opened), date_trunc('day', answered), INTERVAL 1 DAY)) AS day
+  FROM waits WHERE answered > opened
+),
+spent AS (
+  SELECT d.ticket_id, sum(greatest(0, date_diff('microsecond', greatest(w.opened, d.day + INTERVAL 9 HOUR),
+                                                least(w.answered, d.day + INTERVAL 18 HOUR)))) / 3600000000.0 AS hours
+  FROM days d JOIN waits w ON w.ticket_id = d.ticket_id GROUP BY d.ticket_id
+)
+""", """
+SELECT w.ticket_id, w.investor_region, w.priority, w.first_response_at,
+       CASE WHEN w.answered IS NOT NULL THEN coalesce(s.hours, 0) END AS local_hours_waited, w.target_hours,
+       CASE WHEN w.answered IS NOT NULL THEN coalesce(s.hours, 0) END > w.target_hours AS breached
+FROM waits w LEFT JOIN spent s ON s.ticket_id = w.ticket_id""")
+
 STATUS_TRANSITION_COUNTS_SQL = _events("""
 SELECT ticket_id, count(*) AS events, count(*) FILTER (WHERE prev IS NOT NULL AND prev IS DISTINCT FROM status)
          AS transitions, count(DISTINCT status) AS distinct_statuses

@@ -9,8 +9,12 @@ third of all nodes stays one aggregate key, combined map-side.
 alternating two steps until nothing changes. In the first, each node links its
 larger neighbours to the smallest node it knows; in the second, it does so
 with its smaller neighbours and itself. Paths fold up, so that a chain of n
-nodes takes about log(n) rounds. The edges are checkpointed after each round;
-a count and a checksum are all that reaches the driver.
+nodes takes about log(n) rounds. The edges are stored after each round, those of
+the round before are removed, and a count and a checksum are all that reaches the driver.
+
+``nearest_sources`` spreads from many starting nodes at once, one link further in
+each round. Only nodes reached in the last round and groups not yet passed take
+part, so all rounds together read each membership a few times.
 
 ``label_propagation`` finds communities on a weighted bipartite graph: groups
 and nodes in turn adopt the label with the largest total weight among their
@@ -22,16 +26,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import shared_dir
+from ..config import remove_own_dir, run_dir, shared_dir
 from .ranking import best_per_group
 
 
 def component_roots(edges: DataFrame, a: str, b: str) -> DataFrame:
     """(node, root): the smallest node that each linked node can reach; nodes without a link have no row."""
-    shared_dir(edges.sparkSession)
+    spark, folders = edges.sparkSession, []
 
     def stored(df: DataFrame) -> tuple[DataFrame, tuple]:
-        df = df.where("u > v").distinct().checkpoint()
+        folders.append(run_dir(spark, "component-links"))
+        df.where("u > v").distinct().write.parquet(folders[-1])
+        if len(folders) > 1:
+            remove_own_dir(spark, folders.pop(0))
+        df = spark.read.parquet(folders[-1])
         return df, tuple(df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
     links, mark = stored(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")))
@@ -66,6 +74,25 @@ def connected_components(nodes: DataFrame, node: str, memberships: DataFrame, gr
                                               "component_size")
 
 
+def nearest_sources(sources: DataFrame, memberships: DataFrame, node: str, group: str) -> DataFrame:
+    """(node, hops, source): the fewest links from each node to one of ``sources``, and the smallest such source.
+
+    Nodes that share a group are linked. Sources are at distance 0 from
+    themselves; nodes that no source reaches have no row.
+    """
+    shared_dir(memberships.sparkSession)
+    open_groups = memberships.select(F.col(node).alias("_n"), F.col(group).alias("_g")).dropna().distinct().checkpoint()
+    last = sources.select(F.col(node).alias("_n"), F.col(node).alias("_s"), F.lit(0).alias("_h")).dropna().distinct().checkpoint()
+    reached = last
+    while last.limit(1).count():
+        passed = open_groups.join(last, "_n").groupBy("_g").agg(F.min("_s").alias("_s"), (F.min("_h") + 1).alias("_h")).checkpoint()
+        found = open_groups.join(passed, "_g").groupBy("_n").agg(F.min("_s").alias("_s"), F.min("_h").alias("_h"))
+        last = found.join(reached, "_n", "left_anti").checkpoint()
+        reached = reached.unionByName(last).checkpoint()
+        open_groups = open_groups.join(passed, "_g", "left_anti").checkpoint()
+    return reached.select(F.col("_n").alias(node), F.col("_h").alias("hops"), F.col("_s").alias("source"))
+
+
 def label_propagation(edges: DataFrame, node: str, group: str, weight: str) -> DataFrame:
     """(node, community): weighted label propagation on a bipartite node-group graph.
 

@@ -70,6 +70,33 @@ def resolve_identity(records: DataFrame, record_id: str, candidates: DataFrame,
     return records.join(winner, record_id, "left")
 
 
+def late_identities(records: DataFrame, record_id: str, record_day: Column, candidates: DataFrame, known_since: Column,
+                    rules: Sequence[IdentityRule], prefer: Sequence[Column], payload: Sequence[str],
+                    rule_col: str = "match_rule") -> DataFrame:
+    """Records that match a candidate now, but matched none of those known on their own day.
+
+    ``known_since`` is the day from which a candidate can be matched, NULL for
+    ever. For each (rule, key), the earliest such day is kept beside the best candidate, so
+    a record is late if all of its keys were first seen after it. Returns
+    ``record_id``, ``rule_col`` and the payload, as ``resolve_identity`` gives them.
+    """
+    always = F.lit("0001-01-01").cast("date")
+    cand_keys = F.array(*[F.struct(F.lit(i).alias("_rule"), r.candidate_key.alias("_key")) for i, r in enumerate(rules)])
+    order = [f"_o{j}" for j in range(len(prefer))]
+    best = (candidates.select(F.inline(cand_keys), F.coalesce(known_since, always).alias("_since"),
+                              *[p.alias(o) for p, o in zip(prefer, order)], *payload)
+                      .where(F.col("_key").isNotNull())
+                      .groupBy("_rule", "_key").agg(F.min("_since").alias("_since"), F.min(F.struct(*order, *payload)).alias("_c")))
+    keys = F.array(*[F.struct(F.lit(i).alias("_rule"), r.record_key.alias("_key")) for i, r in enumerate(rules)])
+    probes = records.select(F.col(record_id), record_day.alias("_day"), F.inline(keys)).where(F.col("_key").isNotNull())
+    found = (probes.join(best, ["_rule", "_key"]).groupBy(record_id, "_day")
+                   .agg(F.min("_since").alias("_since"), F.min(F.struct("_rule", "_c")).alias("_w"))
+                   .where(F.col("_since") > F.col("_day")))
+    names = F.array(*[F.lit(r.name) for r in rules])
+    return found.select(record_id, F.element_at(names, F.col("_w._rule") + 1).alias(rule_col),
+                        *[F.col(f"_w._c.{c}").alias(c) for c in payload])
+
+
 def _all_grams(col: str, q: int) -> str:
     """SQL: (length, gram) structs for every distinct substring of ``col`` of length 1..q."""
     parts = [f"transform(array_distinct(transform(sequence(1, greatest(length({col}) - {k} + 1, 1)), "

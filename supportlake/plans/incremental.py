@@ -1,12 +1,13 @@
-"""Full builds, daily delete-and-insert loads and resumable backfills of the two marts.
+"""Full builds, daily delete-and-insert loads and resumable backfills of the stored marts.
 
-Both marts are keyed tables (see ``sources.sinks``) keyed by ticket_id.
+The fact and the analysis table are keyed tables (see ``sources.sinks``) keyed by
+ticket_id. A third table keeps totals per investor and day (see ``plans.activity``).
 
 ``load_day`` loads the tickets created on one date: their fact rows replace
-stored rows with the same ticket_id, then their analysis rows are computed
-against the *whole* stored fact table (so history features see every stored
-row of the investor) and replace stored analysis rows by ticket_id. Rows of
-other days are untouched, and re-running a day changes nothing.
+stored rows with the same ticket_id, then their analysis rows do. An investor's
+history is taken from the totals of the other days and the stored tickets of the
+day itself, so a load reads neither mart as a whole. Rows of other days are
+untouched, and re-running a day changes nothing.
 
 ``load_range`` does the same for a run of consecutive dates in one pass. Its
 history features are taken *as of each row's own creation date*: the lifetime
@@ -29,9 +30,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import read_text, write_text
-from ..sources.sinks import read_table, upsert, write_table
-from ..plans.staging import clean_tickets
+from ..config import read_text, remove_own_dir, run_dir, shared_dir, write_text
+from ..sources.sinks import read_keys, read_table, table_exists, upsert, write_table
+from .activity import daily_totals, history_from_totals, month_bucket
+from .intermediate import REQUESTER_TICKET_COLUMNS as TICKET_COLUMNS, late_requesters
+from .staging import clean_tickets
 from .warehouse import Warehouse
 
 
@@ -48,6 +51,10 @@ class MartPaths:
     def analysis(self) -> str:
         return f"{self.root}/ticket_analysis"
 
+    @property
+    def activity(self) -> str:
+        return f"{self.root}/investor_activity"
+
     def progress(self, start: dt.date, end: dt.date) -> str:
         return f"{self.root}/_backfill-{start.isoformat()}-{end.isoformat()}"
 
@@ -66,23 +73,60 @@ def build_fact(w: Warehouse, paths: MartPaths) -> DataFrame:
 
 
 def build_analysis(w: Warehouse, paths: MartPaths) -> DataFrame:
-    """Full build of the analysis table from the stored fact table; returns the stored table."""
+    """Full build of the analysis table and the daily totals from the stored fact table; returns the analysis table."""
     fact = read_table(w.spark, paths.fact)
     write_table(w.analysis_from(fact), paths.analysis, "ticket_id", sort_by=["created_at", "ticket_id"])
-    return read_table(w.spark, paths.analysis)
+    analysis = read_table(w.spark, paths.analysis)
+    write_table(daily_totals(analysis), paths.activity, ["investor_id", "activity_date"], bucket=month_bucket())
+    return analysis
 
 
-def _load(w: Warehouse, paths: MartPaths, raw_tickets: DataFrame, cumulative_by_day: bool,
-          refresh_history: bool = False) -> None:
-    batch_ids = raw_tickets.select("ticket_id").distinct()
-    upsert(w.spark, w.fact_from(clean_tickets(raw_tickets)), paths.fact, "ticket_id")
-    fact = read_table(w.spark, paths.fact)
+def _stored_totals(w: Warehouse, paths: MartPaths) -> DataFrame:
+    """The totals per investor and day; made from the analysis table if it was stored without them."""
+    if not table_exists(w.spark, paths.activity):
+        if not table_exists(w.spark, paths.analysis):
+            return w.spark.createDataFrame([], "investor_id string, activity_date date, tickets long")
+        _store_totals(w, paths, daily_totals(read_table(w.spark, paths.analysis)))
+    return read_table(w.spark, paths.activity)
+
+
+def _store_totals(w: Warehouse, paths: MartPaths, totals: DataFrame, dates: list[dt.date] | None = None) -> None:
+    """Replace the totals of some dates, or all of them."""
+    gone = None if dates is None else w.spark.createDataFrame([(d,) for d in dates], "activity_date date")
+    upsert(w.spark, totals, paths.activity, ["investor_id", "activity_date"], bucket=month_bucket(), delete=gone)
+
+
+def load_tickets(w: Warehouse, paths: MartPaths, raw_tickets: DataFrame, cumulative_by_day: bool = False,
+                 refresh_history: bool = False) -> None:
+    """Delete-and-insert some raw tickets into all stored marts; see ``load_day`` and ``load_range``."""
+    spark = w.spark
+    staged = run_dir(spark, "loaded-facts")
+    w.fact_from(clean_tickets(raw_tickets)).write.parquet(staged)
+    batch = spark.read.parquet(staged)
+    ids = batch.select("ticket_id")
+    totals = _stored_totals(w, paths)
+    # A ticket may have been stored under another date before; that date's totals change too.
+    before = read_keys(spark, paths.fact, "ticket_id", ids)
+    dates = batch.select("created_date_key")
+    if "created_date_key" in before.columns:
+        dates = dates.union(before.select("created_date_key"))
+    dates = sorted(r[0] for r in dates.distinct().collect() if r[0] is not None)  # calendar dates, so a bounded list
+    upsert(spark, batch, paths.fact, "ticket_id")
+    fact = read_table(spark, paths.fact)
     if refresh_history:
         # Every stored row of the batch's investors gets fresh history features.
-        investors = fact.join(batch_ids, "ticket_id", "left_semi").select("investor_id").distinct()
-        batch_ids = batch_ids.unionByName(fact.join(investors, "investor_id", "left_semi").select("ticket_id"))
-    rows = w.analysis_from(fact, only=batch_ids, cumulative_by_day=cumulative_by_day)
-    upsert(w.spark, rows, paths.analysis, "ticket_id")
+        investors = batch.select("investor_id").distinct()
+        rows = w.analysis_from(fact, only=ids.unionByName(fact.join(investors, "investor_id", "left_semi").select("ticket_id")),
+                               cumulative_by_day=cumulative_by_day)
+    else:
+        same_days = fact.where(F.col("created_date_key").isin(dates) & F.col("investor_id").isNotNull()).select(
+            "ticket_id", "investor_id", "created_at").join(batch.select("investor_id").distinct(), "investor_id", "left_semi")
+        history = history_from_totals(same_days, totals.where(~F.col("activity_date").isin(dates)), cumulative_by_day)
+        rows = w.analysis_from(batch, history=history)
+    upsert(spark, rows, paths.analysis, "ticket_id", delete=None if refresh_history else ids)
+    changed = read_table(spark, paths.analysis).where(F.to_date("created_at").isin(dates))
+    _store_totals(w, paths, daily_totals(changed), dates)
+    remove_own_dir(spark, staged)
 
 
 def load_day(w: Warehouse, paths: MartPaths, run_date: dt.date | None = None,
@@ -97,12 +141,56 @@ def load_day(w: Warehouse, paths: MartPaths, run_date: dt.date | None = None,
     raw = w.sources.tickets
     if run_date is not None:
         raw = raw.where(_created_between(run_date, run_date))
-    _load(w, paths, raw, cumulative_by_day=False, refresh_history=refresh_history)
+    load_tickets(w, paths, raw, refresh_history=refresh_history)
 
 
 def load_range(w: Warehouse, paths: MartPaths, start: dt.date, end: dt.date) -> None:
     """Load the creation dates ``start``..``end`` (inclusive) in one pass, history as of each day."""
-    _load(w, paths, w.sources.tickets.where(_created_between(start, end)), cumulative_by_day=True)
+    load_tickets(w, paths, w.sources.tickets.where(_created_between(start, end)), cumulative_by_day=True)
+
+
+def relink_late_tickets(w: Warehouse, paths: MartPaths) -> DataFrame:
+    """Link stored tickets that came before their investor's profile; returns all such tickets.
+
+    Only those still unresolved in the stored fact table are loaded again, into
+    all marts, so a repeated run changes nothing.
+    """
+    shared_dir(w.spark)
+    late = late_requesters(w.tickets, w.investors, w.managers).checkpoint()
+    waiting = read_keys(w.spark, paths.fact, "ticket_id", late.select("ticket_id")).where(F.col("investor_id").isNull())
+    todo = waiting.select("ticket_id").checkpoint()
+    if todo.limit(1).count():
+        load_tickets(w, paths, w.sources.tickets.join(todo, "ticket_id", "left_semi"))
+    return late
+
+
+def changed_dates(w: Warehouse, paths: MartPaths) -> DataFrame:
+    """(load_date, new_tickets, changed_tickets): creation dates whose tickets differ from the stored fact table.
+
+    Only a digest of each row is compared. It covers the cleaned ticket columns and
+    where they are NULL, since hashes pass over NULLs.
+    """
+    def digest(tickets: DataFrame) -> DataFrame:
+        empty = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in TICKET_COLUMNS])
+        return tickets.select("ticket_id", F.to_date("created_at").alias("load_date"),
+                              F.xxhash64(*TICKET_COLUMNS, empty).alias("_a"), F.hash(*TICKET_COLUMNS, empty).alias("_b"))
+
+    now = digest(w.tickets)
+    stored = digest(read_table(w.spark, paths.fact)).select("ticket_id", F.col("_a").alias("_x"), F.col("_b").alias("_y"))
+    both = now.join(stored, "ticket_id", "left")
+    is_new = F.col("_x").isNull()
+    return (both.where(is_new | (F.col("_a") != F.col("_x")) | (F.col("_b") != F.col("_y")))
+                .groupBy("load_date").agg(F.count_if(is_new).alias("new_tickets"), F.count_if(~is_new).alias("changed_tickets")))
+
+
+def reload_changed_dates(w: Warehouse, paths: MartPaths) -> DataFrame:
+    """Load the dates with new or changed tickets again, and no others; returns them with their numbers."""
+    shared_dir(w.spark)
+    found = changed_dates(w, paths).checkpoint()
+    dates = [r[0] for r in found.select("load_date").collect()]  # calendar dates, so a bounded list
+    if dates:
+        load_tickets(w, paths, w.sources.tickets.where(F.to_date("created_at").isin(dates)))
+    return found
 
 
 def creation_date_bounds(w: Warehouse) -> tuple[dt.date, dt.date] | None:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.countries import alias_code
 from ..functions.text import blank_to_null, match_key, name_key
-from ..operators.linkage import IdentityRule, lookup_first, match_labels, resolve_identity
+from ..operators.linkage import IdentityRule, late_identities, lookup_first, match_labels, resolve_identity
 from ..operators.ranking import latest_first
 
 REQUESTER_TICKET_COLUMNS = (
@@ -68,12 +68,8 @@ def resolve_countries(investors: DataFrame, countries: DataFrame, aliases: DataF
     )
 
 
-def resolve_requesters(tickets: DataFrame, investors: DataFrame, managers: DataFrame) -> DataFrame:
-    """Clean tickets linked to one clean investor by email, manager email, then name.
-
-    Within the winning rule the investor with the latest ``created_at`` wins
-    (NULL counting as latest), then the lowest investor_id. Blank keys never match.
-    """
+def _requester_matching(investors: DataFrame, managers: DataFrame) -> tuple[DataFrame, list[IdentityRule], list[Column]]:
+    """Candidates, ordered rules and preference within a rule for linking requesters to investors."""
     cand = investors.join(
         managers.select(F.col("rm_id").alias("relationship_manager_id"), F.col("email").alias("_rm_email")),
         "relationship_manager_id", "left")
@@ -82,7 +78,16 @@ def resolve_requesters(tickets: DataFrame, investors: DataFrame, managers: DataF
         IdentityRule("rm_email", match_key("requester_email"), match_key("_rm_email")),
         IdentityRule("name", name_key("requester_name"), match_key("full_name")),
     ]
-    prefer = [*latest_first("created_at"), F.col("investor_id")]
+    return cand, rules, [*latest_first("created_at"), F.col("investor_id")]
+
+
+def resolve_requesters(tickets: DataFrame, investors: DataFrame, managers: DataFrame) -> DataFrame:
+    """Clean tickets linked to one clean investor by email, manager email, then name.
+
+    Within the winning rule the investor with the latest ``created_at`` wins
+    (NULL counting as latest), then the lowest investor_id. Blank keys never match.
+    """
+    cand, rules, prefer = _requester_matching(investors, managers)
     payload = ["investor_id", "entity_id", "relationship_manager_id"]
     linked = resolve_identity(tickets, "ticket_id", cand, rules, prefer, payload, rule_col="_method")
     found = F.col("investor_id").isNotNull()
@@ -96,6 +101,20 @@ def resolve_requesters(tickets: DataFrame, investors: DataFrame, managers: DataF
     )
 
 
+def late_requesters(tickets: DataFrame, investors: DataFrame, managers: DataFrame) -> DataFrame:
+    """Tickets that no investor known on their creation day matches, but a later profile does.
+
+    Returns ticket_id, investor_id, resolution_method and days_late: the days from
+    the ticket to that investor's profile.
+    """
+    cand, rules, prefer = _requester_matching(investors, managers)
+    day = F.to_date("created_at")
+    late = late_identities(tickets, "ticket_id", day, cand, day, rules, prefer, ["investor_id", "created_at"], "resolution_method")
+    own = tickets.select("ticket_id", day.alias("_day"))
+    return late.join(own, "ticket_id").select(
+        "ticket_id", "investor_id", "resolution_method", F.date_diff(F.to_date("created_at"), "_day").alias("days_late"))
+
+
 def partner_label_matches(tickets: DataFrame, partners: DataFrame) -> DataFrame:
     """(partner_label, partner_id, partner_name) for each distinct clean label with a match.
 

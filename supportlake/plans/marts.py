@@ -84,6 +84,13 @@ def _geography(countries: DataFrame) -> DataFrame:
         F.col("timezone_offset_hours").alias("investor_timezone_offset_hours"))
 
 
+def investor_places(investors: DataFrame, resolved_countries: DataFrame, countries: DataFrame) -> DataFrame:
+    """(investor_id, and the columns of the country that the investor's country text stands for)."""
+    text = resolved_countries.select(F.col("source_country_name").alias("country"), "place_id")
+    return (investors.select("investor_id", "country").join(text, "country").drop("country")
+                     .join(_geography(countries), "place_id"))
+
+
 def nearest_closes(fact_rows: DataFrame, closes: DataFrame, tolerance_days: int = 30) -> DataFrame:
     """Per fact row with a partner: the partner's nearest close within the tolerance.
 
@@ -119,26 +126,28 @@ def history_features(rows: DataFrame, cumulative_by_day: bool = False) -> DataFr
 
 def ticket_analysis(fact: DataFrame, resolved_countries: DataFrame, countries: DataFrame,
                     closes: DataFrame, only: DataFrame | None = None,
-                    cumulative_by_day: bool = False, tolerance_days: int = 30) -> DataFrame:
+                    cumulative_by_day: bool = False, tolerance_days: int = 30,
+                    history: DataFrame | None = None) -> DataFrame:
     """Resolved fact rows with geography, local hour, nearest close, calendar and history.
 
     ``fact`` is the whole stored fact table: history features always look at
     every stored row of an investor. ``only`` (ticket_ids) limits the rows
-    returned; their investors' full histories are still used. The fact is
+    returned; their investors' full histories are still used. With ``history``
+    (as from ``history_features``), ``fact`` needs only hold the rows returned. The fact is
     read by several branches, so pass a stored or checkpointed table rather
     than a lazy pipeline, which Spark would recompute once per branch.
     """
     resolved = fact.where(F.col("investor_id").isNotNull())
     rows = resolved if only is None else resolved.join(only.select("ticket_id"), "ticket_id", "left_semi")
-    history_base = resolved if only is None else resolved.join(
-        rows.select("investor_id").distinct(), "investor_id", "left_semi")
-    hist = history_features(history_base, cumulative_by_day)
+    if history is None:
+        history = history_features(resolved if only is None else resolved.join(
+            rows.select("investor_id").distinct(), "investor_id", "left_semi"), cumulative_by_day)
 
     place = resolved_countries.select(F.col("source_country_name").alias("country"), "place_id")
     a = (rows.join(place, "country", "left")
              .join(_geography(countries), "place_id", "left"))
     a = a.join(nearest_closes(rows, closes, tolerance_days).drop("partner_id", "close_id"), "ticket_id", "left")
-    a = a.join(hist, "ticket_id", "left")
+    a = a.join(history, "ticket_id", "left")
     ts = F.col("created_at")
     derived = {
         "investor_country_raw": F.col("country"),

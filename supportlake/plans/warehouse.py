@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import shared_dir
 from ..sources.raw import Sources, register_views
@@ -105,17 +106,33 @@ class Warehouse:
         return self.analysis_from(self.fact_table).checkpoint()
 
     def analysis_from(self, fact: DataFrame, only: DataFrame | None = None,
-                      cumulative_by_day: bool = False) -> DataFrame:
+                      cumulative_by_day: bool = False, history: DataFrame | None = None) -> DataFrame:
         return marts.ticket_analysis(fact, self.resolved_countries, self.countries, self.closes,
-                                     only=only, cumulative_by_day=cumulative_by_day)
-
-    def register_views(self) -> None:
-        """Register the cleaned and derived tables as temporary views named after them."""
-        register_views({
-            "clean_tickets": self.tickets, "clean_investors": self.investors, "clean_entities": self.entities,
-            "clean_partners": self.partners, "clean_relationship_managers": self.managers,
-            "clean_fund_closes": self.closes, "clean_countries": self.countries,
-            "enrich_investors": self.enriched_investors, "enrich_fund_closes": self.enriched_closes,
-            "resolve_countries": self.resolved_countries, "resolve_ticket_requesters": self.requesters,
-            "match_partner_labels": self.label_matches, "ticket_fact": self.fact,
-        })
+                                     only=only, cumulative_by_day=cumulative_by_day, history=history)
+
+    @cached_property
+    def located_tickets(self) -> DataFrame:
+        """Linked tickets with their investor's region and UTC offset, without the rest of the analysis table.
+
+        Columns: ticket_id, priority, created_at, investor_region, investor_timezone_offset_hours.
+        """
+        columns = ["ticket_id", "priority", "created_at", "investor_region", "investor_timezone_offset_hours"]
+        if self.stored:
+            return self.analysis_table.select(*columns)
+        linked = self.requesters.where(F.col("resolved_investor_id").isNotNull()).select(
+            "ticket_id", "priority", "created_at", F.col("resolved_investor_id").alias("investor_id"))
+        places = marts.investor_places(self.investors, self.resolved_countries, self.countries)
+        return linked.join(places, "investor_id", "left").select(*columns)
+
+    def register_views(self) -> list[str]:
+        """Register the cleaned and enriched tables as temporary views; returns their names."""
+        views = {
+            "stg_freshdesk_tickets": self.tickets, "stg_platform_investors": self.investors,
+            "stg_platform_entities": self.entities, "stg_platform_partners": self.partners,
+            "stg_platform_relationship_managers": self.managers, "stg_platform_fund_closes": self.closes,
+            "stg_seed_countries": self.countries, "int_investor_entity_enriched": self.enriched_investors,
+            "int_fund_close_commitments": self.enriched_closes, "int_country_resolved": self.resolved_countries,
+            "int_ticket_requester_resolved": self.requesters,
+        }
+        register_views(views)
+        return list(views)

@@ -1,29 +1,32 @@
 """Keyed Parquet tables with idempotent delete-and-insert by key.
 
-Plain Parquet has no DELETE or MERGE, so a keyed table is stored partitioned
-by a *key bucket* that never changes for a row: ``floor(key / width)`` for
-integer keys. A delete-and-insert replaces rows only by their own key, so a
-row never moves between buckets and no bucket is ever emptied by an upsert.
-An upsert therefore rewrites only the buckets that the batch touches:
-
-1. the stored rows of those buckets, minus the batch's keys, plus the batch,
-   are staged in a fresh folder below the shared folder (this also cuts the
-   lineage between reading and overwriting the same files);
-2. the staged buckets replace the stored ones with dynamic partition
-   overwrite.
-
-An overwrite removes a stored bucket before the new one takes its place, so a
-stop at that moment would lose rows. Therefore a note beside the table names the
-staged folder while the buckets are replaced. Whoever reads or updates the table
-next finds the note and finishes the replacement first.
+Plain Parquet has no DELETE or MERGE, so the rows of a keyed table lie in *key
+buckets* that never change for a key: ``floor(key / width)`` for integer keys. A
+delete-and-insert writes the touched buckets anew and leaves the others alone.
+
+Files are never changed once written. Each write puts its buckets into a new
+folder and then, as its last step, adds a numbered note to ``_versions`` that names
+the folder of every bucket and the columns. Readers follow the last complete note:
+
+* a stop at any moment leaves the last version as it was, the first write included;
+* a reader is not disturbed by a load that runs at the same time;
+* of two writers that began with the same version, the second fails instead of
+  undoing the first, and can simply run again;
+* a table without rows still has its columns.
+
+Buckets that no version needs any more can be deleted by whoever keeps the
+storage; ``unused_folders`` lists them.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..config import path_exists, read_text, remove_own_dir, run_dir, write_text
+from ..config import list_names, read_text, remove_own_dir, run_dir, write_text
 
 BUCKET_COLUMN = "key_bucket"
 DEFAULT_BUCKET_WIDTH = 1_000_000
@@ -33,76 +36,116 @@ def key_bucket(key: str, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
     return F.floor(F.col(key) / F.lit(width)).cast("long")
 
 
-def write_table(df: DataFrame, path: str, key: str, width: int = DEFAULT_BUCKET_WIDTH,
-                sort_by: list[str] | None = None) -> None:
-    """Write ``df`` as a keyed table in full, replacing whatever ``path`` held."""
-    out = df.withColumn(BUCKET_COLUMN, key_bucket(key, width)).hint("rebalance", BUCKET_COLUMN)
-    out = out.sortWithinPartitions(*(sort_by or [key]))
-    out.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
+def _last_version(spark: SparkSession, path: str) -> tuple[int, dict | None]:
+    """(number for the next version, last complete note or None)."""
+    numbers = sorted((int(name) for name in list_names(spark, f"{path}/_versions") if name.isdigit()), reverse=True)
+    for number in numbers:
+        try:
+            return numbers[0] + 1, json.loads(read_text(spark, f"{path}/_versions/{number:012}") or "")
+        except ValueError:  # its writer was stopped
+            continue
+    return (numbers[0] + 1 if numbers else 0), None
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a keyed table without its bucket column."""
-    finish_upsert(spark, path)
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+def _commit(spark: SparkSession, path: str, number: int, schema: StructType, buckets: dict[str, str]) -> None:
+    columns = StructType([f for f in schema.fields if f.name != BUCKET_COLUMN])
+    write_text(spark, f"{path}/_versions/{number:012}", json.dumps({"columns": columns.jsonValue(), "buckets": buckets}), replace=False)
+
+
+def _write_buckets(spark: SparkSession, df: DataFrame, path: str, number: int, sort_by: list[str]) -> dict[str, str]:
+    """Write rows with a bucket column into a new folder; returns each bucket's folder below ``path``."""
+    own = run_dir(spark, "rows").rsplit("-", 1)[1]
+    folder = f"rows-{number:012}-{own}"
+    (df.hint("rebalance", BUCKET_COLUMN).sortWithinPartitions(BUCKET_COLUMN, *sort_by)
+       .write.partitionBy(BUCKET_COLUMN).parquet(f"{path}/{folder}"))
+    prefix = f"{BUCKET_COLUMN}="
+    return {name[len(prefix):]: f"{folder}/{name}" for name in list_names(spark, f"{path}/{folder}") if name.startswith(prefix)}
 
 
-def _replace_buckets(spark: SparkSession, stage: str, path: str) -> None:
-    (spark.read.parquet(stage).hint("rebalance", BUCKET_COLUMN)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COLUMN).parquet(path))
-    write_text(spark, f"{path.rstrip('/')}.pending", "")
+def _read(spark: SparkSession, path: str, note: dict, buckets: list[str] | None = None) -> DataFrame:
+    schema = StructType.fromJson(note["columns"])
+    folders = [f"{path}/{folder}" for bucket, folder in note["buckets"].items() if buckets is None or bucket in buckets]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def finish_upsert(spark: SparkSession, path: str) -> None:
-    """Put staged buckets in place if an earlier upsert was stopped while it did so."""
-    stage = read_text(spark, f"{path.rstrip('/')}.pending")
-    if stage:
-        _replace_buckets(spark, stage, path)
+def write_table(df: DataFrame, path: str, key: str | list[str], width: int = DEFAULT_BUCKET_WIDTH,
+                sort_by: list[str] | None = None, bucket: Column | None = None) -> None:
+    """Write ``df`` as a keyed table in full, replacing whatever ``path`` held. For ``key`` and ``bucket`` see ``upsert``."""
+    spark, path = df.sparkSession, path.rstrip("/")
+    number, _ = _last_version(spark, path)
+    keys = [key] if isinstance(key, str) else list(key)
+    out = df.withColumn(BUCKET_COLUMN, bucket.cast("long") if bucket is not None else key_bucket(keys[0], width))
+    _commit(spark, path, number, df.schema, _write_buckets(spark, out, path, number, sort_by or keys))
 
 
-def _key_list(key: str | list[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return _last_version(spark, path.rstrip("/"))[1] is not None
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The last complete version of a keyed table. It stays readable while later versions are written."""
+    path = path.rstrip("/")
+    _, note = _last_version(spark, path)
+    if note is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return _read(spark, path, note)
+
+
+def read_keys(spark: SparkSession, path: str, key: str, keys: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """The stored rows whose integer ``key`` occurs in ``keys``; only their buckets are read. No rows if there is no table."""
+    _, note = _last_version(spark, path.rstrip("/"))
+    if note is None:
+        return spark.createDataFrame([], keys.schema)
+    touched = [str(r[0]) for r in keys.select(key_bucket(key, width)).distinct().collect()]
+    return _read(spark, path.rstrip("/"), note, touched).join(keys.select(key), key, "left_semi")
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of rows below ``path`` that the last version does not read."""
+    path = path.rstrip("/")
+    _, note = _last_version(spark, path)
+    used = set(note["buckets"].values()) if note else set()
+    folders = [name for name in list_names(spark, path) if name.startswith("rows-")]
+    return [f"{path}/{folder}/{name}" for folder in folders for name in list_names(spark, f"{path}/{folder}")
+            if name.startswith(BUCKET_COLUMN) and f"{folder}/{name}" not in used]
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str],
-           width: int = DEFAULT_BUCKET_WIDTH, bucket: Column | None = None) -> None:
+           width: int = DEFAULT_BUCKET_WIDTH, bucket: Column | None = None, delete: DataFrame | None = None) -> None:
     """Delete-and-insert ``batch`` into the keyed table at ``path`` by ``key``.
 
     ``key`` is one integer column (bucketed by ``width``) or several columns
     with an explicit ``bucket`` expression that never changes for a key.
     Key columns may hold NULL, which matches NULL. Repeated keys within the
     batch count once. A missing table is created from the batch.
+
+    Stored rows with a key of the batch go. ``delete`` may name others instead:
+    the rows that equal one of its rows in all its columns, from which ``bucket``
+    must follow as well.
     """
-    keys = _key_list(key)
-    bucket_expr = bucket if bucket is not None else key_bucket(keys[0], width)
-    batch = batch.dropDuplicates(keys).withColumn(BUCKET_COLUMN, bucket_expr.cast("long"))
-    finish_upsert(spark, path)
-    if not path_exists(spark, path):
-        out = batch.hint("rebalance", BUCKET_COLUMN).sortWithinPartitions(*keys)
-        out.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
-        return
-    # The batch is computed once and staged, then read for both the bucket list and the merge.
-    incoming_dir = run_dir(spark, "upsert-batch")
-    batch.write.mode("overwrite").parquet(incoming_dir)
-    batch = spark.read.parquet(incoming_dir)
-    # The touched buckets are a short list of partition values, used for static pruning.
-    buckets = [r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect()]
-    if not buckets:
-        remove_own_dir(spark, incoming_dir)
+    keys = [key] if isinstance(key, str) else list(key)
+    path = path.rstrip("/")
+    bucket = (bucket if bucket is not None else key_bucket(keys[0], width)).cast("long")
+    number, note = _last_version(spark, path)
+    batch = batch.dropDuplicates(keys).withColumn(BUCKET_COLUMN, bucket)
+    if note is None:
+        _commit(spark, path, number, batch.schema, _write_buckets(spark, batch, path, number, keys))
         return
-    stored = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(buckets))
-    incoming = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        term = stored[k].eqNullSafe(incoming[f"_k_{k}"])
-        cond = term if cond is None else cond & term
-    kept = stored.join(incoming, cond, "left_anti")
-    merged = kept.unionByName(batch.select(*stored.columns))
-    stage = run_dir(spark, "upsert-stage")
-    (merged.hint("rebalance", BUCKET_COLUMN).sortWithinPartitions(*keys)
-     .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(stage))
-    write_text(spark, f"{path.rstrip('/')}.pending", stage)
-    _replace_buckets(spark, stage, path)
-    remove_own_dir(spark, stage)
-    remove_own_dir(spark, incoming_dir)
+    # The batch is computed once, then read for both the list of buckets and the merge.
+    incoming = run_dir(spark, "upsert-batch")
+    batch.write.parquet(incoming)
+    rows = spark.read.schema(batch.schema).parquet(incoming)
+    delete = rows.select(*keys, BUCKET_COLUMN) if delete is None else delete.withColumn(BUCKET_COLUMN, bucket)
+    touched = rows.select(BUCKET_COLUMN).union(delete.select(BUCKET_COLUMN)).distinct()
+    names = ["__HIVE_DEFAULT_PARTITION__" if r[0] is None else str(r[0]) for r in touched.collect()]
+    if names:
+        stored = _read(spark, path, note, names).withColumn(BUCKET_COLUMN, bucket)
+        gone = delete.select(*[F.col(c).alias(f"_k_{c}") for c in delete.columns])
+        same = F.lit(True)
+        for c in delete.columns:
+            same = same & stored[c].eqNullSafe(gone[f"_k_{c}"])
+        merged = stored.join(gone, same, "left_anti").unionByName(rows)
+        written = _write_buckets(spark, merged, path, number, keys)
+        left = {name: folder for name, folder in note["buckets"].items() if name not in names}
+        _commit(spark, path, number, batch.schema, left | written)
+    remove_own_dir(spark, incoming)

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-from supportlake.sources.schemas import RAW_TABLES
+from supportlake.sources.schemas import SCHEMAS
 
 
 def data_dir(sf: str) -> str:
@@ -18,7 +18,7 @@ def data_dir(sf: str) -> str:
 
 def duck(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con.execute(sql).df()
 

@@ -1,12 +1,12 @@
 """Daily loads are idempotent, batched ranges equal day-by-day loads, and backfills resume."""
 
 import datetime as dt
-import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from supportlake.config import write_text
 from supportlake.jobs import marts, reports
 from supportlake.plans.incremental import MartPaths, backfill, completed_dates, load_day, load_range
 from supportlake.plans.warehouse import Warehouse
@@ -99,17 +99,65 @@ def test_an_earlier_range_is_loaded_after_a_later_one(spark, tiny, busy_days):
     assert reports.tickets_by_region(spark, tiny, marts=target).count() > 0
 
 
-def test_a_stop_while_buckets_are_replaced_loses_no_row(spark, monkeypatch):
-    path = f"{tempfile.mkdtemp(prefix='keyed-')}/t"
-    rows = lambda ids, v: spark.createDataFrame([(i, v) for i in ids], "id long, v string")
-    sinks.upsert(spark, rows(range(10), "old"), path, "id")
+def _keyed(spark, ids, value):
+    return spark.createDataFrame([(i, value) for i in ids], "id long, v string")
+
+
+def _stored(spark, path):
+    return {r["id"]: r["v"] for r in read_table(spark, path).collect()}
+
+
+class Stopped(Exception):
+    pass
 
-    def stop(spark, stage, path):
-        shutil.rmtree(f"{path}/key_bucket=0")  # removed, and not yet replaced
-        raise RuntimeError("stopped")
+
+def _stop_at_commit(monkeypatch, write):
+    """Run ``write`` up to the moment in which its version would be noted."""
+    def stop(*args):
+        raise Stopped
 
     with monkeypatch.context() as m:
-        m.setattr(sinks, "_replace_buckets", stop)
-        with pytest.raises(RuntimeError):
-            sinks.upsert(spark, rows([3], "new"), path, "id")
-    assert {r["id"]: r["v"] for r in read_table(spark, path).collect()} == {i: "new" if i == 3 else "old" for i in range(10)}
+        m.setattr(sinks, "_commit", stop)
+        with pytest.raises(Stopped):
+            write()
+
+
+def test_a_stopped_write_changes_nothing(spark, monkeypatch):
+    path = f"{tempfile.mkdtemp(prefix='keyed-')}/t"
+    _stop_at_commit(monkeypatch, lambda: sinks.upsert(spark, _keyed(spark, range(3), "first"), path, "id"))
+    assert not sinks.table_exists(spark, path)
+    sinks.upsert(spark, _keyed(spark, range(10), "old"), path, "id")
+    _stop_at_commit(monkeypatch, lambda: sinks.upsert(spark, _keyed(spark, [3], "lost"), path, "id"))
+    assert _stored(spark, path) == dict.fromkeys(range(10), "old")
+    write_text(spark, f"{path}/_versions/{7:012}", '{"columns"')  # a note cut short
+    assert _stored(spark, path) == dict.fromkeys(range(10), "old")
+    sinks.write_table(_keyed(spark, range(5), "fresh"), path, "id")
+    assert _stored(spark, path) == dict.fromkeys(range(5), "fresh")
+    sinks.upsert(spark, _keyed(spark, [3, 2_000_000], "new"), path, "id", delete=_keyed(spark, [3, 4], "x").select("id"))
+    assert _stored(spark, path) == {0: "fresh", 1: "fresh", 2: "fresh", 3: "new", 2_000_000: "new"}
+
+
+def test_readers_and_writers_at_the_same_time(spark, monkeypatch):
+    path = f"{tempfile.mkdtemp(prefix='keyed-')}/t"
+    sinks.write_table(_keyed(spark, range(6), "old"), path, "id")
+    reader = read_table(spark, path)
+    sinks.upsert(spark, _keyed(spark, [1], "new"), path, "id")
+    assert {r["v"] for r in reader.collect()} == {"old"}
+    assert len(sinks.unused_folders(spark, path)) == 1
+    commit = sinks._commit
+
+    def second_writer_first(*args):
+        monkeypatch.setattr(sinks, "_commit", commit)
+        sinks.upsert(spark, _keyed(spark, [2], "second"), path, "id")
+        commit(*args)
+
+    monkeypatch.setattr(sinks, "_commit", second_writer_first)
+    with pytest.raises(Exception, match="(?i)exist"):
+        sinks.upsert(spark, _keyed(spark, [3], "third"), path, "id")
+    assert _stored(spark, path) == {0: "old", 1: "new", 2: "second", 3: "old", 4: "old", 5: "old"}
+
+
+def test_a_first_day_without_tickets_leaves_empty_marts(spark, tiny, busy_days):
+    target = tempfile.mkdtemp(prefix="marts-h-")
+    assert marts.daily_ticket_load(spark, tiny, dt.date(1999, 1, 1), target).count() == 0
+    assert marts.daily_ticket_load(spark, tiny, busy_days[0], target).count() > 0

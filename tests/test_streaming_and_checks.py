@@ -122,4 +122,4 @@ def test_streams_read_folders_of_part_files_and_resume(spark, tiny):
 def test_views_answer_sql(spark, tiny):
     w = Warehouse(spark, tiny)
     w.register_views()
-    assert spark.sql("SELECT count(*) FROM clean_tickets").first()[0] == w.tickets.count()
+    assert spark.sql("SELECT count(*) FROM stg_freshdesk_tickets").first()[0] == w.tickets.count()
