@@ -57,11 +57,15 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
-    """A toxicity score for each document; a fifth of all ids never takes part in training."""
+    """A toxicity score for each document, and whether it reaches the threshold of the document's language.
+
+    A fifth of all ids never takes part in training.
+    """
     docs = _table(spark, root, "documents")
     model = toxicity.fit_toxicity(docs, _table(spark, root, "labels"), fold("doc_id", 5) != 0)
-    return toxicity.score_toxicity(docs, model).select(
-        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return toxicity.with_toxicity(docs.select("doc_id", "lang", "text"), model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        (F.col("score") >= toxicity.threshold(model)).alias("rejected"))
 
 
 def documents_without_template_lines(spark: SparkSession, root: str) -> DataFrame:

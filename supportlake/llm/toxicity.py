@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import _LOWER, Hashed, mix, pieces, word_spans
-from .labelled import labelled_texts
+from .labelled import labelled_texts, one_label
 
 #: Labelled documents that a model is fitted on at most.
 TRAINING_ROWS = 12_000
@@ -151,10 +151,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column, label: str
         _coded, "label int, codes binary, doc_id long").toPandas()
     got = got.sort_values(["codes", "label"], ignore_index=True)  # whatever the order of tasks
     net = fit_network([np.frombuffer(c, np.int16).reshape(-1, 3) for c in got["codes"]], got["label"].to_numpy(float))
+    if "lang" not in docs.columns:
+        return net
+    # Texts are scored where they are read; only ids, languages and scores meet the labels.
     seen = docs.sparkSession.createDataFrame([(int(i),) for i in got["doc_id"].unique()], "doc_id long")
-    others = labelled_texts(docs, labels.join(F.broadcast(seen), "doc_id", "left_anti"), label, allowed, None)
-    counts = (with_toxicity(others.where("lang is not null"), net)
-              .groupBy("lang", "label", F.least(F.floor(F.col("score") * _BINS), F.lit(_BINS - 1)).alias("bin")).count().collect())
+    others = one_label(labels, label, allowed).join(F.broadcast(seen), "doc_id", "left_anti")
+    scored = with_toxicity(docs.where(allowed & F.col("lang").isNotNull()).select("doc_id", "lang", "text"), net).select("doc_id", "lang", "score")
+    counts = (scored.join(others, "doc_id").groupBy("lang", "label", F.least(F.floor(F.col("score") * _BINS), F.lit(_BINS - 1)).alias("bin")).count().collect())
     found = {lang: np.zeros((2, _BINS), int) for lang in {r["lang"] for r in counts}}
     for lang, toxic, at, n in counts:
         found[lang][int(toxic > 0), at] += n
@@ -167,23 +170,23 @@ def score_toxicity(docs: DataFrame, model: Network) -> DataFrame:
     return with_toxicity(docs.select("doc_id", "text"), model).select("doc_id", "score")
 
 
-def with_toxicity(docs: DataFrame, model: Network) -> DataFrame:
-    """``docs`` with ``score``; an existing column of that name is replaced."""
+def with_toxicity(docs: DataFrame, model: Network, name: str = "score") -> DataFrame:
+    """``docs`` with the score in a column ``name``; an existing column of that name is replaced."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("score").withColumn("text", F.col("text").cast("string"))
+    docs = docs.drop(name).withColumn("text", F.col("text").cast("string"))
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [sent.value.score(*word_buckets(offsets, data)) for _, offsets, data in pieces(batch.column(at), 1 << 19)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *scores]))], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *scores]))], [*batch.schema.names, name])
 
-    return docs.mapInArrow(run, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)
 
 
-def rejected(model: Network, lang: str = "lang", score: str = "score") -> Column:
-    """Whether the score reaches the threshold of the document's language; 0.5 for languages without one."""
+def threshold(model: Network, lang: str = "lang") -> Column:
+    """The score from which a document of this language counts as toxic; 0.5 for languages without a threshold."""
     out = F.lit(0.5)
-    for name, threshold in sorted(model.thresholds.items()):
-        out = F.when(F.col(lang) == name, threshold).otherwise(out)
-    return F.col(score) >= out
+    for name, own in sorted(model.thresholds.items()):
+        out = F.when(F.col(lang) == name, own).otherwise(out)
+    return out
