@@ -17,6 +17,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -32,7 +33,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMED = ("passw", "secret", "token", "api")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*KEY)-----((?:\s?\n[A-Za-z][A-Za-z0-9-]*:[^\n]*(?:\n[ \t][^\n]*)*)*)([A-Za-z0-9+/=\s]+)-----END \1-----")
+_MARK = re.compile(r"-----(BEGIN|END) ([A-Z ]*KEY)-----")
+_HEADER = re.compile(r"[A-Za-z][A-Za-z0-9-]*:")
+_BODY = re.compile(r"[A-Za-z0-9+/=\s]+")
 _ENCRYPTED = re.compile(r"(?s)Proc-Type:\s*4,\s*ENCRYPTED.*DEK-Info:\s*[A-Z0-9-]+,\s*[0-9A-Fa-f]{16,}")
 _OPENSSH = b"openssh-key-v1\0"
 #: DER keys are SEQUENCEs, so base64 begins with M and hexadecimal digits with 30; OpenSSH keys begin with their name.
@@ -90,6 +93,23 @@ def is_openssh_key(data: bytes) -> bool:
     return bool(keys) and 0 < number == len(keys) - 1 and all(_fields(k) for k in keys[:-1]) and len(keys[-1]) >= 8
 
 
+def _armoured(text: str) -> list[tuple[int, int, str, str]]:
+    """(start, end, headers, body) of each block between two marks of one kind of key."""
+    out, begin = [], None
+    for mark in _MARK.finditer(text):
+        if mark[1] == "BEGIN":
+            begin = mark
+        elif begin is not None and begin[2] == mark[2]:
+            lines, k = text[begin.end():mark.start()].split("\n"), 1
+            while k < len(lines) and not lines[0].strip() and (_HEADER.match(lines[k]) or k > 1 and lines[k][:1] in (" ", "\t")):
+                k += 1
+            headers, body = ("\n".join(lines[:k]), "\n".join(lines[k:])) if k > 1 else ("", "\n".join(lines))
+            if _BODY.fullmatch(body):
+                out.append((begin.start(), mark.end(), headers, body))
+            begin = None
+    return out
+
+
 def _is_armoured_key(headers: str, body: str) -> bool:
     data = _decoded(re.sub(r"\s", "", body))
     return is_key(data) or is_openssh_key(data) or bool(_ENCRYPTED.search(headers)) and len(data) >= 16 and len(data) % 8 == 0
@@ -122,10 +142,13 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    armoured = [m for m in _ARMOUR.finditer(text)] if "-----BEGIN " in text else []
-    found += [("key", *m.span()) for m in armoured if _is_armoured_key(m[2], m[3])]
-    found += [("key", *m.span()) for m in _ENCODED.finditer(text)
-              if not any(a.start() <= m.start() < a.end() for a in armoured) and (is_key(data := _decoded(m[0])) or is_openssh_key(data))]
+    armoured = _armoured(text) if "-----BEGIN " in text else []
+    found += [("key", start, end) for start, end, headers, body in armoured if _is_armoured_key(headers, body)]
+    starts = [start for start, *_ in armoured]
+    for m in _ENCODED.finditer(text):
+        block = bisect_right(starts, m.start()) - 1
+        if (block < 0 or m.start() >= armoured[block][1]) and (is_key(data := _decoded(m[0])) or is_openssh_key(data)):
+            found.append(("key", *m.span()))
     if "eyJ" in text:
         found += [("signed", *m.span()) for m in _SIGNED.finditer(text) if _has_header(m[0])]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
