@@ -18,7 +18,8 @@ a document is indexed by the start of its ordered set only:
    candidates, and the texts of candidates are compared in full. First each
    node meets one centre of its signatures, the likely original; then other
    centres; and last all candidates that are still in different components and
-   not ruled out by a bitmap of their shingles. A group of n near copies thus
+   not ruled out by a bitmap of their shingles, once for each set of nodes that
+   share signatures. A group of n near copies thus
    costs about n comparisons, not n * n.
 """
 
@@ -32,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import run_dir
+from ..config import remove_own_dir, run_dir
 from ..operators.graph import component_roots
 from .arrays import mix, pieces, shingle_sets
 
@@ -227,6 +228,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
                    .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
     left = link(closest, "closest")
     left = link(centred(left, [F.xxhash64("signature", "node")]).select(F.col("node").alias("a"), F.col("c.node").alias("b")).distinct(), "others")
+    # Texts that share a long passage have hundreds of signatures in common. Of signatures with the same nodes, one will do.
+    nodes = [F.count("*"), F.bit_xor(F.xxhash64("node")), F.bit_xor(F.xxhash64("node", F.lit(1)))]
+    alike = left.groupBy("signature").agg(*[c.alias(f"set{i}") for i, c in enumerate(nodes)])
+    left = left.join(alike.groupBy("set0", "set1", "set2").agg(F.min("signature").alias("signature")).select("signature"), "signature", "left_semi")
     left = left.select("signature", "node", "n", "root").join(parity, "node")
     right = left.select("signature", *[F.col(c).alias(f"{c}_b") for c in ["node", "n", "root", *_BITS]])
     # Bits that differ are shingles that only one of the sets has; similar sets have at most a ninth of n + n_b of those.
@@ -238,5 +243,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     first = first.drop("text_hash")
     linked = links.join(first.toDF("a", "id_a"), "a").join(first.toDF("b", "id_b"), "b")
     roots = component_roots(linked, "id_a", "id_b").toDF("first_id", "root")
-    return (members.join(first.join(roots, "first_id", "left"), "node", "left")
-                   .select("doc_id", "n_shingles", F.coalesce("root", "first_id", "doc_id").alias("component_id")))
+    groups = (members.join(first.join(roots, "first_id", "left"), "node", "left")
+                     .select("doc_id", "n_shingles", F.coalesce("root", "first_id", "doc_id").alias("component_id")))
+    result = run_dir(spark, "near-duplicate-groups")
+    groups.write.parquet(result)
+    remove_own_dir(spark, out)
+    return spark.read.parquet(result)
