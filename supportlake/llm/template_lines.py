@@ -2,10 +2,12 @@
 
 Lines are parsed as log lines are: a tree of fixed depth splits them by their
 number of tokens and then by their leading tokens, digits being one variable
-field. Each leaf holds a list of templates. The line found most often is the
-first template's example; lines that agree with it in most tokens belong to the
-template, and the other tokens are its variable fields. The most frequent line
-that is left gives the next template, until every line has one.
+field. A leaf holds any number of templates, and is never gathered in one place.
+Lines that agree in most tokens have at least one segment in common, if lines are
+cut into one segment more than they may have different tokens. So each line
+looks at the most frequent line with each of its segments, and joins the most
+frequent one that it does agree with. Lines joined in this way, step by step, follow
+one template; the tokens that differ are its variable fields.
 
 A template is boilerplate if it turns up in several different documents. Equal
 texts count once. A text made up almost wholly of recurring lines is taken for
@@ -19,12 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import run_dir
+from ..operators.graph import component_roots
 
 LEADING = 3
 #: Share of a text in recurring lines from which it counts as a near copy.
 COPIED = 0.8
-#: Lines of a leaf that are compared with each other at first; their templates are then compared across the leaf.
-_TOGETHER = 1_000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -36,26 +37,26 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.where(F.trim("line") != "").select("key", "at", share.alias("share"), "line", F.xxhash64(spaces, leading).alias("leaf"))
 
 
-def _with_example(lines: DataFrame, agreement: float) -> DataFrame:
-    """(leaf, n, tokens, example) for each of (leaf, part, n, tokens): the first template in its part of the leaf that it agrees with."""
-    def agree(a: Column, b: Column) -> Column:
-        return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= F.size(b) * agreement
+def _segment_keys(size: Column, agreement: float) -> Column:
+    """A key for each segment of ``tokens``; two lines of a leaf that agree in the share ``agreement`` have one in common."""
+    segments = size - F.ceil(size * agreement) + 1
+    start = lambda j: F.floor(j * size / segments).cast("int")
+    return F.transform(F.sequence(F.lit(0), (segments - 1).cast("int")),
+                       lambda j: F.xxhash64("leaf", j, F.slice("tokens", start(j) + 1, start(j + 1) - start(j))))
 
-    own = lines.groupBy("leaf", "part").agg(F.sort_array(F.collect_list(F.struct("n", "tokens")), asc=False).alias("own"))
-    examples = F.aggregate("own", F.array().cast("array<array<string>>"), lambda found, line: F.when(
-        F.exists(found, lambda example: agree(example, line["tokens"])), found).otherwise(F.concat(found, F.array(line["tokens"]))))
-    listed = own.withColumn("examples", examples).select("leaf", "examples", F.explode("own").alias("line"))
-    return listed.select("leaf", "line.*", F.filter("examples", lambda example: agree(example, F.col("line.tokens")))[0].alias("example"))
 
-
-def _templates(lines: DataFrame, agreement: float) -> DataFrame:
-    """(leaf, shape, template) for each different line of (leaf, n_leaf, shape), however many templates a leaf has."""
-    part = F.pmod(F.xxhash64("shape"), F.ceil(F.col("n_leaf") / _TOGETHER))
-    lines = lines.groupBy("leaf", "n_leaf", "shape").agg(F.count("*").alias("n")).select("leaf", part.alias("part"), "n", F.split("shape", " ").alias("tokens"))
-    near = _with_example(lines, agreement)
-    across = near.groupBy("leaf", "example").agg(F.sum("n").alias("n")).select("leaf", F.lit(0).alias("part"), "n", F.col("example").alias("tokens"))
-    across = _with_example(across, agreement).select("leaf", F.col("tokens").alias("example"), F.xxhash64("leaf", "example").alias("template"))
-    return near.join(across, ["leaf", "example"]).select("leaf", F.array_join("tokens", " ").alias("shape"), "template")
+def _templates(shapes: DataFrame, agreement: float) -> DataFrame:
+    """(leaf, shape, template) for each of (leaf, shape, n, id, tokens)."""
+    keyed = shapes.select("id", "n", F.explode(_segment_keys(F.size("tokens"), agreement)).alias("key"))
+    usual = (keyed.groupBy("key").agg(F.max(F.struct("n", "id")).alias("usual"), F.count("*").alias("lines")).where("lines > 1")
+                  .select("key", F.col("usual.id").alias("other")))
+    pairs = keyed.join(usual, "key").where("id != other").select("id", "other").distinct()
+    known = shapes.select(F.col("id").alias("other"), F.col("n").alias("n_other"), F.col("tokens").alias("theirs"))
+    same = F.size(F.filter(F.zip_with("tokens", "theirs", lambda x, y: x == y), lambda equal: equal))
+    joined = (pairs.join(shapes.select("id", "tokens"), "id").join(known, "other").where(same >= F.size("tokens") * agreement)
+                   .groupBy("id").agg(F.max(F.struct("n_other", "other")).alias("best")).select("id", "best.other"))
+    roots = component_roots(joined, "id", "other").toDF("id", "root")
+    return shapes.join(roots, "id", "left").select("leaf", "shape", F.coalesce("root", "id").alias("template"))
 
 
 def drop_template_lines(docs: DataFrame, text_column: str = "text", min_places: int = 5, agreement: float = 0.7) -> DataFrame:
@@ -63,8 +64,8 @@ def drop_template_lines(docs: DataFrame, text_column: str = "text", min_places:
 
     A template recurs if it is in ``min_places`` different documents or more, and
     these are at least half of the different texts that have it, near copies
-    included. A line belongs to a template if the share ``agreement`` of its
-    tokens equals the example's. Null and empty texts stay as they are; a text
+    included. A line joins another of its template if the share ``agreement`` of
+    their tokens is equal. Null and empty texts stay as they are; a text
     that consists of such lines becomes empty.
     """
     spark, out = docs.sparkSession, run_dir(docs.sparkSession, "template-lines")
@@ -76,8 +77,10 @@ def drop_template_lines(docs: DataFrame, text_column: str = "text", min_places:
     keyed = docs.withColumn("__key", F.xxhash64(text_column))
     lines = _lines(keyed.select(F.col("__key").alias("key"), F.col(text_column).alias("text")))
     busy = lines.groupBy("leaf").agg(F.count("*").alias("n_leaf")).where(F.col("n_leaf") >= min_places)
-    lines = stored(lines.join(busy, "leaf").select("key", "at", "share", "leaf", "n_leaf", F.regexp_replace("line", "[0-9]+", "0").alias("shape")), "lines")
-    parsed = stored(lines.join(_templates(lines, agreement), ["leaf", "shape"]).select("key", "at", "share", "template"), "parsed")
+    lines = stored(lines.join(busy, "leaf").select("key", "at", "share", "leaf", F.regexp_replace("line", "[0-9]+", "0").alias("shape")), "lines")
+    shapes = stored(lines.groupBy("leaf", "shape").agg(F.count("*").alias("n")).select(
+        "leaf", "shape", "n", F.xxhash64("leaf", "shape").alias("id"), F.split("shape", " ").alias("tokens")), "shapes")
+    parsed = stored(lines.join(_templates(shapes, agreement), ["leaf", "shape"]).select("key", "at", "share", "template"), "parsed")
     several = parsed.groupBy("template", "key").agg(F.lit(1)).groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_places)
     texts = (parsed.join(several.select("template"), "template").groupBy("key")
                    .agg(F.collect_set(F.struct("template", "at", "share")).alias("lines")))

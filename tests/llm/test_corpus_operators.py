@@ -1,8 +1,13 @@
 """Corpus operators against brute force on small tables that the tests build, odd rows included."""
 
 import hashlib
+import os
 import random
 import re
+import shutil
+import subprocess
+import sys
+import time
 from base64 import b64encode, urlsafe_b64encode
 from pathlib import Path
 
@@ -179,6 +184,15 @@ def test_a_leaf_has_several_templates(spark):
     assert [got[i] for i in range(36)] == [f"{a}\n{b}" for a, b in own]
 
 
+def test_a_leaf_may_hold_any_number_of_unlike_lines(spark):
+    rng = random.Random(34)
+    log = [f"This is a report of {prose(rng, 1)} and {prose(rng, 1)} for the whole office" for _ in range(9)]
+    unlike = [f"This is a {prose(rng, 9)}" for _ in range(20_000)]
+    texts = ["\n".join([*unlike[i * 20:i * 20 + 20], *log[i:i + 1]]) for i in range(1000)]
+    got = dict(template_lines.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)).collect())
+    assert [got[i] for i in range(1000)] == ["\n".join(unlike[i * 20:i * 20 + 20]) for i in range(1000)]
+
+
 def test_secrets_must_prove_their_structure():
     # All values are made up for the test.
     number = lambda n: b"\x02" + bytes([n]) + bytes(range(1, n + 1))
@@ -204,6 +218,28 @@ def test_openssh_and_encrypted_keys_are_found():
     assert not secrets.find_secrets(armour("OPENSSH", key[:-1])) and not secrets.find_secrets(armour("RSA", bytes(range(64))))
 
 
+def test_long_headers_take_no_longer_than_their_length():
+    # Made up for the test: a mark of a key, and a header that never ends.
+    text = "-----BEGIN RSA PRIVATE KEY-----\n" + "Comment: " + "a-b " * 250_000 + "\n x: y" * 50_000
+    begun = time.process_time()
+    assert secrets.find_secrets(text) == []
+    assert time.process_time() - begun < 5
+
+
+def test_the_next_document_is_found_whatever_the_ids(spark):
+    rng = random.Random(33)
+    ids = sorted({*(rng.randrange(-2**63, 2**63) for _ in range(300)), *range(5), 2**63 - 1, -2**63}, reverse=True)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.following for r in spots.with_next(docs, 20).collect()}
+    assert got == {i: f"text {j}" for i, j in zip(ids, ids[1:] + ids[:1])}
+
+
+def test_mixes_take_the_same_rows_of_a_repeated_id(spark):
+    docs = spark.createDataFrame([(i % 3 or None, f"{w} one two", "s") for i, w in enumerate(WORDS * 2)], "doc_id long, text string, source string")
+    taken = [{(r.text, r.doc_id, r.repeats) for r in mixing.mix_to_targets(docs.repartition(n), share=0.5).collect()} for n in (1, 5)]
+    assert taken[0] == taken[1]
+
+
 def test_fingerprints_cover_texts_without_common_words():
     rng = random.Random(15)
     sets = lambda *texts: list(spots.signature_sets(*joined(t.encode() for t in texts)))
@@ -237,6 +273,22 @@ def test_licences_are_recognised_in_other_spellings(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_copyright_lines_may_hold_a_plain_name(spark):
+    text = licenses.KNOWN_LICENSES[0][1]
+    owners = ["Copyright Jane Doe", "copyright: 2021-2024 Example Works", "© Example Works", "(c) 1999 Nobody", " * Copyright (C) Nobody"]
+    rows = [(i, f"{owner}\n\n{text}") for i, owner in enumerate(owners)] + [(90, "Copyright notice of nobody\n" + text), (91, "(c) you may not\n" + text)]
+    got = dict(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "whole_license").collect())
+    assert got == {i: "MIT" for i in range(len(owners))} | {90: None, 91: None}
+
+
+def test_licence_texts_load_from_a_zip(tmp_path):
+    source = Path(licenses.__file__).parent.parent
+    packed = shutil.make_archive(str(tmp_path / "packed"), "zip", source.parent, source.name)
+    count = "from supportlake.llm import licenses; print(len(licenses.KNOWN_LICENSES))"
+    found = subprocess.run([sys.executable, "-c", count], env=os.environ | {"PYTHONPATH": packed}, cwd=tmp_path, capture_output=True, text=True, check=True)
+    assert int(found.stdout) == len(licenses.KNOWN_LICENSES) > 60
+
+
 def test_whole_licence_texts_are_recognised(spark):
     files = sorted((Path(licenses.__file__).parent / "license_texts").glob("*.txt"))
     texts = {f.stem: f.read_text("utf-8") for f in files}
