@@ -91,6 +91,26 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
         yield Items(ids, texts)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text contains no benchmark item to 80% or more.
+
+    Each row is judged by its own text, so repeated and null ids don't matter. All columns stay.
+    """
+    at = docs.columns.index("text")
+    for items in _blocks(benchmark):
+        sent = docs.sparkSession.sparkContext.broadcast(items)
+
+        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                leaks = [first + text for first, offsets, data in pieces(batch.column(at)) for text, _, _ in _items_in(sent.value, offsets, data)]
+                clean = np.ones(len(batch), bool)
+                clean[leaks] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, containment) for each item that a document contains to 80% or more.
 

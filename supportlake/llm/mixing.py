@@ -66,14 +66,15 @@ def mix_to_targets(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     none. Sources in order of code points, null last, have the given weights in
     turn and share ``share`` times all words. No target exceeds ``most`` times
     the words of its source; what is over goes to the others by weight. Rows
-    with equal or null ids are separate documents. Columns that have one of the
+    with equal or null ids are separate documents, told apart by their texts. Columns that have one of the
     four new names are replaced; names that begin with two underscores are reserved.
     """
     new = ["words", "source_words", "source_target", "repeats"]
     docs = docs.drop(*new)
     columns = docs.columns
     docs = docs.withColumn("words", F.coalesce(F.regexp_count(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"))
-    mark = F.xxhash64(F.lit(seed), F.col(id_column))
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    mark = F.xxhash64(F.lit(seed), F.col(id_column), text)
     docs = docs.withColumn("__mark", mark).withColumn("__slice", F.pmod("__mark", F.lit(_SLICES)).cast("int")).withColumn("__source", F.col(source_column))
     counted = docs.groupBy(F.col("__source").alias("_source"), F.col("words").alias("size"), F.col("__slice").alias("slice")).agg(F.count("*").alias("n"))
 
@@ -101,7 +102,7 @@ def mix_to_targets(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     targets = targets.select(F.col("_source").alias("__of"), F.col("place").alias("__place"), "source_words", "source_target", F.col("whole").alias("__whole"))
     quota = quota.toDF("__place", "words", "__slice", "__quota")
     own = docs.join(targets, docs["__source"].eqNullSafe(targets["__of"]))
-    rank = F.row_number().over(Window.partitionBy("__place", "words", "__slice").orderBy("__mark", id_column))
+    rank = F.row_number().over(Window.partitionBy("__place", "words", "__slice").orderBy("__mark", id_column, F.xxhash64(text)))
     own = own.withColumn("__rank", rank).join(quota, ["__place", "words", "__slice"], "left")
     repeats = F.col("__whole") + F.coalesce((F.col("__rank") <= F.col("__quota")).cast("long"), F.lit(0))
     return own.withColumn("repeats", repeats.cast("int")).select(*columns, *new)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ ANCHORS = """a an and are as at be but by for from has have in is it not of on o
 _ANCHOR_HASHES = np.unique(word_hashes(*joined(w.encode() + b" " for w in ANCHORS))[0])
 #: A text with fewer anchors than one in so many words, and a stretch of more words than this without any, has anchors of its own.
 _SPARSE, _STRETCH = 10, 20
+#: Slices in which documents are put in order at most.
+SLICES = 10_000
 _IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
@@ -142,19 +145,23 @@ def similar_fingerprints(prints: DataFrame, percent: int = 80) -> DataFrame:
 def with_next(docs: DataFrame, per_slice: int = 5_000) -> DataFrame:
     """(doc_id, text, following) for each row: ``following`` is the text with the next smaller doc_id; after the last comes the first.
 
-    The ids are cut into slices of about ``per_slice`` if they are spread evenly.
+    The ids are cut at quantiles, into slices of about ``per_slice`` documents and at most ``SLICES``.
     Each slice is put in order by one task, and the first document of a slice is also
     sent to the slice before it, so texts are moved once. Null ids come last;
     rows with equal ids are ordered by their text.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    ends = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high, rows = ends[0] or 0, ends[1] or 0, ends[2]
-    width = max(1, -(-(high - low + 1) * per_slice // max(rows, 1)))
-    last = (high - low) // width + 1
-    part = F.coalesce(F.floor((F.lit(high) - F.col("doc_id")) / F.lit(width)), F.lit(last)).cast("long")
+    n = max(1, min(SLICES, docs.count() // per_slice))
+    cuts = docs.select("doc_id").dropna().approxQuantile("doc_id", [i / n for i in range(1, n)], 1 / (4 * n)) if n > 1 else []
+    cuts = np.unique(np.array(cuts, float))  # where exactly a slice ends doesn't matter
+
+    @F.pandas_udf("long")
+    def slice_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(len(cuts) - np.searchsorted(cuts, ids.to_numpy().astype(float)))
+
+    part = F.when(F.col("doc_id").isNull(), len(cuts) + 1).otherwise(slice_of(F.coalesce("doc_id", F.lit(0)))).cast("long")
     docs = docs.withColumn("part", part)
-    order = F.struct(F.col("doc_id").isNull(), -F.col("doc_id"), "text")
+    order = F.struct(F.col("doc_id").isNull(), F.bitwise_not("doc_id"), "text")  # the complement turns the order round without overflow
     heads = docs.groupBy("part").agg(F.min(order).alias("head"))
     slices = Window.partitionBy(F.lit(1))  # a number for each slice
     before = F.coalesce(F.lag("part").over(slices.orderBy("part")), F.max("part").over(slices))
