@@ -20,7 +20,8 @@ from supportlake.llm.labelled import fold
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model does not reject at the threshold of their language."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet"), fold("doc_id", 5) != 0)
-    return toxicity.with_toxicity(docs, model).where(~toxicity.rejected(model)).select(*docs.columns)
+    scored = toxicity.with_toxicity(docs, model, "__toxicity")
+    return scored.where(F.col("__toxicity") < toxicity.threshold(model)).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,8 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = decontaminate.contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
