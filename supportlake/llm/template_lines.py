@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import run_dir
+from ..config import remove_own_dir, run_dir
 from ..operators.graph import component_roots
 
 LEADING = 3
@@ -89,7 +89,10 @@ def drop_template_lines(docs: DataFrame, text_column: str = "text", min_places:
     recurring = (texts.select(document.alias("document"), F.explode(F.array_distinct("lines.template")).alias("template"))
                       .groupBy("template", "document").agg(F.count("*").alias("n")).groupBy("template").agg(F.count("*").alias("places"), F.sum("n").alias("n"))
                       .where((F.col("places") >= min_places) & (F.col("places") * 2 >= F.col("n"))).select("template"))
-    hits = parsed.join(recurring, "template").groupBy(F.col("key").alias("__key")).agg(F.collect_set("at").alias("__drop"))
+    result = run_dir(spark, "dropped-lines")
+    parsed.join(recurring, "template").groupBy(F.col("key").alias("__key")).agg(F.collect_set("at").alias("__drop")).write.parquet(result)
+    remove_own_dir(spark, out)
+    hits = spark.read.parquet(result)
     kept = F.array_join(F.filter(F.split(text_column, "\n"), lambda line, at: ~F.array_contains("__drop", at)), "\n")
     return (keyed.join(hits, "__key", "left").withColumn(text_column, F.when(F.col("__drop").isNull(), F.col(text_column)).otherwise(kept))
                  .select(*docs.columns))
