@@ -10,12 +10,14 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import read_text, remove_own_dir, run_dir, write_text
+from ..operators.joins import left_join_spreading_nulls
 from ..plans.activity import with_running_totals
 from ..plans.incremental import (
-    MartPaths, backfill, build_analysis, build_fact, creation_date_bounds, load_day, relink_late_tickets,
-    reload_changed_dates, rows_per_date,
+    MartPaths, backfill, build_analysis, build_fact, creation_date_bounds, erase_investors, erased_investors, load_day,
+    relink_late_tickets, reload_changed_dates, rows_per_date,
 )
 from ..plans.warehouse import Warehouse
 from ..sources.raw import read_source, row_count_table
@@ -117,6 +119,19 @@ def reload_changed_tickets(spark: SparkSession, root: str, target: str) -> DataF
     return reload_changed_dates(Warehouse(spark, root), MartPaths(target))
 
 
+def erase_investor_data(spark: SparkSession, root: str, target: str, requested: DataFrame) -> DataFrame:
+    """Erase email, names and country of the ``requested`` investors (investor_id) from the marts in ``target``.
+
+    Later loads keep them erased. Returns the stored fact rows, with ``erased`` for the tickets of these investors.
+    """
+    w, paths = Warehouse(spark, root), MartPaths(target)
+    erase_investors(w, paths, requested)
+    ids = erased_investors(w, paths).withColumn("erased", F.lit(True))
+    rows = left_join_spreading_nulls(read_table(spark, paths.fact), ids, "investor_id")
+    return rows.select("ticket_id", "investor_id", "partner_id", "requester_email", "requester_name", "investor_name", "country",
+                       F.coalesce("erased", F.lit(False)).alias("erased"))
+
+
 def investor_daily_activity(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Tickets, topics and resolution hours per investor and day, with the investor's tickets so far.
 

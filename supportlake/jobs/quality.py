@@ -90,6 +90,7 @@ def check_string_lengths(spark: SparkSession, root: str) -> DataFrame:
 def run_data_quality_tests(spark: SparkSession, root: str) -> DataFrame:
     """Build both marts, run every check over the stored tables, store failures, report per check.
 
+    One pass over each table picks out the rows that fail a check of single rows.
     The run folder gets a ``run_status`` marker holding ``pass`` or ``fail``.
     """
     w = Warehouse(spark, root)
@@ -97,18 +98,25 @@ def run_data_quality_tests(spark: SparkSession, root: str) -> DataFrame:
     paths = MartPaths(out)
     fact = build_fact(w, paths)
     analysis = build_analysis(w, paths)
-    m = Models(w.resolved_countries, w.enriched_investors, w.enriched_closes, w.requesters, fact, analysis)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    m = Models(stored(w.resolved_countries, "countries"), w.enriched_investors.select("investor_id"), w.enriched_closes.select("close_id"),
+               stored(w.requesters.select("ticket_id", "requester_type"), "requesters"), fact, analysis)
+    few = Models(**{name: stored(df, f"suspects/{name}") for name, df in vars(checks.suspects(m)).items()})
     results = {
         "check_unique_keys": checks.unique_keys(m),
-        "check_not_null": checks.not_null(m),
-        "check_accepted_values": checks.accepted_values(m),
-        "check_priority_values": checks.priority_values(fact),
-        "check_value_ranges": checks.value_ranges(m),
-        "check_country_coverage": checks.country_coverage(w.resolved_countries, w.investors),
+        "check_not_null": checks.not_null(few),
+        "check_accepted_values": checks.accepted_values(few),
+        "check_priority_values": checks.priority_values(few.build_ticket_fact),
+        "check_value_ranges": checks.value_ranges(few),
+        "check_country_coverage": checks.country_coverage(m.resolve_countries, w.investors),
         "check_identity_coverage": checks.identity_coverage(fact),
         "check_fact_grain": checks.fact_grain(w.sources.tickets, fact),
         "check_analysis_grain": checks.analysis_grain(fact, analysis),
-        "check_resolution_order": checks.resolution_order(fact),
+        "check_resolution_order": checks.resolution_order(few.build_ticket_fact),
     }
     parts = []
     for name, df in results.items():

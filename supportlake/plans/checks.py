@@ -7,8 +7,10 @@ DataFrames or stored tables read back.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import quality as q
@@ -20,6 +22,11 @@ PRIORITIES = ("low", "medium", "high", "urgent")
 REQUESTER_TYPES = ("investor", "unresolved")
 RESOLUTION_METHODS = ("email", "rm_email", "name", "unresolved")
 MATCH_METHODS = ("common_name", "official_name", "fallback", "unresolved")
+REQUIRED_FACT_COLUMNS = ["has_relationship_manager", "created_at"]
+RESOLUTION_HOURS = (0, 8760)
+# (column of the analysis table, least, most, severity)
+ANALYSIS_RANGES = (("investor_timezone_offset_hours", -12, 14, "error"), ("ticket_created_local_hour", 0, 23, "error"),
+                   ("investor_lifetime_ticket_count", 0, None, "warn"))
 
 
 @dataclass
@@ -42,13 +49,36 @@ class Models:
         ]
 
 
+def suspects(m: Models) -> Models:
+    """The models with only those rows that could fail a check of single rows.
+
+    These are few, so once stored they serve all such checks after one pass over
+    each model. Checks of keys and of counts need the whole models.
+    """
+    def violating(df: DataFrame, nulls: list[str], outside: dict[str, tuple[str, ...]], ranges: dict[str, tuple[float, float | None]],
+                  *more: Column) -> DataFrame:
+        bad = [F.col(c).isNull() for c in nulls] + [~F.col(c).isin(*values) for c, values in outside.items()]
+        bad += [F.col(c) < lo for c, (lo, _) in ranges.items()] + [F.col(c) > hi for c, (_, hi) in ranges.items() if hi is not None]
+        return df.where(reduce(or_, [F.coalesce(b, F.lit(False)) for b in [*bad, *more]]))
+
+    return Models(
+        violating(m.resolve_countries, ["source_country_name"], {"match_method": MATCH_METHODS}, {}),
+        violating(m.enrich_investors, ["investor_id"], {}, {}),
+        violating(m.enrich_fund_closes, ["close_id"], {}, {}),
+        violating(m.resolve_ticket_requesters, ["ticket_id"], {"requester_type": REQUESTER_TYPES}, {}),
+        violating(m.build_ticket_fact, ["ticket_id", *REQUIRED_FACT_COLUMNS, "priority"],
+                  {"requester_type": REQUESTER_TYPES, "resolution_method": RESOLUTION_METHODS, "topic_category": CATEGORIES, "priority": PRIORITIES},
+                  {"resolution_hours": RESOLUTION_HOURS}, F.col("resolved_at") < F.col("created_at")),
+        violating(m.build_ticket_analysis, ["ticket_id"], {}, {c: (lo, hi) for c, lo, hi, _ in ANALYSIS_RANGES}))
+
+
 def unique_keys(m: Models) -> DataFrame:
     return q.duplicate_keys(m.keys())
 
 
 def not_null(m: Models) -> DataFrame:
     required = {name: [col] for name, _, col in m.keys()}
-    required["build_ticket_fact"] += ["has_relationship_manager", "created_at"]
+    required["build_ticket_fact"] += REQUIRED_FACT_COLUMNS
     frames = {name: df for name, df, _ in m.keys()}
     return q.null_counts([(name, frames[name], cols) for name, cols in required.items()])
 
@@ -69,12 +99,8 @@ def priority_values(fact: DataFrame) -> DataFrame:
 
 def value_ranges(m: Models) -> DataFrame:
     return q.out_of_range([
-        ("build_ticket_fact", m.build_ticket_fact, "ticket_id", "resolution_hours", 0, 8760, "error"),
-        ("build_ticket_analysis", m.build_ticket_analysis, "ticket_id", "investor_timezone_offset_hours",
-         -12, 14, "error"),
-        ("build_ticket_analysis", m.build_ticket_analysis, "ticket_id", "ticket_created_local_hour", 0, 23, "error"),
-        ("build_ticket_analysis", m.build_ticket_analysis, "ticket_id", "investor_lifetime_ticket_count",
-         0, None, "warn"),
+        ("build_ticket_fact", m.build_ticket_fact, "ticket_id", "resolution_hours", *RESOLUTION_HOURS, "error"),
+        *[("build_ticket_analysis", m.build_ticket_analysis, "ticket_id", *check) for check in ANALYSIS_RANGES],
     ])
 
 

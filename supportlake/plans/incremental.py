@@ -26,11 +26,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import read_text, remove_own_dir, run_dir, shared_dir, write_text
+from ..operators.joins import left_join_spreading_nulls
 from ..sources.sinks import read_keys, read_table, table_exists, upsert, write_table
 from .activity import daily_totals, history_from_totals, month_bucket
 from .intermediate import REQUESTER_TICKET_COLUMNS as TICKET_COLUMNS, late_requesters
@@ -38,6 +41,12 @@ from .staging import clean_tickets
 from .warehouse import Warehouse
 
 
+# What names an investor in the fact table, and in the analysis table with what follows from the country.
+PERSONAL_COLUMNS = ("requester_email", "requester_name", "investor_name", "country")
+PERSONAL_ANALYSIS_COLUMNS = ("requester_email", "requester_name", "investor_name", "investor_country_raw", "place_id", "country_code", "investor_country",
+                             "investor_region", "investor_subregion", "investor_timezone", "investor_timezone_offset_hours", "ticket_created_local_hour")
+
+
 @dataclass(frozen=True)
 class MartPaths:
     """Locations of the stored marts below one folder."""
@@ -55,6 +64,10 @@ class MartPaths:
     def activity(self) -> str:
         return f"{self.root}/investor_activity"
 
+    @property
+    def erased(self) -> str:
+        return f"{self.root}/erased_investors"
+
     def progress(self, start: dt.date, end: dt.date) -> str:
         return f"{self.root}/_backfill-{start.isoformat()}-{end.isoformat()}"
 
@@ -66,9 +79,41 @@ def _created_between(start: dt.date, end: dt.date) -> Column:
     return (F.col("created_at") >= lo) & (F.col("created_at") < hi)
 
 
+def erased_investors(w: Warehouse, paths: MartPaths) -> DataFrame | None:
+    """(investor_id) whose personal data may not be stored in these marts; None if nobody asked for that."""
+    return read_table(w.spark, paths.erased) if table_exists(w.spark, paths.erased) else None
+
+
+def without_personal_data(w: Warehouse, paths: MartPaths, fact: DataFrame) -> DataFrame:
+    """Fact rows as they may be stored: of erased investors, without email, names and country."""
+    erased = erased_investors(w, paths)
+    if erased is None:
+        return fact
+    marked = left_join_spreading_nulls(fact, erased.withColumn("_erased", F.lit(True)), "investor_id")
+    return marked.select(*[F.when(F.col("_erased").isNull(), F.col(c)).alias(c) if c in PERSONAL_COLUMNS else F.col(c) for c in fact.columns])
+
+
+def erase_investors(w: Warehouse, paths: MartPaths, requested: DataFrame) -> None:
+    """Erase the personal data of some investors from the stored marts, and from all that later loads store.
+
+    Their tickets stay, with their investor, partner and other columns. The
+    analysis table loses what follows from the country as well. Ids that no ticket
+    has change nothing, and so does a repeated run.
+    """
+    spark = w.spark
+    upsert(spark, requested.select("investor_id").dropna().distinct(), paths.erased, ["investor_id"], bucket=F.lit(0))
+    holds = reduce(or_, [F.col(c).isNotNull() for c in PERSONAL_COLUMNS])
+    rows = read_table(spark, paths.fact).where(holds).join(erased_investors(w, paths), "investor_id", "left_semi")
+    upsert(spark, without_personal_data(w, paths, rows), paths.fact, "ticket_id")
+    stored = read_table(spark, paths.analysis)
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) if f.name in PERSONAL_ANALYSIS_COLUMNS else F.col(f.name) for f in stored.schema.fields]
+    holds = reduce(or_, [F.col(c).isNotNull() for c in PERSONAL_ANALYSIS_COLUMNS])
+    upsert(spark, stored.where(holds).join(erased_investors(w, paths), "investor_id", "left_semi").select(*nothing), paths.analysis, "ticket_id")
+
+
 def build_fact(w: Warehouse, paths: MartPaths) -> DataFrame:
     """Full build (or full refresh) of the fact table; returns the stored table."""
-    write_table(w.fact, paths.fact, "ticket_id", sort_by=["created_at", "ticket_id"])
+    write_table(without_personal_data(w, paths, w.fact), paths.fact, "ticket_id", sort_by=["created_at", "ticket_id"])
     return read_table(w.spark, paths.fact)
 
 
@@ -101,7 +146,7 @@ def load_tickets(w: Warehouse, paths: MartPaths, raw_tickets: DataFrame, cumulat
     """Delete-and-insert some raw tickets into all stored marts; see ``load_day`` and ``load_range``."""
     spark = w.spark
     staged = run_dir(spark, "loaded-facts")
-    w.fact_from(clean_tickets(raw_tickets)).write.parquet(staged)
+    without_personal_data(w, paths, w.fact_from(clean_tickets(raw_tickets))).write.parquet(staged)
     batch = spark.read.parquet(staged)
     ids = batch.select("ticket_id")
     totals = _stored_totals(w, paths)
@@ -168,18 +213,22 @@ def changed_dates(w: Warehouse, paths: MartPaths) -> DataFrame:
     """(load_date, new_tickets, changed_tickets): creation dates whose tickets differ from the stored fact table.
 
     Only a digest of each row is compared. It covers the cleaned ticket columns and
-    where they are NULL, since hashes pass over NULLs.
+    where they are NULL, since hashes pass over NULLs. Of erased investors' tickets,
+    only what may be stored is compared.
     """
-    def digest(tickets: DataFrame) -> DataFrame:
-        empty = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in TICKET_COLUMNS])
-        return tickets.select("ticket_id", F.to_date("created_at").alias("load_date"),
-                              F.xxhash64(*TICKET_COLUMNS, empty).alias("_a"), F.hash(*TICKET_COLUMNS, empty).alias("_b"))
-
-    now = digest(w.tickets)
-    stored = digest(read_table(w.spark, paths.fact)).select("ticket_id", F.col("_a").alias("_x"), F.col("_b").alias("_y"))
+    def digest(columns: list[str]) -> Column:
+        empty = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+        return F.struct(F.xxhash64(*columns, empty), F.hash(*columns, empty))
+
+    impersonal = [c for c in TICKET_COLUMNS if c not in PERSONAL_COLUMNS]
+    now = w.tickets.select("ticket_id", F.to_date("created_at").alias("load_date"), digest(list(TICKET_COLUMNS)).alias("_all"), digest(impersonal).alias("_few"))
+    fact, erased = read_table(w.spark, paths.fact), erased_investors(w, paths)
+    marked = (fact.withColumn("_erased", F.lit(None).cast("boolean")) if erased is None
+              else left_join_spreading_nulls(fact, erased.withColumn("_erased", F.lit(True)), "investor_id"))
+    stored = marked.select("ticket_id", "_erased", F.when(F.col("_erased").isNull(), digest(list(TICKET_COLUMNS))).otherwise(digest(impersonal)).alias("_stored"))
     both = now.join(stored, "ticket_id", "left")
-    is_new = F.col("_x").isNull()
-    return (both.where(is_new | (F.col("_a") != F.col("_x")) | (F.col("_b") != F.col("_y")))
+    is_new = F.col("_stored").isNull()
+    return (both.where(is_new | (F.when(F.col("_erased").isNull(), F.col("_all")).otherwise(F.col("_few")) != F.col("_stored")))
                 .groupBy("load_date").agg(F.count_if(is_new).alias("new_tickets"), F.count_if(~is_new).alias("changed_tickets")))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from compare import diff, duck, rows
 from supportlake.jobs import marts
+from supportlake.plans import checks
 from supportlake.plans.activity import with_running_totals
-from supportlake.plans.incremental import MartPaths, build_analysis, build_fact, load_day, load_tickets
+from supportlake.plans.incremental import PERSONAL_ANALYSIS_COLUMNS, PERSONAL_COLUMNS, MartPaths, build_analysis, build_fact, load_day, load_tickets
 from supportlake.plans.warehouse import Warehouse
 from supportlake.sources.sinks import read_table, write_table
 
@@ -71,6 +72,46 @@ def test_late_profiles_are_linked_and_nothing_else_changes(spark, tiny, built):
         assert (stored(spark, paths.fact, FACT), stored(spark, paths.analysis, ANALYSIS[:3])) == complete
 
 
+def test_erased_investors_stay_erased_in_later_loads(spark, tiny, built):
+    w, paths = built
+    before = {r.ticket_id: r for r in read_table(spark, paths.fact).collect()}
+    busy = read_table(spark, paths.fact).where("investor_id is not null").groupBy("investor_id").count().orderBy(F.desc("count"), "investor_id").first().investor_id
+    asked = spark.createDataFrame([(busy,), (busy,), (None,), ("nobody",)], "investor_id string")
+
+    def check():
+        for r in read_table(spark, paths.fact).collect():
+            old, gone = before[r.ticket_id], r.investor_id == busy
+            assert all(r[c] == (None if gone and c in PERSONAL_COLUMNS else old[c]) for c in old.asDict())
+        for r in read_table(spark, paths.analysis).where(F.col("investor_id") == busy).collect():
+            assert all(r[c] is None for c in PERSONAL_ANALYSIS_COLUMNS) and r.investor_lifetime_ticket_count > 1
+
+    for _ in range(2):
+        got = marts.erase_investor_data(spark, tiny, paths.root, asked).where("erased").collect()
+        assert {r.ticket_id for r in got} == {i for i, r in before.items() if r.investor_id == busy}
+        check()
+    assert marts.reload_changed_tickets(spark, tiny, paths.root).count() == 0
+    load_day(w, paths, min(r.created_date_key for r in before.values() if r.investor_id == busy))
+    check()
+    build_fact(w, paths)
+    build_analysis(w, paths)
+    check()
+
+
+def test_checks_of_single_rows_need_only_the_suspects(spark, built):
+    w, paths = built
+    odd = F.col("ticket_id") % 7
+    fact = read_table(spark, paths.fact).withColumns({
+        "priority": F.when(odd == 0, "none").when(odd != 1, F.col("priority")), "resolution_hours": F.when(odd == 2, -1.0).otherwise(F.col("resolution_hours")),
+        "has_relationship_manager": F.when(odd != 3, F.col("has_relationship_manager")), "resolution_method": F.when(odd == 4, "luck").otherwise(F.col("resolution_method"))})
+    analysis = read_table(spark, paths.analysis).withColumn("ticket_created_local_hour", F.when(odd == 5, 24).otherwise(F.col("ticket_created_local_hour")))
+    m = checks.Models(w.resolved_countries, w.enriched_investors, w.enriched_closes, w.requesters, fact, analysis)
+    few = checks.suspects(m)
+    for check in (checks.not_null, checks.accepted_values, checks.value_ranges, lambda x: checks.priority_values(x.build_ticket_fact),
+                  lambda x: checks.resolution_order(x.build_ticket_fact)):
+        want = sorted(map(tuple, check(m).collect()), key=str)
+        assert want == sorted(map(tuple, check(few).collect()), key=str) and want
+
+
 def test_only_dates_with_changed_tickets_are_loaded_again(spark, tiny, built):
     w, paths = built
     complete = stored(spark, paths.fact, FACT)
