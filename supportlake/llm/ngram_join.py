@@ -184,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     out = run_dir(spark, "ngram-join")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{out}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
     profiles = stored(docs.mapInArrow(_profiles, "doc_id long, text_hash long, n_shingles long, node long, chunk int, counts binary"), "profiles")
