@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     Rows are told apart by a number of their own, since ids may be null or repeated.
     """
     out = run_dir(spark, "numbered-documents")
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(out)
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(out)
     numbered = spark.read.parquet(out)
     groups = ngram_join.near_duplicate_groups(numbered.select(F.col("__row").alias("doc_id"), "text"))
     rows = numbered.select("__row", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "__row").alias("order"))
