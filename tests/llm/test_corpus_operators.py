@@ -1,6 +1,5 @@
 """Corpus operators against brute force on small tables that the tests build, odd rows included."""
 
-import hashlib
 import os
 import random
 import re
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from supportlake.llm import decontaminate, labelled, licenses, mixing, ngram_join, quality, secrets, spots, suffix_dedup, template_lines, toxicity
-from supportlake.llm.arrays import joined, shingle_sets
+from supportlake.llm.arrays import joined
 from supportlake.llm.suffix_array import common_prefixes, suffix_array
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, `rank` int"
