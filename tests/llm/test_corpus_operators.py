@@ -61,6 +61,15 @@ def shingles(text):
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
+def test_bitmaps_rule_out_long_texts_that_are_not_similar():
+    hashes = np.random.default_rng(3).integers(0, 1 << 63, 9000).astype(np.uint64)
+    whole = hashes[:4200]
+    others = [hashes[:3700], hashes[2100:6300], hashes[:300]]  # similar, half the same, too short for bits of its own
+    long = [ngram_join._long_parity(x) for x in (whole, *others)]
+    batch = pa.RecordBatch.from_pydict({"a": [0] * 3, "b": [1, 2, 3], "both": [len(whole) + len(x) for x in others], "long": long[:1] * 3, "long_b": long[1:]})
+    assert next(ngram_join._close(iter([batch]))).column(1).to_pylist() == [1, 3]
+
+
 def test_near_duplicate_groups_equal_those_of_all_pairs(docs, rows, none):
     sets = {i: shingles(t) for i, t, *_ in rows if i is not None}
     root = {i: i for i in sets}
