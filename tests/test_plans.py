@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from supportlake.jobs.scoring import probabilistic_identity_resolution
 from supportlake.plans.incremental import _created_between
 from supportlake.plans.warehouse import Warehouse
 
@@ -32,3 +33,8 @@ def test_projection_is_pruned_at_the_scan(spark, tiny):
     w = Warehouse(spark, tiny)
     plan = _plan(w.tickets.select("ticket_id", "priority").where(F.col("priority") == "high"))
     assert "ReadSchema: struct<ticket_id:bigint,priority:string>" in plan
+
+
+def test_identity_signals_compare_name_variants_in_a_shuffle_join(spark, tiny):
+    joins = [line for line in _plan(probabilistic_identity_resolution(spark, tiny)).splitlines() if "Join [_variant" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
