@@ -137,6 +137,17 @@ def test_a_stopped_write_changes_nothing(spark, monkeypatch):
     assert _stored(spark, path) == {0: "fresh", 1: "fresh", 2: "fresh", 3: "new", 2_000_000: "new"}
 
 
+def test_new_keys_leave_stored_rows_where_they_are(spark, monkeypatch):
+    path = f"{tempfile.mkdtemp(prefix='keyed-')}/t"
+    sinks.write_table(_keyed(spark, range(4), "old"), path, "id")
+    sinks.upsert(spark, _keyed(spark, [4, 5], "new"), path, "id")
+    assert sinks.unused_folders(spark, path) == []
+    monkeypatch.setattr(sinks, "MOST_PARTS", 2)
+    sinks.upsert(spark, _keyed(spark, [6], "newer"), path, "id")
+    assert len(sinks.unused_folders(spark, path)) == 2
+    assert _stored(spark, path) == dict.fromkeys(range(4), "old") | {4: "new", 5: "new", 6: "newer"}
+
+
 def test_readers_and_writers_at_the_same_time(spark, monkeypatch):
     path = f"{tempfile.mkdtemp(prefix='keyed-')}/t"
     sinks.write_table(_keyed(spark, range(6), "old"), path, "id")
