@@ -2,7 +2,7 @@
 
 ``marts`` names the folder of stored marts, as loaded by ``daily_ticket_load`` or
 ``backfill_ticket_dates``; reports then read only the columns they need from it.
-Without it they build the marts from the raw sources first.
+Without it they build these columns from the raw sources first.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import reports
+from ..plans.marts import ANALYSIS_COLUMNS
 from ..plans.warehouse import Warehouse
 from .shared_sql import ANALYSIS_PIPELINE_SQL, CLEAN_TABLES_SQL, COUNTRIES_SQL, PIPELINE_SQL, statement
 
 
-def _analysis(spark: SparkSession, root: str, marts: str | None) -> tuple[Warehouse, DataFrame]:
+def _analysis(spark: SparkSession, root: str, marts: str | None, *columns: str) -> tuple[Warehouse, DataFrame]:
     w = Warehouse(spark, root, marts=marts)
-    return w, w.analysis_table
+    return w, w.analysis_columns(*(columns or ANALYSIS_COLUMNS))
 
 
 def top_repeat_requesters(spark: SparkSession, root: str, k: int = 20, marts: str | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def partner_demand_per_investor(spark: SparkSession, root: str, marts: str | Non
 
 def resolution_time_by_partner(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Resolved tickets, mean, median and 90th percentile resolution hours per partner."""
-    w, a = _analysis(spark, root, marts)
+    w, a = _analysis(spark, root, marts, "partner_id", "resolution_hours")
     return reports.resolution_time_by_partner(a, w.partners)
 
 
@@ -54,19 +55,19 @@ def resolution_time_by_local_hour(spark: SparkSession, root: str, marts: str | N
 
 
 def contact_share_by_local_hour(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
-    return reports.contact_share_by_local_hour(_analysis(spark, root, marts)[1])
+    return reports.contact_share_by_local_hour(_analysis(spark, root, marts, "ticket_created_local_hour")[1])
 
 
 def staffing_load_by_region_hour(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
-    return reports.staffing_load_by_region_hour(_analysis(spark, root, marts)[1])
+    return reports.staffing_load_by_region_hour(_analysis(spark, root, marts, "investor_region", "created_at")[1])
 
 
 def volume_by_days_to_close(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
-    return reports.volume_by_days_to_close(_analysis(spark, root, marts)[1])
+    return reports.volume_by_days_to_close(_analysis(spark, root, marts, "days_to_close", "topic_category")[1])
 
 
 def priority_vs_close_size(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
-    return reports.priority_vs_close_size(_analysis(spark, root, marts)[1])
+    return reports.priority_vs_close_size(_analysis(spark, root, marts, "priority", "days_to_close", "total_committed_aum")[1])
 
 
 def tickets_per_close_window(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
@@ -98,12 +99,12 @@ def market_penetration_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kyc_share_by_jurisdiction(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
-    return reports.kyc_share_by_jurisdiction(_analysis(spark, root, marts)[1])
+    return reports.kyc_share_by_jurisdiction(_analysis(spark, root, marts, "place_id", "primary_topic")[1])
 
 
 def regional_sla_breach_rates(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Resolution-target breach rates per service-target row (region, priority)."""
-    w, a = _analysis(spark, root, marts)
+    w, a = _analysis(spark, root, marts, "investor_region", "priority", "resolution_hours")
     return reports.regional_sla_breach_rates(w.sources.sla_targets, a)
 
 

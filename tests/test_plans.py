@@ -4,8 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from supportlake.jobs.reports import kyc_share_by_jurisdiction
 from supportlake.jobs.scoring import probabilistic_identity_resolution
 from supportlake.plans.incremental import _created_between
+from supportlake.plans.marts import ANALYSIS_KEYS
 from supportlake.plans.warehouse import Warehouse
 
 
@@ -38,3 +40,11 @@ def test_projection_is_pruned_at_the_scan(spark, tiny):
 def test_identity_signals_compare_name_variants_in_a_shuffle_join(spark, tiny):
     joins = [line for line in _plan(probabilistic_identity_resolution(spark, tiny)).splitlines() if "Join [_variant" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_reports_store_only_the_columns_they_need(spark, tiny, monkeypatch):
+    stored, keep = {}, Warehouse._kept
+    monkeypatch.setattr(Warehouse, "_kept", lambda w, df, name: stored.setdefault(name, df.columns) and keep(w, df, name))
+    kyc_share_by_jurisdiction(spark, tiny)
+    assert stored["analysis-columns"] == ["place_id", "primary_topic"]
+    assert set(stored["fact-columns"]) == {*ANALYSIS_KEYS, "primary_topic"}
