@@ -22,7 +22,7 @@ def _analysis(spark: SparkSession, root: str, marts: str | None, *columns: str)
 
 def top_repeat_requesters(spark: SparkSession, root: str, k: int = 20, marts: str | None = None) -> DataFrame:
     """The k investors with the most tickets (more than one), with first and last ticket times."""
-    return reports.top_repeat_requesters(_analysis(spark, root, marts)[1], k)
+    return reports.top_repeat_requesters(_analysis(spark, root, marts, "investor_id", "investor_name", "created_at")[1], k)
 
 
 def ticket_trajectory_by_rank(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
