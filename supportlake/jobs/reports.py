@@ -47,7 +47,7 @@ def resolution_time_by_partner(spark: SparkSession, root: str, marts: str | None
 
 
 def partner_type_comparison(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
-    return reports.partner_type_comparison(_analysis(spark, root, marts)[1])
+    return reports.partner_type_comparison(_analysis(spark, root, marts, "partner_type", "partner_id", "investor_id", "resolution_hours", "topic_category")[1])
 
 
 def resolution_time_by_local_hour(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
