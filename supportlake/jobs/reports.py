@@ -51,7 +51,7 @@ def partner_type_comparison(spark: SparkSession, root: str, marts: str | None =
 
 
 def resolution_time_by_local_hour(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
-    return reports.resolution_time_by_local_hour(_analysis(spark, root, marts)[1])
+    return reports.resolution_time_by_local_hour(_analysis(spark, root, marts, "ticket_created_local_hour", "resolution_hours")[1])
 
 
 def contact_share_by_local_hour(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
