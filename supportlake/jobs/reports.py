@@ -36,7 +36,7 @@ def tickets_by_region(spark: SparkSession, root: str, marts: str | None = None)
 
 def partner_demand_per_investor(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Tickets per partner over all of its investors, partners without tickets included."""
-    w, a = _analysis(spark, root, marts)
+    w, a = _analysis(spark, root, marts, "partner_id")
     return reports.partner_demand_per_investor(w.partners, w.enriched_investors, a)
 
 
