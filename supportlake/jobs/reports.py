@@ -72,7 +72,7 @@ def priority_vs_close_size(spark: SparkSession, root: str, marts: str | None = N
 
 def tickets_per_close_window(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Every close with its partner's analysis tickets created within 30 days, before, on and after."""
-    w, a = _analysis(spark, root, marts)
+    w, a = _analysis(spark, root, marts, "partner_id", "created_at")
     return reports.tickets_per_close_window(w.closes, a)
 
 
