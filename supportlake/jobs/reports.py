@@ -77,7 +77,7 @@ def tickets_per_close_window(spark: SparkSession, root: str, marts: str | None =
 
 
 def close_adjacent_activity_by_partner(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
-    return reports.close_adjacent_activity_by_partner(_analysis(spark, root, marts)[1])
+    return reports.close_adjacent_activity_by_partner(_analysis(spark, root, marts, "partner_id", "days_to_close")[1])
 
 
 def compliance_friction_by_partner(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
