@@ -81,7 +81,7 @@ def close_adjacent_activity_by_partner(spark: SparkSession, root: str, marts: st
 
 
 def compliance_friction_by_partner(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
-    return reports.compliance_friction_by_partner(_analysis(spark, root, marts)[1])
+    return reports.compliance_friction_by_partner(_analysis(spark, root, marts, "partner_id", "topic_category", "primary_topic")[1])
 
 
 def capital_share_by_region(spark: SparkSession, root: str) -> DataFrame:
