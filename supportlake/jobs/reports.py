@@ -27,7 +27,7 @@ def top_repeat_requesters(spark: SparkSession, root: str, k: int = 20, marts: st
 
 def ticket_trajectory_by_rank(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
     """Tickets per investor ticket number and topic category, with the share within each number."""
-    return reports.ticket_trajectory_by_rank(_analysis(spark, root, marts)[1])
+    return reports.ticket_trajectory_by_rank(_analysis(spark, root, marts, "ticket_rank_for_investor", "topic_category")[1])
 
 
 def tickets_by_region(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
