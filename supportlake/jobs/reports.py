@@ -31,7 +31,7 @@ def ticket_trajectory_by_rank(spark: SparkSession, root: str, marts: str | None
 
 
 def tickets_by_region(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
-    return reports.tickets_by_region(_analysis(spark, root, marts)[1])
+    return reports.tickets_by_region(_analysis(spark, root, marts, "investor_region", "investor_id")[1])
 
 
 def partner_demand_per_investor(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
