@@ -10,6 +10,7 @@ from ..plans import checks
 from ..plans.checks import Models
 from ..plans.incremental import MartPaths, build_analysis, build_fact
 from ..plans import marts
+from ..plans.marts import ANALYSIS_KEYS
 from ..plans.warehouse import Warehouse
 from ..sources.schemas import LENGTH_CHECKED_TABLES, SCHEMAS, max_length
 from .shared_sql import (
@@ -18,9 +19,11 @@ from .shared_sql import (
 
 
 def lazy_models(w: Warehouse) -> Models:
-    """The six checked models as lazy DataFrames over the raw sources."""
-    return Models(w.resolved_countries, w.enriched_investors, w.enriched_closes, w.requesters, w.fact_table,
-                  w.analysis_table)
+    """The six checked models over the raw sources; of the marts, only the columns that are checked."""
+    ranges = [column for column, *_ in checks.ANALYSIS_RANGES]
+    fact = w.fact_columns(*dict.fromkeys([*ANALYSIS_KEYS, *checks.CHECKED_FACT_COLUMNS]))
+    return Models(w.resolved_countries, w.enriched_investors, w.enriched_closes, w.requesters, fact,
+                  w.analysis_columns("ticket_id", *ranges, fact=fact))
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
