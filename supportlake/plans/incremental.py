@@ -113,7 +113,7 @@ def erase_investors(w: Warehouse, paths: MartPaths, requested: DataFrame) -> Non
 
 def build_fact(w: Warehouse, paths: MartPaths) -> DataFrame:
     """Full build (or full refresh) of the fact table; returns the stored table."""
-    write_table(without_personal_data(w, paths, w.fact), paths.fact, "ticket_id", sort_by=["created_at", "ticket_id"])
+    write_table(without_personal_data(w, paths, w.full_fact()), paths.fact, "ticket_id", sort_by=["created_at", "ticket_id"])
     return read_table(w.spark, paths.fact)
 
 
