@@ -42,6 +42,12 @@ def test_identity_signals_compare_name_variants_in_a_shuffle_join(spark, tiny):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_identity_signals_broadcast_neither_requesters_nor_investors(spark, tiny):
+    joins = [line for line in _plan(probabilistic_identity_resolution(spark, tiny)).splitlines()
+             if any(f"Join [{key}" in line for key in ("_who", "investor_id", "_email", "_name", "_lkey", "_rkey"))]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_reports_store_only_the_columns_they_need(spark, tiny, monkeypatch):
     stored, keep = {}, Warehouse._kept
     monkeypatch.setattr(Warehouse, "_kept", lambda w, df, name: stored.setdefault(name, df.columns) and keep(w, df, name))
