@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,11 @@ from .shared_sql import (
 )
 
 
-def lazy_models(w: Warehouse) -> Models:
-    """The six checked models over the raw sources; of the marts, only the columns that are checked."""
-    ranges = [column for column, *_ in checks.ANALYSIS_RANGES]
-    fact = w.fact_columns(*dict.fromkeys([*ANALYSIS_KEYS, *checks.CHECKED_FACT_COLUMNS]))
+def lazy_models(w: Warehouse, fact_columns: Sequence[str] = (), analysis_columns: Sequence[str] = ()) -> Models:
+    """The six checked models over the raw sources; of the marts, only the keys and the columns that are checked."""
+    fact = w.fact_columns(*dict.fromkeys([*ANALYSIS_KEYS, *fact_columns]))
     return Models(w.resolved_countries, w.enriched_investors, w.enriched_closes, w.requesters, fact,
-                  w.analysis_columns("ticket_id", *ranges, fact=fact))
+                  w.analysis_columns("ticket_id", *analysis_columns, fact=fact))
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -33,12 +34,12 @@ def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """NULLs in the required columns of the built models."""
-    return checks.not_null(lazy_models(Warehouse(spark, root)))
+    return checks.not_null(lazy_models(Warehouse(spark, root), checks.REQUIRED_FACT_COLUMNS))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Values outside the accepted lists of the categorical columns."""
-    return checks.accepted_values(lazy_models(Warehouse(spark, root)))
+    return checks.accepted_values(lazy_models(Warehouse(spark, root), checks.LISTED_FACT_COLUMNS))
 
 
 def check_priority_values(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +49,8 @@ def check_priority_values(spark: SparkSession, root: str) -> DataFrame:
 
 def check_value_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Numeric values of the marts outside their inclusive ranges, with severity."""
-    return checks.value_ranges(lazy_models(Warehouse(spark, root)))
+    ranges = [column for column, *_ in checks.ANALYSIS_RANGES]
+    return checks.value_ranges(lazy_models(Warehouse(spark, root), ["resolution_hours"], ranges))
 
 
 def check_country_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ REQUESTER_TYPES = ("investor", "unresolved")
 RESOLUTION_METHODS = ("email", "rm_email", "name", "unresolved")
 MATCH_METHODS = ("common_name", "official_name", "fallback", "unresolved")
 REQUIRED_FACT_COLUMNS = ["has_relationship_manager", "created_at"]
-CHECKED_FACT_COLUMNS = ["ticket_id", *REQUIRED_FACT_COLUMNS, "requester_type", "resolution_method", "topic_category", "resolution_hours"]
+LISTED_FACT_COLUMNS = ["requester_type", "resolution_method", "topic_category"]
 RESOLUTION_HOURS = (0, 8760)
 # (column of the analysis table, least, most, severity)
 ANALYSIS_RANGES = (("investor_timezone_offset_hours", -12, 14, "error"), ("ticket_created_local_hour", 0, 23, "error"),

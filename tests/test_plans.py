@@ -48,6 +48,18 @@ def test_identity_signals_broadcast_neither_requesters_nor_investors(spark, tiny
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_analysis_rows_are_shuffled_by_investor_only(spark, tiny):
+    w = Warehouse(spark, tiny)
+    fact = w.fact_table
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(w.analysis_from(fact))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(investor_id" in plan and "hashpartitioning(ticket_id" not in plan
+
+
 def test_reports_store_only_the_columns_they_need(spark, tiny, monkeypatch):
     stored, keep = {}, Warehouse._kept
     monkeypatch.setattr(Warehouse, "_kept", lambda w, df, name: stored.setdefault(name, df.columns) and keep(w, df, name))
