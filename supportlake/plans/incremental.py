@@ -146,7 +146,8 @@ def load_tickets(w: Warehouse, paths: MartPaths, raw_tickets: DataFrame, cumulat
     """Delete-and-insert some raw tickets into all stored marts; see ``load_day`` and ``load_range``."""
     spark = w.spark
     staged = run_dir(spark, "loaded-facts")
-    without_personal_data(w, paths, w.fact_from(clean_tickets(raw_tickets))).write.parquet(staged)
+    rows = w.fact_from(clean_tickets(raw_tickets), raw=raw_tickets)
+    without_personal_data(w, paths, rows).write.option("compression", "zstd").parquet(staged)
     batch = spark.read.parquet(staged)
     ids = batch.select("ticket_id")
     totals = _stored_totals(w, paths)

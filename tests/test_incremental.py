@@ -148,6 +148,16 @@ def test_new_keys_leave_stored_rows_where_they_are(spark, monkeypatch):
     assert _stored(spark, path) == dict.fromkeys(range(4), "old") | {4: "new", 5: "new", 6: "newer"}
 
 
+def test_new_rows_are_stored_once_and_not_with_those_that_stay(spark, monkeypatch):
+    path, folders = f"{tempfile.mkdtemp(prefix='keyed-')}/t", []
+    sinks.write_table(_keyed(spark, range(4), "old"), path, "id")
+    new_folder = sinks.run_dir
+    monkeypatch.setattr(sinks, "run_dir", lambda spark, name: folders.append(name) or new_folder(spark, name))
+    sinks.upsert(spark, _keyed(spark, [3, 4, 4], "new"), path, "id")
+    assert folders == ["rows", "rows"]
+    assert read_table(spark, path).count() == 5 and _stored(spark, path) == dict.fromkeys(range(3), "old") | {3: "new", 4: "new"}
+
+
 def test_readers_and_writers_at_the_same_time(spark, monkeypatch):
     path = f"{tempfile.mkdtemp(prefix='keyed-')}/t"
     sinks.write_table(_keyed(spark, range(6), "old"), path, "id")
