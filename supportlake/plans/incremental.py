@@ -34,9 +34,10 @@ from pyspark.sql import functions as F
 
 from ..config import read_text, remove_own_dir, run_dir, shared_dir, write_text
 from ..operators.joins import left_join_spreading_nulls
-from ..sources.sinks import read_keys, read_table, table_exists, upsert, write_table
+from ..sources.sinks import clear_columns, read_keys, read_table, table_exists, upsert, write_joined, write_table
 from .activity import daily_totals, history_from_totals, month_bucket
 from .intermediate import REQUESTER_TICKET_COLUMNS as TICKET_COLUMNS, late_requesters
+from .marts import ANALYSIS_COLUMNS, FOUND_COLUMNS
 from .staging import clean_tickets
 from .warehouse import Warehouse
 
@@ -102,25 +103,24 @@ def erase_investors(w: Warehouse, paths: MartPaths, requested: DataFrame) -> Non
     """
     spark = w.spark
     upsert(spark, requested.select("investor_id").dropna().distinct(), paths.erased, ["investor_id"], bucket=F.lit(0))
-    holds = reduce(or_, [F.col(c).isNotNull() for c in PERSONAL_COLUMNS])
-    rows = read_table(spark, paths.fact).where(holds).join(erased_investors(w, paths), "investor_id", "left_semi")
-    upsert(spark, without_personal_data(w, paths, rows), paths.fact, "ticket_id")
-    stored = read_table(spark, paths.analysis)
-    nothing = [F.lit(None).cast(f.dataType).alias(f.name) if f.name in PERSONAL_ANALYSIS_COLUMNS else F.col(f.name) for f in stored.schema.fields]
-    holds = reduce(or_, [F.col(c).isNotNull() for c in PERSONAL_ANALYSIS_COLUMNS])
-    upsert(spark, stored.where(holds).join(erased_investors(w, paths), "investor_id", "left_semi").select(*nothing), paths.analysis, "ticket_id")
+    for path, personal in ((paths.fact, PERSONAL_COLUMNS), (paths.analysis, PERSONAL_ANALYSIS_COLUMNS)):
+        holds = reduce(or_, [F.col(c).isNotNull() for c in personal])
+        tickets = read_table(spark, path).where(holds).select("ticket_id", "investor_id")
+        clear_columns(spark, path, tickets.join(erased_investors(w, paths), "investor_id", "left_semi").select("ticket_id"), personal)
 
 
 def build_fact(w: Warehouse, paths: MartPaths) -> DataFrame:
     """Full build (or full refresh) of the fact table; returns the stored table."""
-    write_table(without_personal_data(w, paths, w.full_fact()), paths.fact, "ticket_id", sort_by=["created_at", "ticket_id"])
+    write_joined(without_personal_data(w, paths, w.fact_of_copies()), paths.fact, "ticket_id", sort_by=["created_at", "ticket_id"])
     return read_table(w.spark, paths.fact)
 
 
 def build_analysis(w: Warehouse, paths: MartPaths) -> DataFrame:
     """Full build of the analysis table and the daily totals from the stored fact table; returns the analysis table."""
     fact = read_table(w.spark, paths.fact)
-    write_table(w.analysis_from(fact), paths.analysis, "ticket_id", sort_by=["created_at", "ticket_id"])
+    found = w.analysis_from(fact, columns=["ticket_id", *FOUND_COLUMNS])
+    others = w.analysis_from(fact, columns=[c for c in ANALYSIS_COLUMNS if c not in FOUND_COLUMNS])
+    write_joined(others, paths.analysis, "ticket_id", found, ANALYSIS_COLUMNS, sort_by=["created_at", "ticket_id"])
     analysis = read_table(w.spark, paths.analysis)
     write_table(daily_totals(analysis), paths.activity, ["investor_id", "activity_date"], bucket=month_bucket())
     return analysis

@@ -158,6 +158,31 @@ def test_new_rows_are_stored_once_and_not_with_those_that_stay(spark, monkeypatc
     assert read_table(spark, path).count() == 5 and _stored(spark, path) == dict.fromkeys(range(3), "old") | {3: "new", 4: "new"}
 
 
+def test_copies_and_further_columns_are_written_in_one_shuffle(spark):
+    path = f"{tempfile.mkdtemp(prefix='keyed-')}/t"
+    rows = _keyed(spark, [None, 1, 1, 2, 1_999_999, 2_000_000], "row")
+    more = spark.createDataFrame([(None, 7), (1, 8), (2_000_000, 9), (5, 0)], "id long, n int")
+    met = sinks._met(rows, "id", sinks.DEFAULT_BUCKET_WIDTH, more)
+    assert met._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    sinks.write_joined(rows, path, "id", more, ["n", "id", "v"])
+    assert read_table(spark, path).columns == ["n", "id", "v"]
+    assert {r["id"]: r["n"] for r in read_table(spark, path).collect()} == {None: 7, 1: 8, 2: None, 1_999_999: None, 2_000_000: 9}
+    assert read_table(spark, path).where("v = 'row'").count() == 5
+
+
+def test_columns_are_cleared_where_the_rows_lie(spark):
+    path = f"{tempfile.mkdtemp(prefix='keyed-')}/t"
+    ids = [None, -1, *range(40), 32_768, 32_769, 65_536, 2_000_000, 2_000_008]
+    sinks.write_table(_keyed(spark, ids, "old"), path, "id")
+    gone = [None, -1, 7, 8, 9, 32_769, 65_536, 70_000]
+    sinks.clear_columns(spark, path, _keyed(spark, gone, "x").select("id"), ["v"])
+    assert _stored(spark, path) == {i: None if i in gone else "old" for i in ids}
+    assert len(sinks.unused_folders(spark, path)) == 3  # the bucket from 2,000,000 on is as it was
+    versions = sinks._last_version(spark, path)[0]
+    sinks.clear_columns(spark, path, _keyed(spark, [], "x").select("id"), ["v"])
+    assert sinks._last_version(spark, path)[0] == versions
+
+
 def test_readers_and_writers_at_the_same_time(spark, monkeypatch):
     path = f"{tempfile.mkdtemp(prefix='keyed-')}/t"
     sinks.write_table(_keyed(spark, range(6), "old"), path, "id")
