@@ -12,6 +12,7 @@ from ..plans import checks
 from ..plans.checks import Models
 from ..plans.incremental import MartPaths, build_analysis, build_fact
 from ..plans import marts
+from ..plans.intermediate import resolve_requesters
 from ..plans.marts import ANALYSIS_KEYS
 from ..plans.warehouse import Warehouse
 from ..sources.schemas import LENGTH_CHECKED_TABLES, SCHEMAS, max_length
@@ -108,8 +109,9 @@ def run_data_quality_tests(spark: SparkSession, root: str) -> DataFrame:
         df.write.parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
+    requesters = resolve_requesters(w.tickets, w.investors, w.managers, matches=w.kept_matches)
     m = Models(stored(w.resolved_countries, "countries"), w.enriched_investors.select("investor_id"), w.enriched_closes.select("close_id"),
-               stored(w.requesters.select("ticket_id", "requester_type"), "requesters"), fact, analysis)
+               stored(requesters.select("ticket_id", "requester_type"), "requesters"), fact, analysis)
     few = Models(**{name: stored(df, f"suspects/{name}") for name, df in vars(checks.suspects(m)).items()})
     results = {
         "check_unique_keys": checks.unique_keys(m),
