@@ -192,6 +192,14 @@ def test_a_leaf_has_several_templates(spark):
     assert [got[i] for i in range(36)] == [f"{a}\n{b}" for a, b in own]
 
 
+def test_lists_of_dropped_lines_are_never_broadcast(spark):
+    rng = random.Random(15)
+    texts = [f"{prose(rng, 14)}\nThis notice comes with each message that we send\n{prose(rng, 15)}" for _ in range(12)]
+    kept = template_lines.drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert dict(kept.collect()) == {i: "\n".join(t.split("\n")[::2]) for i, t in enumerate(texts)}
+
+
 def test_a_leaf_may_hold_any_number_of_unlike_lines(spark):
     rng = random.Random(34)
     log = [f"This is a report of {prose(rng, 1)} and {prose(rng, 1)} for the whole office" for _ in range(9)]
