@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from supportlake.jobs.reports import kyc_share_by_jurisdiction
 from supportlake.jobs.scoring import probabilistic_identity_resolution
 from supportlake.plans.incremental import _created_between
+from supportlake.plans.intermediate import resolve_requesters
 from supportlake.plans.marts import ANALYSIS_KEYS
 from supportlake.plans.warehouse import Warehouse
 
@@ -66,3 +67,10 @@ def test_reports_store_only_the_columns_they_need(spark, tiny, monkeypatch):
     kyc_share_by_jurisdiction(spark, tiny)
     assert stored["analysis-columns"] == ["place_id", "primary_topic"]
     assert set(stored["fact-columns"]) == {*ANALYSIS_KEYS, "primary_topic"}
+
+
+def test_stored_matches_serve_requesters_and_fact(spark, tiny):
+    w = Warehouse(spark, tiny)
+    again = resolve_requesters(w.tickets, w.investors, w.managers, matches=w.kept_matches)
+    assert not any("platform_investors" in f for df in (again, w.fact_of_copies()) for f in df.inputFiles())
+    assert sorted(map(str, again.collect())) == sorted(map(str, w.requesters.collect()))
