@@ -33,12 +33,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import read_text, remove_own_dir, run_dir, shared_dir, write_text
+from ..operators.bitmaps import having
 from ..operators.joins import left_join_spreading_nulls
 from ..sources.sinks import clear_columns, read_keys, read_table, table_exists, upsert, write_joined, write_table
 from .activity import daily_totals, history_from_totals, month_bucket
 from .intermediate import REQUESTER_TICKET_COLUMNS as TICKET_COLUMNS, late_requesters
 from .marts import ANALYSIS_COLUMNS, FOUND_COLUMNS
-from .staging import clean_tickets
+from .staging import clean_ticket_copies, clean_tickets, one_copy
 from .warehouse import Warehouse
 
 
@@ -206,7 +207,7 @@ def relink_late_tickets(w: Warehouse, paths: MartPaths) -> DataFrame:
     waiting = read_keys(w.spark, paths.fact, "ticket_id", late.select("ticket_id")).where(F.col("investor_id").isNull())
     todo = waiting.select("ticket_id").checkpoint()
     if todo.limit(1).count():
-        load_tickets(w, paths, w.sources.tickets.join(todo, "ticket_id", "left_semi"))
+        load_tickets(w, paths, having(w.sources.tickets, "ticket_id", todo))
     return late
 
 
@@ -222,7 +223,9 @@ def changed_dates(w: Warehouse, paths: MartPaths) -> DataFrame:
         return F.struct(F.xxhash64(*columns, empty), F.hash(*columns, empty))
 
     impersonal = [c for c in TICKET_COLUMNS if c not in PERSONAL_COLUMNS]
-    now = w.tickets.select("ticket_id", F.to_date("created_at").alias("load_date"), digest(list(TICKET_COLUMNS)).alias("_all"), digest(impersonal).alias("_few"))
+    # Copies go once they are digests, so that no text is shuffled.
+    now = one_copy(clean_ticket_copies(w.sources.tickets).select(
+        "ticket_id", F.to_date("created_at").alias("load_date"), digest(list(TICKET_COLUMNS)).alias("_all"), digest(impersonal).alias("_few")), "ticket_id")
     fact, erased = read_table(w.spark, paths.fact), erased_investors(w, paths)
     marked = (fact.withColumn("_erased", F.lit(None).cast("boolean")) if erased is None
               else left_join_spreading_nulls(fact, erased.withColumn("_erased", F.lit(True)), "investor_id"))

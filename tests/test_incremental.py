@@ -158,6 +158,16 @@ def test_new_rows_are_stored_once_and_not_with_those_that_stay(spark, monkeypatc
     assert read_table(spark, path).count() == 5 and _stored(spark, path) == dict.fromkeys(range(3), "old") | {3: "new", 4: "new"}
 
 
+def test_stored_rows_that_stay_are_not_shuffled(spark, monkeypatch):
+    path, dealt = f"{tempfile.mkdtemp(prefix='keyed-')}/t", []
+    sinks.write_table(_keyed(spark, [None, *range(4), 2_000_000], "old"), path, "id")
+    write = sinks._write_buckets
+    monkeypatch.setattr(sinks, "_write_buckets", lambda spark, df, *more, **kw: dealt.append(df.count()) or write(spark, df, *more, **kw))
+    sinks.upsert(spark, _keyed(spark, [None, 3], "new"), path, "id")
+    assert dealt == [2]
+    assert _stored(spark, path) == {None: "new", 0: "old", 1: "old", 2: "old", 3: "new", 2_000_000: "old"}
+
+
 def test_copies_and_further_columns_are_written_in_one_shuffle(spark):
     path = f"{tempfile.mkdtemp(prefix='keyed-')}/t"
     rows = _keyed(spark, [None, 1, 1, 2, 1_999_999, 2_000_000], "row")
