@@ -70,6 +70,14 @@ def test_bitmaps_rule_out_long_texts_that_are_not_similar():
     assert next(ngram_join._close(iter([batch]))).column(1).to_pylist() == [1, 3]
 
 
+def test_bitmaps_that_are_shuffled_with_candidates_are_small_and_tell_texts_apart():
+    hashes = np.random.default_rng(5).integers(0, 1 << 63, 1000).astype(np.uint64)
+    whole, similar, half = (ngram_join._parity(x) for x in (hashes[:500], hashes[:450], hashes[250:750]))
+    assert len(whole) <= 128
+    assert np.bitwise_count(whole ^ similar).sum() * 9 <= 950
+    assert np.bitwise_count(whole ^ half).sum() * 9 > 1000
+
+
 def test_near_duplicate_groups_equal_those_of_all_pairs(docs, rows, none):
     sets = {i: shingles(t) for i, t, *_ in rows if i is not None}
     root = {i: i for i in sets}
