@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from supportlake.operators.bitmaps import having
 from supportlake.operators.graph import connected_components, label_propagation
-from supportlake.operators.linkage import IdentityRule, match_labels, resolve_identity
+from supportlake.operators.linkage import IdentityRule, late_identities, match_labels, resolve_identity
 from supportlake.operators.ranking import exact_percentiles, latest_first, rank_within_groups
 from supportlake.operators.similarity import within_edit_distance
 from supportlake.operators.sketches import heavy_hitters
@@ -93,6 +94,22 @@ def _label_brute(labels, names):
     return best
 
 
+def test_rows_are_picked_by_integer_keys(spark):
+    rows = spark.createDataFrame([(None, "n"), (1, "a"), (1, "b"), (2, "c"), (70_000, "d")], "id long, v string")
+    keys = spark.createDataFrame([(None,), (1,), (70_000,)], "id long")
+    assert {r.v for r in having(rows, "id", keys).collect()} == {"n", "a", "b", "d"}
+    assert {r.v for r in having(rows, "id", keys, holds=False).collect()} == {"c"}
+
+
+def test_late_records_with_equal_keys_differ_by_their_day(spark):
+    first, known, last = (dt.date(2024, 1, d) for d in (1, 5, 6))
+    records = spark.createDataFrame([(1, "a", first), (2, "a", last), (3, None, first), (4, "b", first)], "id long, mail string, day date")
+    people = spark.createDataFrame([("p", "a", known), ("q", "b", None)], "pid string, pmail string, since date")
+    rules = [IdentityRule("email", F.col("mail"), F.col("pmail"))]
+    late = late_identities(records, "id", F.col("day"), people, F.col("since"), rules, [F.col("pid")], ["pid"], "rule", day_col="seen")
+    assert [tuple(r) for r in late.collect()] == [(1, first, "email", "p")]
+
+
 def test_label_matching_equals_brute_force(spark):
     names = [("p1", "Alder Wealth Partners"), ("p2", "Alder Capital"), ("p3", "Birch & Co"), ("p4", "Ab"),
              ("p5", "Cedar 50% Fund"), ("p6", "Élan Capital")]
